@@ -164,3 +164,296 @@ def iqr_filter_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     valid = valid_trips(inputs.trips(spark, source_dir))
     values = collect_fences(with_fences(exact_quartiles(valid, [LABEL, "trip_distance"])))
     return filter_to_fences(valid, values).select(*TRIP_COLUMNS, LABEL)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# raw tables registered as views under their own names.  Tests compare each
+# job with its text.
+# ---------------------------------------------------------------------------
+
+_DOUBLE_COLUMNS = [
+    "trip_distance",
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "total_amount",
+    "congestion_surcharge",
+    "Airport_fee",
+    "cbd_congestion_fee",
+]
+
+DURATION_SQL = (
+    "(epoch(date_trunc('second', tpep_dropoff_datetime))"
+    " - epoch(date_trunc('second', tpep_pickup_datetime))) / 60.0"
+)
+
+# DuckDB 2.0 keeps NaN rows under ``WHERE NOT isnan(x)`` on Parquet input, so
+# the reference text tests NaN through the value's text form instead.
+def _not_nan_sql(expr: str) -> str:
+    return f"CAST({expr} AS VARCHAR) NOT IN ('nan', '-nan')"
+
+
+COMPLETE_ROW_SQL = " AND ".join(
+    [f"{c} IS NOT NULL" for c in TRIP_COLUMNS] + [_not_nan_sql(c) for c in _DOUBLE_COLUMNS]
+)
+
+VALID_ROW_SQL = (
+    "trip_distance > 0 AND trip_distance < 200 AND duration_minutes > 0 AND passenger_count > 0"
+)
+
+TRIPS_WITH_DURATION_CTE = f"trips_d AS (SELECT *, {DURATION_SQL} AS duration_minutes FROM taxi_trips)"
+
+VALID_TRIPS_CTE = (
+    f"{TRIPS_WITH_DURATION_CTE}, "
+    f"valid AS (SELECT * FROM trips_d WHERE {COMPLETE_ROW_SQL} AND {VALID_ROW_SQL})"
+)
+
+
+def _exact_quartiles_ctes(source: str, columns: list[str]) -> str:
+    unions = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS x FROM {source}" for c in columns
+    )
+    return (
+        f"long_values AS ({unions}), "
+        "ranked AS (SELECT column_name, x, "
+        "count(*) OVER (PARTITION BY column_name ORDER BY x "
+        "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum, "
+        "count(*) OVER (PARTITION BY column_name) AS n FROM long_values), "
+        "quartiles AS (SELECT column_name, "
+        "min(x) FILTER (WHERE cum * 4 >= n) AS q1, "
+        "min(x) FILTER (WHERE cum * 4 >= n * 2) AS median, "
+        "min(x) FILTER (WHERE cum * 4 >= n * 3) AS q3 "
+        "FROM ranked GROUP BY column_name), "
+        "fences AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM quartiles)"
+    )
+
+
+def _capped_sql(c: str) -> str:
+    lo = f"(SELECT lo FROM fences WHERE column_name = '{c}')"
+    hi = f"(SELECT hi FROM fences WHERE column_name = '{c}')"
+    return f"CASE WHEN {c} > {hi} THEN {hi} WHEN {c} < {lo} THEN {lo} ELSE {c} END AS {c}"
+
+
+def _silver_select() -> str:
+    parts = {
+        "dropoff_hour": "CAST(hour(tpep_dropoff_datetime) AS INTEGER)",
+        "dropoff_dayofweek": "CAST(dayofweek(tpep_dropoff_datetime) + 1 AS INTEGER)",
+        "dropoff_month": "CAST(month(tpep_dropoff_datetime) AS INTEGER)",
+        "pickup_hour": "CAST(hour(tpep_pickup_datetime) AS INTEGER)",
+        "pickup_dayofweek": "CAST(dayofweek(tpep_pickup_datetime) + 1 AS INTEGER)",
+        "pickup_month": "CAST(month(tpep_pickup_datetime) AS INTEGER)",
+    }
+    cols = []
+    for c in [
+        "VendorID",
+        "passenger_count",
+        "trip_distance",
+        "RatecodeID",
+        "PULocationID",
+        "DOLocationID",
+        "payment_type",
+        "tip_amount",
+        "tolls_amount",
+        "congestion_surcharge",
+        "Airport_fee",
+        LABEL,
+    ]:
+        cols.append(_capped_sql(c) if c in CAPPED_COLUMNS else c)
+    cols += [f"{expr} AS {name}" for name, expr in parts.items()]
+    return "SELECT " + ", ".join(cols) + " FROM valid"
+
+
+SILVER_EXACT_CTES = (
+    f"{VALID_TRIPS_CTE}, {_exact_quartiles_ctes('valid', CAPPED_COLUMNS)}, silver AS ({_silver_select()})"
+)
+
+SILVER_EXACT_SQL = f"WITH {SILVER_EXACT_CTES} SELECT * FROM silver"
+
+AVG_DURATION_BY_CATEGORY_SQL = f"WITH {TRIPS_WITH_DURATION_CTE} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS dimension, CAST({c} AS VARCHAR) AS value, avg(duration_minutes) AS avg_duration, "
+    f"count(*) AS n_trips FROM trips_d GROUP BY {c}"
+    for c in CATEGORY_COLUMNS
+)
+
+AVG_DURATION_BY_PICKUP_HOUR_SQL = (
+    f"WITH {SILVER_EXACT_CTES} SELECT pickup_hour, avg(duration_minutes) AS avg_duration "
+    "FROM silver GROUP BY pickup_hour ORDER BY pickup_hour"
+)
+
+PAYMENT_TYPE_ANALYSIS_SQL = (
+    f"WITH {SILVER_EXACT_CTES} SELECT payment_type, count(*) AS total_trips, "
+    "avg(duration_minutes) AS avg_duration FROM silver GROUP BY payment_type ORDER BY payment_type"
+)
+
+
+def _top_zones_sql(zone: str) -> str:
+    return (
+        f"WITH {TRIPS_WITH_DURATION_CTE} SELECT {zone}, avg(duration_minutes) AS avg_duration "
+        f"FROM trips_d GROUP BY {zone} ORDER BY avg_duration DESC, {zone} ASC LIMIT 20"
+    )
+
+
+TOP_PICKUP_ZONES_BY_DURATION_SQL = _top_zones_sql("PULocationID")
+TOP_DROPOFF_ZONES_BY_DURATION_SQL = _top_zones_sql("DOLocationID")
+
+TRIP_TABLE_SHAPE_SQL = (
+    f"WITH {TRIPS_WITH_DURATION_CTE} "
+    "SELECT 'raw' AS stage, count(*) AS n_rows, 20 AS n_cols FROM trips_d UNION ALL "
+    f"SELECT 'complete', count(*), 20 FROM trips_d WHERE {COMPLETE_ROW_SQL} UNION ALL "
+    f"SELECT 'valid', count(*), 21 FROM trips_d WHERE {COMPLETE_ROW_SQL} AND {VALID_ROW_SQL}"
+)
+
+TRIP_NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null FROM taxi_trips"
+    for c in TRIP_COLUMNS
+)
+
+SILVER_NULL_AUDIT_SQL = f"WITH {SILVER_EXACT_CTES} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    + (
+        f"count(*) FILTER (WHERE isnan({c})) AS n_nan"
+        if c in _DOUBLE_COLUMNS or c == LABEL
+        else "CAST(0 AS BIGINT) AS n_nan"
+    )
+    + " FROM silver"
+    for c in [
+        "VendorID",
+        "passenger_count",
+        "trip_distance",
+        "RatecodeID",
+        "PULocationID",
+        "DOLocationID",
+        "payment_type",
+        "tip_amount",
+        "tolls_amount",
+        "congestion_surcharge",
+        "Airport_fee",
+        LABEL,
+        *[
+            "dropoff_hour",
+            "dropoff_dayofweek",
+            "dropoff_month",
+            "pickup_hour",
+            "pickup_dayofweek",
+            "pickup_month",
+        ],
+    ]
+)
+
+
+def _summary_sql(c: str) -> str:
+    if c == "store_and_fwd_flag":
+        return (
+            f"SELECT '{c}' AS column_name, count({c}) AS n_non_null, CAST(NULL AS DOUBLE) AS mean, "
+            "CAST(NULL AS DOUBLE) AS stddev, CAST(NULL AS DOUBLE) AS min_value, "
+            f"CAST(NULL AS DOUBLE) AS max_value, min({c}) AS min_text, max({c}) AS max_text FROM taxi_trips"
+        )
+    x = f"CAST({c} AS DOUBLE)"
+    return (
+        f"SELECT '{c}' AS column_name, count({c}) AS n_non_null, avg({x}) AS mean, "
+        f"stddev_samp({x}) AS stddev, min({x}) AS min_value, max({x}) AS max_value, "
+        "CAST(NULL AS VARCHAR) AS min_text, CAST(NULL AS VARCHAR) AS max_text FROM taxi_trips"
+    )
+
+
+TRIP_COLUMN_SUMMARY_SQL = " UNION ALL ".join(
+    _summary_sql(c) for c in TRIP_COLUMNS if c not in (PICKUP, DROPOFF)
+)
+
+DISTINCT_TRIP_DISTANCES_SQL = (
+    "SELECT count(*) AS n_distinct FROM (SELECT DISTINCT "
+    "CASE WHEN trip_distance = 0 THEN 0.0 ELSE trip_distance END FROM taxi_trips)"
+)
+
+TRIP_QUARTILES_EXACT_SQL = (
+    f"WITH {VALID_TRIPS_CTE}, {_exact_quartiles_ctes('valid', CAPPED_COLUMNS)} "
+    "SELECT column_name, q1, median, q3 FROM quartiles"
+)
+
+IQR_FENCES_SQL = (
+    f"WITH {VALID_TRIPS_CTE}, {_exact_quartiles_ctes('valid', CAPPED_COLUMNS)} "
+    "SELECT f.column_name, f.q1, f.q3, f.lo, f.hi, "
+    "count(*) FILTER (WHERE l.x < f.lo) AS n_below, count(*) FILTER (WHERE l.x > f.hi) AS n_above "
+    "FROM fences f JOIN long_values l ON l.column_name = f.column_name "
+    "GROUP BY f.column_name, f.q1, f.q3, f.lo, f.hi"
+)
+
+
+def _correlation_sql() -> str:
+    cols = CORRELATION_COLUMNS
+    src = (
+        f"WITH {TRIPS_WITH_DURATION_CTE}, rows AS (SELECT "
+        + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in cols)
+        + " FROM trips_d WHERE "
+        + " AND ".join(f"{c} IS NOT NULL AND {_not_nan_sql(c)}" for c in cols)
+        + ")"
+    )
+    parts = []
+    for a in cols:
+        for b in cols:
+            if a == b:
+                value = "1.0"
+            else:
+                value = (
+                    f"CASE WHEN count(*) < 2 OR stddev_samp({a}) = 0 OR stddev_samp({b}) = 0 "
+                    f"THEN NULL ELSE corr({a}, {b}) END"
+                )
+            source = "" if a == b else " FROM rows"
+            parts.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, {value} AS corr{source}")
+    return src + " " + " UNION ALL ".join(parts)
+
+
+TRIP_CORRELATION_MATRIX_SQL = _correlation_sql()
+
+TRIP_PREVIEW_SQL = (
+    "SELECT * FROM taxi_trips ORDER BY "
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in TRIP_COLUMNS)
+    + " LIMIT 20"
+)
+
+DROP_INCOMPLETE_TRIPS_SQL = f"SELECT * FROM taxi_trips WHERE {COMPLETE_ROW_SQL}"
+
+VALID_TRIPS_SQL = f"WITH {VALID_TRIPS_CTE} SELECT * FROM valid"
+
+TRIP_DURATIONS_SQL = (
+    f"SELECT tpep_pickup_datetime, tpep_dropoff_datetime, {DURATION_SQL} AS duration_minutes, "
+    "date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 60000000.0 "
+    "AS duration_precise FROM taxi_trips"
+)
+
+TRIP_CALENDAR_PARTS_SQL = (
+    "SELECT tpep_pickup_datetime, tpep_dropoff_datetime, "
+    + ", ".join(
+        f"CAST(hour({ts}) AS INTEGER) AS {end}_hour, CAST(dayofweek({ts}) + 1 AS INTEGER) AS {end}_dayofweek, "
+        f"CAST(isodow({ts}) AS INTEGER) AS {end}_isodow, CAST(month({ts}) AS INTEGER) AS {end}_month"
+        for end, ts in (("pickup", PICKUP), ("dropoff", DROPOFF))
+    )
+    + " FROM taxi_trips"
+)
+
+CYCLICAL_TIME_FEATURES_SQL = (
+    "SELECT tpep_pickup_datetime, tpep_dropoff_datetime, "
+    + ", ".join(
+        f"sin(2 * pi() * hour({ts}) / 24) AS {end}_hour_sin, cos(2 * pi() * hour({ts}) / 24) AS {end}_hour_cos, "
+        f"sin(2 * pi() * (isodow({ts}) - 1) / 7) AS {end}_day_sin, "
+        f"cos(2 * pi() * (isodow({ts}) - 1) / 7) AS {end}_day_cos, "
+        f"sin(2 * pi() * (month({ts}) - 1) / 12) AS {end}_month_sin, "
+        f"cos(2 * pi() * (month({ts}) - 1) / 12) AS {end}_month_cos"
+        for end, ts in (("pickup", PICKUP), ("dropoff", DROPOFF))
+    )
+    + " FROM taxi_trips"
+)
+
+IQR_FILTER_TRIPS_SQL = (
+    f"WITH {VALID_TRIPS_CTE}, {_exact_quartiles_ctes('valid', [LABEL, 'trip_distance'])} "
+    "SELECT valid.* FROM valid WHERE "
+    + " AND ".join(
+        f"{c} BETWEEN (SELECT lo FROM fences WHERE column_name = '{c}') "
+        f"AND (SELECT hi FROM fences WHERE column_name = '{c}')"
+        for c in (LABEL, "trip_distance")
+    )
+)
