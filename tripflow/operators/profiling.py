@@ -7,8 +7,6 @@ aggregation in every task — whose one-row result is turned into long form.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -151,30 +149,41 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """``(col_a, col_b, corr)``: Pearson correlation for every ordered pair.
 
     Rows with NULL or NaN in any of the columns are left out of every pair.
-    One aggregate computes each unordered pair once; the matrix is mirrored
-    from it, so it is exactly symmetric.  The diagonal is 1.0; an off-diagonal
-    entry is NULL when a column is constant or fewer than two rows remain
-    (``try_divide`` instead of ``corr``, which raises on a zero deviation
-    under ANSI mode).
+    Two passes of plain sums, both fully map-side combined: the first gives
+    the row count, means and ranges, the second the centred cross-products
+    Σ(a − ā)(b − b̄) of each unordered pair — the numerically stable
+    two-pass form, cheaper than one covariance aggregate per pair.  The matrix
+    is mirrored from the unordered pairs, so it is exactly symmetric.  The
+    diagonal is 1.0; an off-diagonal entry is NULL when either column is
+    constant (minimum equals maximum) or fewer than two rows remain.
     """
     rows = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).na.drop(how="any")
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs.append(F.stddev_samp(c).alias(f"sd{i}"))
-    pairs = list(combinations(range(len(columns)), 2))
-    for i, j in pairs:
-        aggs.append(F.covar_samp(columns[i], columns[j]).alias(f"cv{i}_{j}"))
-    stats = rows.agg(*aggs)
+    first = rows.agg(
+        F.count("*").alias("n"),
+        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
+        *[(F.min(c) == F.max(c)).alias(f"k{i}") for i, c in enumerate(columns)],
+    ).first()
+    n = first["n"]
+    constant = [bool(first[f"k{i}"]) if n else True for i in range(len(columns))]
+    centred = rows.select(
+        *[(F.col(c) - F.lit(first[f"m{i}"] or 0.0)).alias(f"d{i}") for i, c in enumerate(columns)]
+    )
+    # The 91 sums and 169 entries are written as SQL text: one expression list
+    # per step instead of thousands of individually built Column objects.
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    sums = centred.selectExpr(*[f"sum(d{i} * d{j}) AS s{i}_{j}" for i, j in pairs])
     entries = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
             if i == j:
-                value = F.lit(1.0)
+                value = "CAST(1.0 AS DOUBLE)"
+            elif n < 2 or constant[i] or constant[j]:
+                value = "CAST(NULL AS DOUBLE)"
             else:
                 lo, hi = min(i, j), max(i, j)
-                value = F.try_divide(F.col(f"cv{lo}_{hi}"), F.col(f"sd{lo}") * F.col(f"sd{hi}"))
-            entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), value.alias("corr")))
-    return _long_form(stats, entries)
+                value = f"try_divide(s{lo}_{hi}, sqrt(s{lo}_{lo} * s{hi}_{hi}))"
+            entries.append(f"named_struct('col_a', '{a}', 'col_b', '{b}', 'corr', {value})")
+    return sums.selectExpr(f"inline(array({', '.join(entries)}))")
 
 
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
