@@ -9,7 +9,8 @@ and payment profiles describe the exact silver layer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.time import calendar_parts, cyclical_parts, duration_minutes, duration_precise
 from ..operators import analytics, profiling
@@ -457,3 +458,91 @@ IQR_FILTER_TRIPS_SQL = (
         for c in (LABEL, "trip_distance")
     )
 )
+
+
+def _long(df: DataFrame, section: str, item: Column, metrics: list[str], texts: list[str] = ()) -> DataFrame:
+    """One row per (item, metric) of a profile, in the report's common shape."""
+    entries = [
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"), F.lit(None).cast("string").alias("text"))
+        for m in metrics
+    ] + [
+        F.struct(F.lit(t).alias("metric"), F.lit(None).cast("double").alias("value"), F.col(t).cast("string").alias("text"))
+        for t in texts
+    ]
+    return df.select(
+        F.lit(section).alias("section"), item.cast("string").alias("item"), F.inline(F.array(*entries))
+    )
+
+
+def eda_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole exploratory profile of the raw trips as one long table.
+
+    Columns ``section, item, metric, value, text``: table shape per cleaning
+    stage, NULLs per column, column summaries, distinct distances, mean
+    duration per category value, the top pickup and drop-off zones, the
+    correlation matrix, exact quartiles with fences and outlier counts, and the
+    NULL/NaN audit of exact silver.  Each section is one aggregate over the
+    columns it needs; Spark runs them as the branches of a single union.
+    """
+    trips = inputs.trips(spark, source_dir)
+    with_dur = inputs.trips_with_duration(spark, source_dir)
+    valid = valid_trips(trips)
+    fences = with_fences(exact_quartiles(valid, CAPPED_COLUMNS))
+    counts = fence_counts(valid, collect_fences(fences))
+    sections = [
+        _long(profiling.table_shape(trips), "shape", F.col("stage"), ["n_rows", "n_cols"]),
+        _long(profiling.null_counts(trips), "null_counts", F.col("column_name"), ["n_null"]),
+        _long(
+            profiling.column_summary(trips),
+            "column_summary",
+            F.col("column_name"),
+            ["n_non_null", "mean", "stddev", "min_value", "max_value"],
+            ["min_text", "max_text"],
+        ),
+        _long(
+            profiling.distinct_count(trips, "trip_distance"),
+            "distinct_values",
+            F.lit("trip_distance"),
+            ["n_distinct"],
+        ),
+        _long(
+            analytics.avg_duration_by_category(with_dur, CATEGORY_COLUMNS),
+            "avg_duration_by_category",
+            F.concat_ws("=", F.col("dimension"), F.coalesce(F.col("value"), F.lit("NULL"))),
+            ["avg_duration", "n_trips"],
+        ),
+        _long(
+            analytics.top_zones_by_duration(with_dur, "PULocationID"),
+            "top_pickup_zones",
+            F.col("PULocationID"),
+            ["avg_duration"],
+        ),
+        _long(
+            analytics.top_zones_by_duration(with_dur, "DOLocationID"),
+            "top_dropoff_zones",
+            F.col("DOLocationID"),
+            ["avg_duration"],
+        ),
+        _long(
+            profiling.correlation_matrix(with_dur, CORRELATION_COLUMNS),
+            "correlation",
+            F.concat_ws("|", F.col("col_a"), F.col("col_b")),
+            ["corr"],
+        ),
+        _long(
+            fences.join(counts, "column_name"),
+            "quartiles_and_fences",
+            F.col("column_name"),
+            ["q1", "median", "q3", "lo", "hi", "n_below", "n_above"],
+        ),
+        _long(
+            profiling.null_nan_audit(silver_exact_rows(spark, source_dir)),
+            "silver_audit",
+            F.col("column_name"),
+            ["n_null", "n_nan"],
+        ),
+    ]
+    report = sections[0]
+    for part in sections[1:]:
+        report = report.unionByName(part)
+    return report
