@@ -21,12 +21,13 @@ from ..schema import BASE_FEATURES, DROPOFF, PICKUP, TRIP_COLUMNS, TRIP_FIELDS
 ACCEPTED = "accepted"
 
 
-def parse_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``: its receipt time, ``accepted``, the 20 typed
-    trip fields (NULL where not coercible) and the raw body of rejected ones.
+def parse_request_rows(requests: DataFrame) -> DataFrame:
+    """One parsed row per delivery: receipt time, ``accepted``, the 20 typed
+    trip fields (NULL unless accepted) and the raw body of rejected ones.
 
     A request is accepted when its body is one JSON object holding all 20
-    trip fields, each coercible to its type; other fields are ignored.
+    trip fields, each coercible to its type; other fields are ignored.  This
+    is a narrow projection, usable on batch and streaming frames alike.
     """
     with_variant = requests.select(
         "request_id", "received_at", "body", parse_body("body").alias("_v")
@@ -47,14 +48,27 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
     complete = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in TRIP_COLUMNS])
     accepted = F.col("_is_object") & F.coalesce(complete, F.lit(False))
-    parsed = typed.select(
+    return typed.select(
         "request_id",
         "received_at",
         accepted.alias(ACCEPTED),
         *[F.when(accepted, F.col(n)).alias(n) for n in TRIP_COLUMNS],
         F.when(~accepted, F.col("body")).alias("body"),
     )
-    return parsed.dropDuplicates(["request_id"])
+
+
+def parse_requests(requests: DataFrame) -> DataFrame:
+    """One parsed row per ``request_id`` (see :func:`parse_request_rows`).
+
+    Deliveries sharing a ``request_id`` must be identical copies, as the feed
+    promises; they then collapse into one row.
+    """
+    parsed = parse_request_rows(requests)
+    # Copies of a request are identical deliveries, so their parsed rows are
+    # identical too: a whole-row distinct collapses them with a hash aggregate
+    # (keys only, combined map-side), where a per-key first() over string
+    # columns would force a sort-based aggregate on both sides of the shuffle.
+    return parsed.dropDuplicates()
 
 
 def accepted_requests(parsed: DataFrame) -> DataFrame:
@@ -71,10 +85,14 @@ def validation_summary(requests: DataFrame) -> DataFrame:
     """One row: deliveries, distinct requests, accepted and rejected requests.
 
     Copies are counted per ``request_id`` in the same aggregate that collapses
-    them, so the whole summary is one shuffle.
+    them, so the whole summary is one shuffle of ``(request_id, accepted)``.
     """
-    parsed = parse_requests_with_copies(requests)
-    return parsed.agg(
+    per_request = (
+        parse_request_rows(requests)
+        .groupBy("request_id")
+        .agg(F.count("*").alias("copies"), F.max(ACCEPTED).alias(ACCEPTED))
+    )
+    return per_request.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("n_deliveries"),
         F.count("*").alias("n_requests"),
         F.count_if(F.col(ACCEPTED)).alias("n_accepted"),
@@ -82,25 +100,6 @@ def validation_summary(requests: DataFrame) -> DataFrame:
     )
 
 
-def parse_requests_with_copies(requests: DataFrame) -> DataFrame:
-    """``(request_id, copies, accepted)``: acceptance and delivery count per request."""
-    v = parse_body("body")
-    flags = requests.select("request_id", v.alias("_v")).select(
-        "request_id",
-        F.col("_v"),
-        is_json_object(F.col("_v")).alias("_is_object"),
-    )
-    checks = [
-        coerce(field_value(F.col("_v"), name), dtype).isNotNull() for name, dtype in TRIP_FIELDS
-    ]
-    accepted = F.col("_is_object") & F.coalesce(reduce(lambda a, b: a & b, checks), F.lit(False))
-    return (
-        flags.select("request_id", accepted.alias(ACCEPTED))
-        .groupBy("request_id")
-        .agg(F.count("*").alias("copies"), F.first(ACCEPTED).alias(ACCEPTED))
-    )
-
-
 def with_exact_duration(trips: DataFrame) -> DataFrame:
     """Adds ``duration_minutes`` to the microsecond (may be zero or negative)."""
     return trips.withColumn("duration_minutes", duration_precise(PICKUP, DROPOFF))

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.requests import accepted_requests, parse_requests, rejected_requests
+from ..operators.requests import accepted_requests, parse_request_rows, rejected_requests
 from ..plans.serving import (
     ETA_COLUMNS,
     SCORE_COLUMNS,
@@ -120,7 +120,8 @@ def start_trip_request_stream(
     """
     _use_rocksdb_state_if_unset(spark)
     stream = _read_feed(spark, REQUEST_SCHEMA, feed_dir, file_pattern, max_files_per_trigger)
-    parsed = parse_requests(stream)
+    # Streaming de-duplication keys its state on the request id alone.
+    parsed = parse_request_rows(stream).dropDuplicates(["request_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
