@@ -121,6 +121,30 @@ def fit_fences(
     return with_fences(q, k)
 
 
+def fence_report(df: DataFrame, fence_rows: list) -> DataFrame:
+    """``(column_name, q1, [median,] q3, lo, hi, n_below, n_above)`` from
+    already fitted fence rows: one counting scan, with the fitted values
+    carried as literals."""
+    counts = fence_counts(df, {r["column_name"]: (r["lo"], r["hi"]) for r in fence_rows})
+    keys = [k for k in ("q1", "median", "q3", "lo", "hi") if fence_rows and k in fence_rows[0].asDict()]
+    fitted = F.array(
+        *[
+            F.struct(
+                F.lit(r["column_name"]).alias("column_name"),
+                *[F.lit(r[k]).cast("double").alias(k) for k in keys],
+            )
+            for r in fence_rows
+        ]
+    )
+    with_fitted = counts.withColumn("_fitted", F.filter(fitted, lambda x: x["column_name"] == F.col("column_name"))[0])
+    return with_fitted.select(
+        "column_name",
+        *[F.col("_fitted")[k].alias(k) for k in keys],
+        "n_below",
+        "n_above",
+    )
+
+
 def fence_counts(df: DataFrame, fences: Fences) -> DataFrame:
     """``(column_name, n_below, n_above)``: rows strictly outside each fence pair."""
     aggs = []

@@ -19,7 +19,7 @@ from ..operators.quantiles import (
     approx_quartiles,
     collect_fences,
     exact_quartiles,
-    fence_counts,
+    fence_report,
     with_fences,
 )
 from ..schema import (
@@ -106,10 +106,8 @@ def trip_quartiles_approx(spark: SparkSession, source_dir: str, rel_error: float
 def iqr_fences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact IQR fences of the six capped columns and the valid trips outside them."""
     valid = valid_trips(inputs.trips(spark, source_dir))
-    fences = with_fences(exact_quartiles(valid, CAPPED_COLUMNS))
-    values = collect_fences(fences)
-    counts = fence_counts(valid, values)
-    return fences.join(counts, "column_name").select(
+    fitted = with_fences(exact_quartiles(valid, CAPPED_COLUMNS)).collect()
+    return fence_report(valid, fitted).select(
         "column_name", "q1", "q3", "lo", "hi", "n_below", "n_above"
     )
 
@@ -487,8 +485,7 @@ def eda_report(spark: SparkSession, source_dir: str) -> DataFrame:
     trips = inputs.trips(spark, source_dir)
     with_dur = inputs.trips_with_duration(spark, source_dir)
     valid = valid_trips(trips)
-    fences = with_fences(exact_quartiles(valid, CAPPED_COLUMNS))
-    counts = fence_counts(valid, collect_fences(fences))
+    fitted = with_fences(exact_quartiles(valid, CAPPED_COLUMNS)).collect()
     sections = [
         _long(profiling.table_shape(trips), "shape", F.col("stage"), ["n_rows", "n_cols"]),
         _long(profiling.null_counts(trips), "null_counts", F.col("column_name"), ["n_null"]),
@@ -530,7 +527,7 @@ def eda_report(spark: SparkSession, source_dir: str) -> DataFrame:
             ["corr"],
         ),
         _long(
-            fences.join(counts, "column_name"),
+            fence_report(valid, fitted),
             "quartiles_and_fences",
             F.col("column_name"),
             ["q1", "median", "q3", "lo", "hi", "n_below", "n_above"],
