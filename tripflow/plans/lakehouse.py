@@ -21,6 +21,7 @@ from ..schema import CAPPED_COLUMNS, LABEL, SILVER_COLUMNS, TRAINING_FEATURES, T
 from ..sources.sinks import jdbc_target_from_conf, overwrite_parquet, publish_table
 from ..sources.tables import table_path
 from . import inputs, medallion
+from .exploration import DURATION_SQL, SILVER_EXACT_CTES, silver_exact_rows
 from .layout import Lake
 
 SILVER_TABLE = "silver_taxis"
@@ -126,15 +127,11 @@ def model_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def assemble_training_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each exact silver row's sixteen training features as an ordered array."""
-    from .exploration import silver_exact_rows
-
     return feature_array(silver_exact_rows(spark, source_dir), TRAINING_FEATURES)
 
 
 def standardize_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Z-scores of the sixteen training features, fitted on exact silver."""
-    from .exploration import silver_exact_rows
-
     silver = silver_exact_rows(spark, source_dir)
     stats = fit_standardizer(silver, TRAINING_FEATURES)
     return apply_standardizer(silver, stats, keep=[LABEL])
@@ -142,8 +139,6 @@ def standardize_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def regression_metrics_fixed_predictor(spark: SparkSession, source_dir: str) -> DataFrame:
     """RMSE and R² of the stand-in estimate 2 + 4·distance on exact silver."""
-    from .exploration import silver_exact_rows
-
     scored = silver_exact_rows(spark, source_dir).withColumn(
         forest.PREDICTION, F.lit(2.0) + F.lit(4.0) * F.col("trip_distance")
     )
@@ -214,3 +209,36 @@ def medallion_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     for c in counts[1:]:
         union = union.unionByName(c)
     return union
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the jobs above whose result is fixed.
+# ---------------------------------------------------------------------------
+
+BRONZE_INGEST_SQL = "SELECT * FROM taxi_trips"
+
+PUBLISH_RAW_TRIPS_WITH_DURATION_SQL = f"SELECT *, {DURATION_SQL} AS duration_minutes FROM taxi_trips"
+
+REGRESSION_METRICS_FIXED_PREDICTOR_SQL = (
+    f"WITH {SILVER_EXACT_CTES}, scored AS (SELECT duration_minutes AS y, "
+    "2.0 + 4.0 * trip_distance AS p FROM silver) "
+    "SELECT count(*) AS n_rows, sqrt(avg((y - p) * (y - p))) AS rmse, "
+    "CASE WHEN count(*) = 0 OR sum((y - (SELECT avg(y) FROM scored)) ^ 2) = 0 THEN NULL "
+    "ELSE 1 - sum((y - p) * (y - p)) / sum((y - (SELECT avg(y) FROM scored)) ^ 2) END AS r2 FROM scored"
+)
+
+STANDARDIZE_FEATURES_SQL = (
+    f"WITH {SILVER_EXACT_CTES} SELECT "
+    + ", ".join(
+        f"CASE WHEN stddev_samp({c}) OVER () = 0 OR stddev_samp({c}) OVER () IS NULL THEN 0.0 "
+        f"ELSE ({c} - avg({c}) OVER ()) / stddev_samp({c}) OVER () END AS {c}"
+        for c in TRAINING_FEATURES
+    )
+    + ", duration_minutes FROM silver"
+)
+
+ASSEMBLE_TRAINING_FEATURES_SQL = (
+    f"WITH {SILVER_EXACT_CTES} SELECT ["
+    + ", ".join(f"CAST({c} AS DOUBLE)" for c in TRAINING_FEATURES)
+    + "] AS features, duration_minutes AS label FROM silver"
+)

@@ -29,12 +29,14 @@ from ..operators.requests import (
     with_exact_duration,
 )
 from ..schema import (
+    BASE_FEATURES,
     DROPOFF,
     LABEL,
     PICKUP,
     PRETRIP_FEATURES,
     SERVING_FEATURES,
     TRIP_COLUMNS,
+    TRIP_FIELDS,
 )
 from ..sources.sinks import append_new_keys, overwrite_parquet
 from . import inputs, lakehouse, medallion
@@ -314,3 +316,108 @@ def log_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     return log.join(keys, ["request_id", forest.VERSION_COLUMN], "left_semi").select(
         "request_id", "predicted_at", "inputs", forest.PREDICTION, forest.VERSION_COLUMN
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the request jobs, written from the
+# acceptance rules with DuckDB's own JSON functions, over the raw tables
+# registered as views under their own names.
+# ---------------------------------------------------------------------------
+
+_INT_FIELDS = {n for n, t in TRIP_FIELDS if t.typeName() == "integer"}
+_DOUBLE_FIELDS = {n for n, t in TRIP_FIELDS if t.typeName() == "double"}
+_TS_SQL_PATTERN = (
+    "^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?)"
+    "(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+)
+
+
+def _typed_field_sql(name: str) -> str:
+    t = f"t_{name}"
+    s = f"s_{name}"
+    if name in _INT_FIELDS:
+        num = f"TRY_CAST({s} AS DOUBLE)"
+        text = f"trim({s})"
+        return (
+            f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND {num} = floor({num}) "
+            f"AND {num} BETWEEN -2147483648 AND 2147483647 THEN CAST({num} AS INTEGER) "
+            f"WHEN {t} = 'VARCHAR' AND regexp_full_match({text}, '[+-]?[0-9]+(\\.0*)?') "
+            f"AND TRY_CAST(regexp_replace({text}, '\\.0*$', '') AS BIGINT) BETWEEN -2147483648 AND 2147483647 "
+            f"THEN CAST(regexp_replace({text}, '\\.0*$', '') AS INTEGER) END AS {name}"
+        )
+    if name in _DOUBLE_FIELDS:
+        text = f"trim({s})"
+        return (
+            f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST({s} AS DOUBLE) "
+            f"WHEN {t} = 'VARCHAR' AND regexp_full_match({text}, "
+            f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST({text} AS DOUBLE) "
+            f"END AS {name}"
+        )
+    if name in (PICKUP, DROPOFF):
+        return (
+            f"CASE WHEN {t} = 'VARCHAR' AND regexp_matches({s}, '{_TS_SQL_PATTERN}') THEN "
+            f"TRY_CAST(regexp_extract({s}, '{_TS_SQL_PATTERN}', 1) || ' ' || "
+            f"regexp_extract({s}, '{_TS_SQL_PATTERN}', 2) AS TIMESTAMP) END AS {name}"
+        )
+    return f"CASE WHEN {t} = 'VARCHAR' THEN {s} END AS {name}"
+
+
+PARSED_REQUESTS_CTES = (
+    "src AS (SELECT DISTINCT request_id, received_at, body FROM trip_requests), "
+    "docs AS (SELECT request_id, received_at, body, "
+    "CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS doc "
+    "FROM src), "
+    "fields AS (SELECT request_id, received_at, body, doc IS NOT NULL AS is_object, "
+    + ", ".join(
+        f"json_type(doc, '$.{n}') AS t_{n}, json_extract_string(doc, '$.{n}') AS s_{n}"
+        for n in TRIP_COLUMNS
+    )
+    + " FROM docs), "
+    "typed AS (SELECT request_id, received_at, body, is_object, "
+    + ", ".join(_typed_field_sql(n) for n in TRIP_COLUMNS)
+    + " FROM fields), "
+    "parsed AS (SELECT *, is_object AND "
+    + " AND ".join(f"{n} IS NOT NULL" for n in TRIP_COLUMNS)
+    + " AS accepted FROM typed)"
+)
+
+PARSE_TRIP_REQUESTS_SQL = (
+    f"WITH {PARSED_REQUESTS_CTES} SELECT request_id, received_at, "
+    + ", ".join(TRIP_COLUMNS)
+    + " FROM parsed WHERE accepted"
+)
+
+QUARANTINE_BAD_REQUESTS_SQL = (
+    f"WITH {PARSED_REQUESTS_CTES} SELECT request_id, received_at, body FROM parsed WHERE NOT accepted"
+)
+
+REQUEST_VALIDATION_SUMMARY_SQL = (
+    f"WITH {PARSED_REQUESTS_CTES} SELECT "
+    "(SELECT count(*) FROM trip_requests) AS n_deliveries, count(*) AS n_requests, "
+    "count(*) FILTER (WHERE accepted) AS n_accepted, count(*) FILTER (WHERE NOT accepted) AS n_rejected "
+    "FROM parsed"
+)
+
+
+def _serving_features_sql() -> str:
+    cols = [f"CAST({c} AS DOUBLE) AS {c}" for c in BASE_FEATURES]
+    for end, ts in (("pickup", PICKUP), ("dropoff", DROPOFF)):
+        cols += [
+            f"sin(2 * pi() * hour({ts}) / 24) AS {end}_hour_sin",
+            f"cos(2 * pi() * hour({ts}) / 24) AS {end}_hour_cos",
+            f"sin(2 * pi() * (isodow({ts}) - 1) / 7) AS {end}_day_sin",
+            f"cos(2 * pi() * (isodow({ts}) - 1) / 7) AS {end}_day_cos",
+            f"sin(2 * pi() * (month({ts}) - 1) / 12) AS {end}_month_sin",
+            f"cos(2 * pi() * (month({ts}) - 1) / 12) AS {end}_month_cos",
+        ]
+    return f"WITH {PARSED_REQUESTS_CTES} SELECT request_id, " + ", ".join(cols) + " FROM parsed WHERE accepted"
+
+
+REQUEST_SERVING_FEATURES_SQL = _serving_features_sql()
+
+APPEND_TRIP_LOG_SQL = (
+    f"WITH {PARSED_REQUESTS_CTES} SELECT request_id, "
+    + ", ".join(TRIP_COLUMNS)
+    + ", date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 60000000.0 "
+    "AS duration_minutes FROM parsed WHERE accepted"
+)
