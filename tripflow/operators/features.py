@@ -61,3 +61,19 @@ def assign_split(df: DataFrame, train_fraction: float = 0.7, seed: int = 42) ->
     return df.withColumn(
         "split", F.when(F.rand(seed) < F.lit(train_fraction), F.lit("train")).otherwise(F.lit("test"))
     )
+
+
+def assign_split_by_key(df: DataFrame, key: str, train_fraction: float = 0.7, seed: int = 42) -> DataFrame:
+    """Adds ``split`` from a hash of ``<seed>:<key>``, for tables with a key.
+
+    The side depends only on the key: the MD5 of the text ``<seed>:<key>``,
+    its first 8 hex digits read as an integer, modulo 100, below
+    ``100·train_fraction`` means train.  Reproducible across runs, engines and
+    partitionings, and every copy of a key lands on the same side.
+    """
+    bucket = F.conv(
+        F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))), 1, 8), 16, 10
+    ).cast("long") % 100
+    return df.withColumn(
+        "split", F.when(bucket < F.lit(round(train_fraction * 100)), F.lit("train")).otherwise(F.lit("test"))
+    )

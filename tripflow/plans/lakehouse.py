@@ -18,7 +18,7 @@ from ..operators.cleaning import cap_to_fences, to_silver_shape, valid_trips
 from ..operators.features import apply_standardizer, assign_split, feature_array, fit_standardizer
 from ..operators.quantiles import collect_fences, fit_fences
 from ..schema import CAPPED_COLUMNS, LABEL, SILVER_COLUMNS, TRAINING_FEATURES, TRIP_COLUMNS
-from ..sources.sinks import jdbc_target_from_conf, overwrite_parquet, publish_table
+from ..sources.sinks import jdbc_target_from_conf, overwrite_parquet, publish_table, register_table
 from ..sources.tables import table_path
 from . import inputs, medallion
 from .exploration import DURATION_SQL, SILVER_EXACT_CTES, silver_exact_rows
@@ -40,12 +40,11 @@ def _silver(spark: SparkSession, source_dir: str, *, exact: bool, publish: bool)
     overwrite_parquet(result.silver, lake.silver)
     written = spark.read.parquet(lake.silver)
     if publish:
-        publish_table(
-            written,
-            SILVER_TABLE,
-            jdbc=jdbc_target_from_conf(spark),
-            location=lake.table_location(SILVER_TABLE),
-        )
+        jdbc = jdbc_target_from_conf(spark)
+        if jdbc is not None:
+            publish_table(written, SILVER_TABLE, jdbc=jdbc)
+        else:
+            register_table(spark, SILVER_TABLE, lake.silver)
     return written
 
 
@@ -191,7 +190,6 @@ def medallion_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
         lake.bronze,
         lake.silver,
         table=SILVER_TABLE,
-        table_location=lake.table_location(SILVER_TABLE),
         jdbc=jdbc_target_from_conf(spark),
     )
     medallion.split_train_test(spark.read.parquet(lake.silver), lake.split)

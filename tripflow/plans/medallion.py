@@ -18,7 +18,7 @@ from ..operators.cleaning import Fences, cap_to_fences, to_silver_shape, valid_t
 from ..operators.features import assign_split
 from ..operators.quantiles import collect_fences, fit_fences
 from ..schema import CAPPED_COLUMNS, LABEL, SILVER_COLUMNS, TRAINING_FEATURES
-from ..sources.sinks import JdbcTarget, overwrite_parquet, publish_table
+from ..sources.sinks import JdbcTarget, overwrite_parquet, publish_table, register_table
 from ..sources.tables import read_trips
 
 
@@ -39,16 +39,24 @@ class SilverResult:
     fence_values: Fences
 
 
-def build_silver(trips: DataFrame, *, exact: bool, rel_error: float = 0.01) -> SilverResult:
+def build_silver(
+    trips: DataFrame, *, exact: bool, rel_error: float = 0.01, skip_zero_iqr: bool = False
+) -> SilverResult:
     """Silver rows of ``trips``: valid trips in the 18-column shape, capped.
 
     The fences are fitted once on the valid, uncapped rows (one aggregate job
     for all six columns); the capping itself is a projection with literal
     fences, so the silver plan has no shuffle and no join.
+
+    When Q1 = Q3 both fences coincide and capping makes the column constant
+    (mostly-zero columns such as tolls).  That is the default;
+    ``skip_zero_iqr=True`` leaves such columns uncapped instead.
     """
     shaped = to_silver_shape(valid_trips(trips))
     fences = fit_fences(shaped, CAPPED_COLUMNS, exact=exact, rel_error=rel_error)
     values = collect_fences(fences)
+    if skip_zero_iqr:
+        values = {c: (lo, hi) for c, (lo, hi) in values.items() if lo != hi}
     silver = cap_to_fences(shaped, values).select(*SILVER_COLUMNS)
     return SilverResult(silver, fences, values)
 
@@ -61,19 +69,21 @@ def silver_clean(
     exact: bool = False,
     rel_error: float = 0.01,
     table: str | None = "silver_taxis",
-    table_location: str | None = None,
     jdbc: JdbcTarget | None = None,
 ) -> DataFrame:
     """Cleans bronze into silver, writes the silver folder and publishes the table.
 
-    The table is published from the written folder, so bronze is scanned only
-    twice: once for the fences and once for the write.
+    Bronze is scanned twice: once for the fences and once for the write.  The
+    table is published from the written folder: over JDBC when a target is
+    given, else as a catalog table over the silver folder itself (no copy).
     """
     result = build_silver(read_trips(spark, bronze_path), exact=exact, rel_error=rel_error)
     overwrite_parquet(result.silver, silver_path)
     written = spark.read.parquet(silver_path)
-    if table:
-        publish_table(written, table, jdbc=jdbc, location=table_location)
+    if table and jdbc is not None:
+        publish_table(written, table, jdbc=jdbc)
+    elif table:
+        register_table(spark, table, silver_path)
     return written
 
 

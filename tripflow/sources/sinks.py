@@ -97,3 +97,13 @@ def jdbc_target_from_conf(spark: SparkSession, prefix: str = "spark.tripflow.jdb
         if value:
             props[name] = value
     return JdbcTarget(url=url, properties=props)
+
+
+def register_table(spark: SparkSession, table: str, path: str) -> None:
+    """Points catalog table ``table`` at the Parquet dataset already at ``path``.
+
+    Publishing a layer that has just been written this way costs no second
+    copy of the data; the table shows whatever the folder holds.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
