@@ -24,11 +24,22 @@ def lake_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tripflow"
 
 
+def staging_root(spark: SparkSession) -> str | None:
+    """The shared folder the cluster names for lineage cuts, if any.
+
+    Read from ``spark.checkpoint.dir``; intermediate tables written only to
+    cut lineage (parsed requests, scored batches, split staging) go there.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None)
+    return value.rstrip("/") if value else None
+
+
 @dataclass(frozen=True)
 class Lake:
     """Paths of the layers derived from one source folder of raw tables."""
 
     root: str
+    staging_base: str | None = None
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "Lake":
@@ -36,8 +47,12 @@ class Lake:
         so layers built from different inputs never mix."""
         norm = source_dir.rstrip("/")
         tag = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
-        name = os.path.basename(norm) or "source"
-        return cls(f"{lake_root(spark)}/{name}-{tag}")
+        folder = f"{os.path.basename(norm) or 'source'}-{tag}"
+        shared = staging_root(spark)
+        return cls(
+            f"{lake_root(spark)}/{folder}",
+            f"{shared}/tripflow-staging/{folder}" if shared else None,
+        )
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -73,6 +88,10 @@ class Lake:
         return self.path("logs", name)
 
     def staging(self, name: str) -> str:
+        """Intermediate tables that only cut lineage: in the session's
+        checkpoint folder when one is set, else inside the lake."""
+        if self.staging_base:
+            return f"{self.staging_base}/{name}"
         return self.path("staging", name)
 
     def stream(self, name: str) -> str:
