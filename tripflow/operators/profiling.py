@@ -50,33 +50,44 @@ def table_shape(trips: DataFrame) -> DataFrame:
     return _long_form(row, entries)
 
 
+def _q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# The wide profiles below are written as SQL expression text: one call per
+# step instead of several Py4J round trips for each of hundreds of Columns.
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """``(column_name, n_null)`` per column; NaN and empty strings are values."""
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(df.columns)])
+    row = df.selectExpr(*[f"count_if({_q(c)} IS NULL) AS c{i}" for i, c in enumerate(df.columns)])
     entries = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("n_null"))
-        for i, c in enumerate(df.columns)
+        f"named_struct('column_name', {_lit(c)}, 'n_null', c{i})" for i, c in enumerate(df.columns)
     ]
-    return _long_form(row, entries)
+    return row.selectExpr(f"inline(array({', '.join(entries)}))")
 
 
 def null_nan_audit(df: DataFrame) -> DataFrame:
     """``(column_name, n_null, n_nan)`` per column; ``n_nan`` is 0 for non-floating columns."""
     aggs = []
+    entries = []
     for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        nan = F.count_if(F.isnan(F.col(c))) if _is_floating(df, c) else F.lit(0).cast("bigint")
-        aggs.append(nan.alias(f"x{i}"))
-    row = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").alias("n_null"),
-            F.col(f"x{i}").alias("n_nan"),
-        )
-        for i, c in enumerate(df.columns)
-    ]
-    return _long_form(row, entries)
+        aggs.append(f"count_if({_q(c)} IS NULL) AS n{i}")
+        nan = f"count_if(isnan({_q(c)}))" if _is_floating(df, c) else "CAST(0 AS BIGINT)"
+        aggs.append(f"{nan} AS x{i}")
+        entries.append(f"named_struct('column_name', {_lit(c)}, 'n_null', n{i}, 'n_nan', x{i})")
+    return df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(entries)}))")
+
+
+# Columns summarised per aggregate: each numeric column needs eight buffer
+# fields, and an aggregate with more than spark.sql.codegen.maxFields (100)
+# fields loses whole-stage code generation.
+SUMMARY_GROUP = 8
 
 
 def column_summary(df: DataFrame) -> DataFrame:
@@ -86,53 +97,50 @@ def column_summary(df: DataFrame) -> DataFrame:
     ``min_value`` and ``max_value``, where NaN sorts above every number and
     turns mean and deviation into NaN; string columns get ``min_text`` and
     ``max_text`` in binary order instead.
+
+    The columns are summarised in groups of :data:`SUMMARY_GROUP`, one
+    aggregate each, so every aggregate stays code-generated; each group's
+    scan reads only its own columns, so the groups together read each column
+    once.
     """
+    cols = [
+        c
+        for c in df.columns
+        if not isinstance(df.schema[c].dataType, (T.TimestampType, T.TimestampNTZType, T.DateType))
+    ]
+    groups = [cols[i : i + SUMMARY_GROUP] for i in range(0, len(cols), SUMMARY_GROUP)]
+    parts = [_summary_of(df, group) for group in groups]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _summary_of(df: DataFrame, columns: list[str]) -> DataFrame:
     aggs = []
     entries = []
-    null_d = F.lit(None).cast("double")
-    null_s = F.lit(None).cast("string")
-    for i, c in enumerate(df.columns):
-        dtype = df.schema[c].dataType
-        if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-            continue
-        col = F.col(c)
-        aggs.append(F.count(col).alias(f"n{i}"))
+    null_d = "CAST(NULL AS DOUBLE)"
+    null_s = "CAST(NULL AS STRING)"
+    for i, c in enumerate(columns):
+        col = _q(c)
+        aggs.append(f"count({col}) AS n{i}")
         if _is_numeric(df, c):
-            x = col.cast("double")
+            x = f"CAST({col} AS DOUBLE)"
             aggs += [
-                F.avg(x).alias(f"m{i}"),
-                F.stddev_samp(x).alias(f"s{i}"),
-                F.min(x).alias(f"lo{i}"),
-                F.max(x).alias(f"hi{i}"),
+                f"avg({x}) AS m{i}",
+                f"stddev_samp({x}) AS s{i}",
+                f"min({x}) AS lo{i}",
+                f"max({x}) AS hi{i}",
             ]
-            entries.append(
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col(f"n{i}").alias("n_non_null"),
-                    F.col(f"m{i}").alias("mean"),
-                    F.col(f"s{i}").alias("stddev"),
-                    F.col(f"lo{i}").alias("min_value"),
-                    F.col(f"hi{i}").alias("max_value"),
-                    null_s.alias("min_text"),
-                    null_s.alias("max_text"),
-                )
-            )
+            fields = [f"m{i}", f"s{i}", f"lo{i}", f"hi{i}", null_s, null_s]
         else:
-            s = col.cast("string")
-            aggs += [F.min(s).alias(f"lo{i}"), F.max(s).alias(f"hi{i}")]
-            entries.append(
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col(f"n{i}").alias("n_non_null"),
-                    null_d.alias("mean"),
-                    null_d.alias("stddev"),
-                    null_d.alias("min_value"),
-                    null_d.alias("max_value"),
-                    F.col(f"lo{i}").alias("min_text"),
-                    F.col(f"hi{i}").alias("max_text"),
-                )
-            )
-    return _long_form(df.agg(*aggs), entries)
+            x = f"CAST({col} AS STRING)"
+            aggs += [f"min({x}) AS lo{i}", f"max({x}) AS hi{i}"]
+            fields = [null_d, null_d, null_d, null_d, f"lo{i}", f"hi{i}"]
+        names = ["mean", "stddev", "min_value", "max_value", "min_text", "max_text"]
+        body = ", ".join(f"'{n}', {v}" for n, v in zip(names, fields))
+        entries.append(f"named_struct('column_name', {_lit(c)}, 'n_non_null', n{i}, {body})")
+    return df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(entries)}))")
 
 
 def distinct_count(df: DataFrame, column: str) -> DataFrame:
