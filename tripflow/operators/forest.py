@@ -100,7 +100,7 @@ def model_version(model: PipelineModel) -> str | None:
     return None
 
 
-def check_feature_contract(model: PipelineModel, df: DataFrame) -> None:
+def check_feature_set(model: PipelineModel, df: DataFrame) -> None:
     """Refuses to score with a feature set other than the one trained on.
 
     The assembler's width must equal the forest's and every input column must
@@ -123,7 +123,7 @@ def check_feature_contract(model: PipelineModel, df: DataFrame) -> None:
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Adds ``estimated_duration`` (mean of the trees) and drops the vector."""
-    check_feature_contract(model, df)
+    check_feature_set(model, df)
     return model.transform(df).drop("features")
 
 

@@ -191,7 +191,7 @@ DURATION_SQL = (
 )
 
 # DuckDB 2.0 keeps NaN rows under ``WHERE NOT isnan(x)`` on Parquet input, so
-# the reference text tests NaN through the value's text form instead.
+# the SQL text tests NaN through the value's text form instead.
 def _not_nan_sql(expr: str) -> str:
     return f"CAST({expr} AS VARCHAR) NOT IN ('nan', '-nan')"
 
