@@ -64,12 +64,9 @@ def exact_quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
             for k, name in ((1, "q1"), (2, "median"), (3, "q3"))
         ]
     )
-    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, pos int")
-    return (
-        names.join(quart, "column_name", "left")
-        .orderBy("pos")
-        .select("column_name", "q1", "median", "q3")
-    )
+    # Every requested column gets a row, with NULL quartiles when it has no values.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(F.broadcast(quart), "column_name", "left").select("column_name", "q1", "median", "q3")
 
 
 def approx_quartiles(df: DataFrame, columns: list[str], rel_error: float = 0.01) -> DataFrame:
