@@ -4,9 +4,9 @@ Two methods with the same output shape ``(column_name, q1, median, q3)``:
 
 * :func:`exact_quartiles` gives the q-quantile as the smallest value ``v`` with
   at least ``q·N`` values ``<= v`` — always a data value, never interpolated.
-  It aggregates the input into a ``(column, value, count)`` table with
-  map-side combining, so the shuffle carries distinct values, not rows; only
-  the compact count table is ranked.
+  A sketch pass brackets each quartile, one counting pass (combined map-side)
+  counts what lies below each bracket, and only the thin bracketed slices are
+  ranked, so no task ever ranks a whole column.
 * :func:`approx_quartiles` uses Spark's mergeable quantile sketch
   (``percentile_approx``) with a bounded rank error, in one pass and fixed
   memory per task — the method for production-sized input.
@@ -42,12 +42,14 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return _long_values(df, columns).groupBy("column_name", "value").agg(F.count("*").alias("n"))
 
 
-def exact_quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Exact first quartile, median and third quartile of each column.
+def exact_quartiles_by_ranking(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Exact quartiles by ranking every distinct value of each column.
 
     The q-quantile of N values is the smallest value v whose cumulative count
     reaches q·N; the test ``4·cum >= k·N`` keeps it in integer arithmetic.
-    Columns with no values give NULL quartiles.
+    Each column's distinct values are ranked in one task, so this suits
+    columns with a bounded number of distinct values; :func:`exact_quartiles`
+    ranks only a thin slice around each quartile instead.
     """
     counts = value_counts(df, columns)
     by_col = Window.partitionBy("column_name")
@@ -64,11 +66,127 @@ def exact_quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
             for k, name in ((1, "q1"), (2, "median"), (3, "q3"))
         ]
     )
+    return _one_row_per_column(df, columns, quart)
+
+
+def _one_row_per_column(df: DataFrame, columns: list[str], quart: DataFrame) -> DataFrame:
     # Every requested column gets a row, with NULL quartiles when it has no values.
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return names.join(F.broadcast(quart), "column_name", "left").select("column_name", "q1", "median", "q3")
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def exact_quartiles(df: DataFrame, columns: list[str], *, sketch_accuracy: int = 500) -> DataFrame:
+    """Exact first quartile, median and third quartile of each column.
+
+    The q-quantile of N values is the smallest value v with at least q·N
+    values ``<= v`` — always a data value, never interpolated.  Three passes,
+    none of which ranks a whole column:
+
+    1. A quantile sketch with rank error ε = 1/``sketch_accuracy`` gives, per
+       quartile, the values at ranks q − 2ε and q + 2ε; the exact quartile
+       lies between them.
+    2. One aggregate, combined map-side, counts the values below each bracket
+       and the occurrences of every value inside a bracket — rows outside all
+       brackets collapse into one counter per column and task.
+    3. Only the bracketed values (about 4ε of the rows, fewer once equal
+       values are counted together) are ranked, one small window per
+       column and quartile.
+
+    Should a bracket miss the target rank, that column is ranked in full by
+    :func:`exact_quartiles_by_ranking`, so the answer is exact either way.
+    """
+    spark = df.sparkSession
+    long = _long_values(df, columns)
+    eps = 1.0 / sketch_accuracy
+    probs = []
+    for q in QUARTILES:
+        probs += [max(0.0, q - 2 * eps), min(1.0, q + 2 * eps)]
+    sketch = (
+        long.groupBy("column_name")
+        .agg(
+            F.count("*").alias("n"),
+            F.percentile_approx("value", F.array(*[F.lit(p) for p in probs]), sketch_accuracy).alias("b"),
+        )
+        .collect()
+    )
+    stats = {
+        r["column_name"]: (r["n"], r["b"])
+        for r in sketch
+        if r["b"] is not None and all(math.isfinite(v) for v in r["b"])
+    }
+    present = [c for c in columns if c in stats]
+    unbracketed = [c for c in columns if c not in stats]
+    if not present:
+        return exact_quartiles_by_ranking(df, columns)
+
+    def per_column(template: str) -> str:
+        cases = " ".join(
+            f"WHEN {_sql_text(c)} THEN {template.format(*stats[c][1])}" for c in present
+        )
+        return f"CASE column_name {cases} END"
+
+    below = [per_column(f"value < {{{2 * k}}}D") for k in range(3)]
+    inside = [per_column(f"value BETWEEN {{{2 * k}}}D AND {{{2 * k + 1}}}D") for k in range(3)]
+    in_any = " OR ".join(f"coalesce({x}, false)" for x in inside)
+    grouped = long.selectExpr(
+        "column_name", f"CASE WHEN {in_any} THEN value END AS value", *[f"{b} AS below{k}" for k, b in enumerate(below)]
+    ).groupBy("column_name", "value").agg(
+        F.count("*").alias("n"), *[F.count_if(F.col(f"below{k}")).alias(f"b{k}") for k in range(3)]
+    )
+    totals = Window.partitionBy("column_name")
+    with_below = grouped.select(
+        "column_name",
+        "value",
+        "n",
+        *[F.sum(f"b{k}").over(totals).alias(f"below{k}") for k in range(3)],
+        F.sum("n").over(totals).alias("total"),
+    )
+    # Each bracketed value joins the slice of every quartile whose bracket
+    # holds it; one window per (column, quartile) ranks the slices together.
+    sliced = with_below.select(
+        "column_name",
+        "value",
+        "n",
+        "total",
+        F.explode(
+            F.array(
+                *[
+                    F.when(
+                        F.expr(inside[k]),
+                        F.struct(F.lit(k + 1).alias("k"), F.col(f"below{k}").alias("below")),
+                    )
+                    for k in range(3)
+                ]
+            )
+        ).alias("s"),
+    ).where(F.col("s").isNotNull())
+    running = Window.partitionBy("column_name", "s.k").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = sliced.withColumn("cum", F.col("s.below") + F.sum("n").over(running))
+    reached = (F.col("cum") * 4 >= F.col("total") * F.col("s.k")) & (
+        F.col("s.below") * 4 < F.col("total") * F.col("s.k")
+    )
+    picked = ranked.groupBy("column_name", F.col("s.k").alias("k")).agg(
+        F.min(F.when(reached, F.col("value"))).alias("v")
+    )
+    found: dict[str, dict[int, float]] = {}
+    for r in picked.collect():
+        found.setdefault(r["column_name"], {})[r["k"]] = r["v"]
+    missed = unbracketed + [
+        c for c in present if any(found.get(c, {}).get(k) is None for k in (1, 2, 3))
+    ]
+    rows = [(c, found[c][1], found[c][2], found[c][3]) for c in present if c not in missed]
+    exact = spark.createDataFrame(rows, "column_name string, q1 double, median double, q3 double")
+    if missed:
+        exact = exact.unionByName(exact_quartiles_by_ranking(df, missed).where(F.col("q1").isNotNull()))
+    return _one_row_per_column(df, columns, exact)
+
+
 def approx_quartiles(df: DataFrame, columns: list[str], rel_error: float = 0.01) -> DataFrame:
     """Quartiles from a quantile sketch whose rank error is at most ``rel_error·N``.
 
