@@ -4,9 +4,9 @@ Two methods with the same output shape ``(column_name, q1, median, q3)``:
 
 * :func:`exact_quartiles` gives the q-quantile as the smallest value ``v`` with
   at least ``q·N`` values ``<= v`` — always a data value, never interpolated.
-  A sketch pass brackets each quartile, one counting pass (combined map-side)
-  counts what lies below each bracket, and only the thin bracketed slices are
-  ranked, so no task ever ranks a whole column.
+  Values are counted once per distinct value (combined map-side) and that
+  compact table is ranked; for columns with very many distinct values a
+  sketch pass first brackets each quartile so only thin slices are ranked.
 * :func:`approx_quartiles` uses Spark's mergeable quantile sketch
   (``percentile_approx``) with a bounded rank error, in one pass and fixed
   memory per task — the method for production-sized input.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,16 +43,12 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return _long_values(df, columns).groupBy("column_name", "value").agg(F.count("*").alias("n"))
 
 
-def exact_quartiles_by_ranking(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Exact quartiles by ranking every distinct value of each column.
+def _rank_counts(counts: DataFrame) -> DataFrame:
+    """``(column_name, q1, median, q3)`` from a ``(column_name, value, n)`` table.
 
     The q-quantile of N values is the smallest value v whose cumulative count
     reaches q·N; the test ``4·cum >= k·N`` keeps it in integer arithmetic.
-    Each column's distinct values are ranked in one task, so this suits
-    columns with a bounded number of distinct values; :func:`exact_quartiles`
-    ranks only a thin slice around each quartile instead.
     """
-    counts = value_counts(df, columns)
     by_col = Window.partitionBy("column_name")
     running = by_col.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counts.select(
@@ -60,13 +57,21 @@ def exact_quartiles_by_ranking(df: DataFrame, columns: list[str]) -> DataFrame:
         F.sum("n").over(running).alias("cum"),
         F.sum("n").over(by_col).alias("total"),
     )
-    quart = ranked.groupBy("column_name").agg(
+    return ranked.groupBy("column_name").agg(
         *[
             F.min(F.when(F.col("cum") * 4 >= F.col("total") * k, F.col("value"))).alias(name)
             for k, name in ((1, "q1"), (2, "median"), (3, "q3"))
         ]
     )
-    return _one_row_per_column(df, columns, quart)
+
+
+def exact_quartiles_by_ranking(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Exact quartiles by ranking every distinct value of each column.
+
+    Each column's distinct values are ranked in one task, which suits columns
+    with a bounded number of distinct values.
+    """
+    return _one_row_per_column(df, columns, _rank_counts(value_counts(df, columns)))
 
 
 def _one_row_per_column(df: DataFrame, columns: list[str], quart: DataFrame) -> DataFrame:
@@ -79,12 +84,54 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def exact_quartiles(df: DataFrame, columns: list[str], *, sketch_accuracy: int = 500) -> DataFrame:
+# Columns with at most this many distinct values are ranked in full, in one
+# task per column; columns with more are ranked only near each quartile.
+RANKING_LIMIT = 1_000_000
+
+_QUARTILE_SCHEMA = "column_name string, q1 double, median double, q3 double"
+
+
+def exact_quartiles(
+    df: DataFrame,
+    columns: list[str],
+    *,
+    ranking_limit: int = RANKING_LIMIT,
+    sketch_accuracy: int = 500,
+) -> DataFrame:
     """Exact first quartile, median and third quartile of each column.
 
     The q-quantile of N values is the smallest value v with at least q·N
-    values ``<= v`` — always a data value, never interpolated.  Three passes,
-    none of which ranks a whole column:
+    values ``<= v`` — always a data value, never interpolated.
+
+    The values are first counted per ``(column, value)`` — one scan, combined
+    map-side, so a value repeated by a third of the rows is a single counter —
+    and the compact count table is kept for the next steps.  A column with at
+    most ``ranking_limit`` distinct values is ranked straight from it.  Wider
+    columns (continuous measurements at scale) are ranked only near each
+    quartile by :func:`_bracketed_quartiles`, so no task ever ranks more
+    than a thin slice.  The result is computed eagerly; it has one row per
+    column.
+    """
+    spark = df.sparkSession
+    counts = value_counts(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = {r["column_name"]: r["count"] for r in counts.groupBy("column_name").count().collect()}
+        narrow = [c for c in columns if 0 < sizes.get(c, 0) <= ranking_limit]
+        wide = [c for c in columns if sizes.get(c, 0) > ranking_limit]
+        rows = []
+        if narrow:
+            rows += [tuple(r) for r in _rank_counts(counts.where(F.col("column_name").isin(narrow))).collect()]
+        if wide:
+            rows += _bracketed_quartiles(df, wide, sketch_accuracy)
+    finally:
+        counts.unpersist()
+    return _one_row_per_column(df, columns, spark.createDataFrame(rows, _QUARTILE_SCHEMA))
+
+
+def _bracketed_quartiles(df: DataFrame, columns: list[str], sketch_accuracy: int) -> list[tuple]:
+    """Exact quartiles of wide columns, ranking only near each quartile.
+
+    Three passes, none of which ranks a whole column:
 
     1. A quantile sketch with rank error ε = 1/``sketch_accuracy`` gives, per
        quartile, the values at ranks q − 2ε and q + 2ε; the exact quartile
@@ -99,7 +146,6 @@ def exact_quartiles(df: DataFrame, columns: list[str], *, sketch_accuracy: int =
     Should a bracket miss the target rank, that column is ranked in full by
     :func:`exact_quartiles_by_ranking`, so the answer is exact either way.
     """
-    spark = df.sparkSession
     long = _long_values(df, columns)
     eps = 1.0 / sketch_accuracy
     probs = []
@@ -121,7 +167,7 @@ def exact_quartiles(df: DataFrame, columns: list[str], *, sketch_accuracy: int =
     present = [c for c in columns if c in stats]
     unbracketed = [c for c in columns if c not in stats]
     if not present:
-        return exact_quartiles_by_ranking(df, columns)
+        return _ranked_rows(df, columns)
 
     def per_column(template: str) -> str:
         cases = " ".join(
@@ -181,10 +227,11 @@ def exact_quartiles(df: DataFrame, columns: list[str], *, sketch_accuracy: int =
         c for c in present if any(found.get(c, {}).get(k) is None for k in (1, 2, 3))
     ]
     rows = [(c, found[c][1], found[c][2], found[c][3]) for c in present if c not in missed]
-    exact = spark.createDataFrame(rows, "column_name string, q1 double, median double, q3 double")
-    if missed:
-        exact = exact.unionByName(exact_quartiles_by_ranking(df, missed).where(F.col("q1").isNotNull()))
-    return _one_row_per_column(df, columns, exact)
+    return rows + (_ranked_rows(df, missed) if missed else [])
+
+
+def _ranked_rows(df: DataFrame, columns: list[str]) -> list[tuple]:
+    return [tuple(r) for r in _rank_counts(value_counts(df, columns)).collect()]
 
 
 def approx_quartiles(df: DataFrame, columns: list[str], rel_error: float = 0.01) -> DataFrame:
