@@ -100,3 +100,44 @@ def test_pretrip_model_uses_only_pretrip_fields(spark, source):
     mean = train.agg(F.avg(LABEL)).first()[0]
     baseline = test.agg(F.sqrt(F.avg((F.col(LABEL) - F.lit(mean)) ** 2))).first()[0]
     assert metrics.rmse < baseline
+
+
+def test_sketch_silver_matches_exact_silver_outside_the_capped_columns(spark, source):
+    approx = lakehouse.silver_clean(spark, source).collect()
+    exact = lakehouse.silver_clean_exact(spark, source).collect()
+    keep = [c for c in SILVER_COLUMNS if c not in CAPPED_COLUMNS]
+    assert sorted(tuple(r[c] for c in keep) for r in approx) == sorted(tuple(r[c] for c in keep) for r in exact)
+    valid = valid_trips(inputs.trips(spark, source))
+    n = len(exact)
+    for c in CAPPED_COLUMNS:
+        values = sorted(r[0] for r in valid.select(c).collect())
+        top = max(r[c] for r in approx)
+        # The upper fence is q3 + 1.5·IQR of sketch quartiles, so it is at
+        # least the value ranked 0.01·N below the exact third quartile.
+        assert top >= values[max(0, math.ceil(0.75 * n) - 1 - math.ceil(0.01 * n))] - 1e-9 or top == values[-1]
+
+
+def test_exploration_report_sections(spark, source):
+    report = exploration.eda_report(spark, source)
+    rows = report.collect()
+    sections = {r.section for r in rows}
+    assert sections == {
+        "shape",
+        "null_counts",
+        "column_summary",
+        "distinct_values",
+        "avg_duration_by_category",
+        "top_pickup_zones",
+        "top_dropoff_zones",
+        "correlation",
+        "quartiles_and_fences",
+        "silver_audit",
+    }
+    shape = {(r.item, r.metric): r.value for r in rows if r.section == "shape"}
+    for r in exploration.trip_table_shape(spark, source).collect():
+        assert shape[(r.stage, "n_rows")] == r.n_rows
+    assert sum(1 for r in rows if r.section == "correlation") == 169
+    assert all(r.value == 0 for r in rows if r.section == "silver_audit")
+    fences = {(r.item, r.metric): r.value for r in rows if r.section == "quartiles_and_fences"}
+    for r in exploration.iqr_fences(spark, source).collect():
+        assert fences[(r.column_name, "hi")] == r.hi and fences[(r.column_name, "n_above")] == r.n_above
