@@ -73,3 +73,15 @@ def test_eta_stream_equals_batch(spark, scratch_dir):
     got = _rows(spark.read.parquet(sinks.results), cols)
     assert got == _rows(score_eta(model, requests), cols)
     assert len({r[0] for r in got}) == len(got)
+
+    # Replay the last micro-batch and redeliver every request: nothing changes.
+    commits = os.path.join(sinks.checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    requests.coalesce(1).write.mode("append").parquet(feed)
+    start_eta_request_stream(spark, feed, model, sinks, max_files_per_trigger=1)
+    assert _rows(spark.read.parquet(sinks.results), cols) == got
+    logged = spark.read.parquet(sinks.predictions)
+    assert logged.count() == logged.select("request_id").distinct().count() == len(got)
