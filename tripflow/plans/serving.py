@@ -104,7 +104,8 @@ def request_serving_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return serving_features(parse_trip_requests(spark, source_dir))
 
 
-def _trip_log_rows(accepted: DataFrame) -> DataFrame:
+def trip_log_rows(accepted: DataFrame) -> DataFrame:
+    """Trip-log rows: request id, the 20 typed fields and the exact duration."""
     return with_exact_duration(accepted).select("request_id", *TRIP_COLUMNS, LABEL)
 
 
@@ -118,7 +119,7 @@ def append_trip_log(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lake.for_source(spark, source_dir)
     accepted = accepted_requests(_parsed_requests(spark, source_dir))
     log_path = lake.log("trip_log")
-    append_new_keys(_trip_log_rows(accepted), log_path, ["request_id"])
+    append_new_keys(trip_log_rows(accepted), log_path, ["request_id"])
     return spark.read.parquet(log_path).join(accepted.select("request_id"), "request_id", "left_semi")
 
 
@@ -195,7 +196,7 @@ def score_trip_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     parsed = _parsed_requests(spark, source_dir)
     append_new_keys(rejected_requests(parsed), lake.log("quarantine"), ["request_id"])
     accepted = accepted_requests(parsed)
-    append_new_keys(_trip_log_rows(accepted), lake.log("trip_log"), ["request_id"])
+    append_new_keys(trip_log_rows(accepted), lake.log("trip_log"), ["request_id"])
     scores_path = lake.staging("trip_request_scores")
     overwrite_parquet(score_accepted(model, accepted), scores_path)
     scores = spark.read.parquet(scores_path)

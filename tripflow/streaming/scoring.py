@@ -23,7 +23,7 @@ from ..operators.requests import accepted_requests, parse_request_rows, rejected
 from ..plans.serving import (
     ETA_COLUMNS,
     SCORE_COLUMNS,
-    _trip_log_rows,
+    trip_log_rows,
     prediction_log_rows,
     score_accepted,
     score_eta,
@@ -128,7 +128,7 @@ def start_trip_request_stream(
         try:
             _write_batch(rejected_requests(batch), sinks.quarantine, batch_id)
             accepted = accepted_requests(batch)
-            _write_batch(_trip_log_rows(accepted), sinks.trip_log, batch_id)
+            _write_batch(trip_log_rows(accepted), sinks.trip_log, batch_id)
             scores = score_accepted(model, accepted).persist()
             try:
                 _write_batch(scores.select(*SCORE_COLUMNS), sinks.results, batch_id)
