@@ -69,3 +69,10 @@ def test_top_zones_ties_go_to_smaller_zone(spark):
     df = spark.createDataFrame([(z, 10.0) for z in range(30, 0, -1)], "PULocationID int, duration_minutes double")
     top = [r.PULocationID for r in analytics.top_zones_by_duration(df, "PULocationID", 20).collect()]
     assert top == list(range(1, 21))
+
+
+def test_column_summary_of_a_single_row(spark):
+    s = {r.column_name: r for r in profiling.column_summary(trips_frame(spark, [trip()])).collect()}
+    assert s["fare_amount"].n_non_null == 1
+    assert s["fare_amount"].stddev is None
+    assert s["fare_amount"].mean == s["fare_amount"].min_value == s["fare_amount"].max_value == 12.0
