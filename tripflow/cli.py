@@ -37,7 +37,7 @@ JOBS: dict[str, Job] = {
     "trip_correlation_matrix": exploration.trip_correlation_matrix,
     "trip_preview": exploration.trip_preview,
     "drop_incomplete_trips": exploration.drop_incomplete_trips,
-    "valid_trips": exploration.valid_trip_rows,
+    "valid_trips": exploration.valid_trips,
     "trip_durations": exploration.trip_durations,
     "trip_calendar_parts": exploration.trip_calendar_parts,
     "cyclical_time_features": exploration.cyclical_time_features,

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import calendar_parts, cyclical_parts, duration_minutes, duration_precise
-from ..operators import analytics, profiling
-from ..operators.cleaning import drop_incomplete, filter_to_fences, valid_trips
+from ..operators import analytics, cleaning, profiling
+from ..operators.cleaning import drop_incomplete, filter_to_fences
 from ..operators.quantiles import (
     approx_quartiles,
     collect_fences,
@@ -95,17 +95,17 @@ def distinct_trip_distances(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trip_quartiles_exact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact quartiles of the six capped columns over valid trips."""
-    return exact_quartiles(valid_trips(inputs.trips(spark, source_dir)), CAPPED_COLUMNS)
+    return exact_quartiles(cleaning.valid_trips(inputs.trips(spark, source_dir)), CAPPED_COLUMNS)
 
 
 def trip_quartiles_approx(spark: SparkSession, source_dir: str, rel_error: float = 0.01) -> DataFrame:
     """Sketch quartiles (rank error ``rel_error``) of the six capped columns."""
-    return approx_quartiles(valid_trips(inputs.trips(spark, source_dir)), CAPPED_COLUMNS, rel_error)
+    return approx_quartiles(cleaning.valid_trips(inputs.trips(spark, source_dir)), CAPPED_COLUMNS, rel_error)
 
 
 def iqr_fences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact IQR fences of the six capped columns and the valid trips outside them."""
-    valid = valid_trips(inputs.trips(spark, source_dir))
+    valid = cleaning.valid_trips(inputs.trips(spark, source_dir))
     fitted = with_fences(exact_quartiles(valid, CAPPED_COLUMNS)).collect()
     return fence_report(valid, fitted).select(
         "column_name", "q1", "q3", "lo", "hi", "n_below", "n_above"
@@ -127,9 +127,9 @@ def drop_incomplete_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return drop_incomplete(inputs.trips(spark, source_dir))
 
 
-def valid_trip_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def valid_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Complete, plausible trips with their duration."""
-    return valid_trips(inputs.trips(spark, source_dir))
+    return cleaning.valid_trips(inputs.trips(spark, source_dir))
 
 
 def trip_durations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def cyclical_time_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def iqr_filter_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid trips whose duration and distance both lie within their exact fences."""
-    valid = valid_trips(inputs.trips(spark, source_dir))
+    valid = cleaning.valid_trips(inputs.trips(spark, source_dir))
     values = collect_fences(with_fences(exact_quartiles(valid, [LABEL, "trip_distance"])))
     return filter_to_fences(valid, values).select(*TRIP_COLUMNS, LABEL)
 
@@ -484,7 +484,7 @@ def eda_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     trips = inputs.trips(spark, source_dir)
     with_dur = inputs.trips_with_duration(spark, source_dir)
-    valid = valid_trips(trips)
+    valid = cleaning.valid_trips(trips)
     fitted = with_fences(exact_quartiles(valid, CAPPED_COLUMNS)).collect()
     sections = [
         _long(profiling.table_shape(trips), "shape", F.col("stage"), ["n_rows", "n_cols"]),
