@@ -158,8 +158,8 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 
     Rows with NULL or NaN in any of the columns are left out of every pair.
     Two passes of plain sums, both fully map-side combined: the first gives
-    the row count, means and ranges, the second the centred cross-products
-    Σ(a − ā)(b − b̄) of each unordered pair — the numerically stable
+    the row count, means and ranges, the second the centred, range-scaled
+    cross-products Σ(a − ā)(b − b̄) of each unordered pair — the numerically stable
     two-pass form, cheaper than one covariance aggregate per pair.  The matrix
     is mirrored from the unordered pairs, so it is exactly symmetric.  The
     diagonal is 1.0; an off-diagonal entry is NULL when either column is
@@ -169,12 +169,24 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     first = rows.agg(
         F.count("*").alias("n"),
         *[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
-        *[(F.min(c) == F.max(c)).alias(f"k{i}") for i, c in enumerate(columns)],
+        *[F.min(c).alias(f"lo{i}") for i, c in enumerate(columns)],
+        *[F.max(c).alias(f"hi{i}") for i, c in enumerate(columns)],
     ).first()
     n = first["n"]
-    constant = [bool(first[f"k{i}"]) if n else True for i in range(len(columns))]
+    means = [first[f"m{i}"] or 0.0 for i in range(len(columns))]
+    # Each centred column is divided by its largest deviation from the mean:
+    # the correlation does not change, and products of tiny or huge values
+    # can no longer underflow to zero or overflow.
+    scales = [
+        max(first[f"hi{i}"] - means[i], means[i] - first[f"lo{i}"]) if n else 0.0
+        for i in range(len(columns))
+    ]
+    constant = [not n or first[f"lo{i}"] == first[f"hi{i}"] or scales[i] == 0.0 for i in range(len(columns))]
     centred = rows.select(
-        *[(F.col(c) - F.lit(first[f"m{i}"] or 0.0)).alias(f"d{i}") for i, c in enumerate(columns)]
+        *[
+            ((F.col(c) - F.lit(means[i])) / F.lit(scales[i] if scales[i] else 1.0)).alias(f"d{i}")
+            for i, c in enumerate(columns)
+        ]
     )
     # The 91 sums and 169 entries are written as SQL text: one expression list
     # per step instead of thousands of individually built Column objects.
