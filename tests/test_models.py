@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import pytest
@@ -7,7 +8,7 @@ from tripflow.operators import forest
 from tripflow.operators.features import assign_split, feature_array
 from tripflow.plans import lakehouse, serving
 from tripflow.plans.layout import Lake
-from tripflow.schema import LABEL, SILVER_COLUMNS, TRAINING_FEATURES
+from tripflow.schema import ETA_REQUEST_SCHEMA, LABEL, SILVER_COLUMNS, TRAINING_FEATURES
 
 from .compare import data_dir
 
@@ -126,3 +127,23 @@ def test_eta_scoring_and_prediction_log_are_idempotent(spark, source):
     lake = Lake.for_source(spark, source)
     log = spark.read.parquet(lake.log("eta_predictions"))
     assert log.groupBy("request_id", "model_version").count().where("count > 1").count() == 0
+
+
+def test_pretrip_requests_are_scored_without_range_checks(spark, source):
+    model = serving.pretrip_model(spark, source)
+    at = dt.datetime(2025, 3, 1, 12, 0)
+    # Requests made up for the test: odd but present fields are scored as
+    # given; a missing field skips the request; a repeated id counts once.
+    rows = [
+        (1, at, 2.5, 24, 3, 1, 186, 48),
+        (2, at, -1.0, -1, 7, 0, 186, 48),
+        (3, at, 999.0, 8, 0, 2, 100, 200),
+        (3, at, 999.0, 8, 0, 2, 100, 200),
+        (4, at, None, 8, 0, 2, 100, 200),
+        (5, at, 1.0, 8, 0, 2, None, 200),
+    ]
+    requests = spark.createDataFrame(rows, ETA_REQUEST_SCHEMA)
+    scored = {r.request_id: r for r in serving.score_eta(model, requests).collect()}
+    assert set(scored) == {1, 2, 3}
+    assert all(math.isfinite(r.estimated_duration) for r in scored.values())
+    assert {r.model_version for r in scored.values()} == {forest.model_version(model)}
