@@ -27,6 +27,7 @@ def test_medallion_refresh_counts_and_reruns_identically(spark, source):
     assert counts["silver"] == valid_trips(inputs.trips(spark, source)).count()
     assert counts["train"] + counts["test"] == counts["silver"]
     first = spark.read.parquet(lake.silver).collect()
+    assert spark.table(lakehouse.SILVER_TABLE).count() == counts["silver"]
     lakehouse.medallion_refresh(spark, source).collect()
     again = spark.read.parquet(lake.silver).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
