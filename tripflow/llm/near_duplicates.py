@@ -159,7 +159,10 @@ def _candidate_regions(profiles: DataFrame) -> DataFrame:
     """``set_id`` and ``region`` of the sets that share a key with another set."""
     keys = profiles.select("set_id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
-    edges = keys.join(shared.select("key", "first"), "key").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
+    # A set meets at most one first member for each of its keys. Joining these to
+    # the smallest of them keeps the edges near the number of sets.
+    met = keys.join(shared.select("key", "first"), "key").groupBy("set_id").agg(F.collect_set("first").alias("met"))
+    edges = met.select(F.explode(F.array_append("met", F.col("set_id"))).alias("a"), F.array_min("met").alias("b")).distinct()
     return connected_components(edges).withColumnsRenamed({"node": "set_id", "component": "region"})
 
 

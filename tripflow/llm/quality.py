@@ -9,7 +9,6 @@ documents set the score beyond which a document is rejected.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -188,33 +187,31 @@ def base_failed() -> Column:
     )
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Statistics, ``base_failed``, ``kept`` and ``anomaly`` of every document,
-    next to its ``doc_id`` and ``text``.
+def judge_quality_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with a struct column ``judged``: the statistics of each text,
+    ``base_failed``, ``anomaly`` and ``kept``.
 
     A null or empty text has no words and fails. Repeated rows are judged
     alike, one result each. Without labelled documents only the fixed rules
-    reject. An empty table gives an empty result; other columns are not read.
+    reject. An empty table stays empty. A column named ``judged`` is replaced.
     """
     model = fit_quality_model(docs, labels)
 
-    @F.pandas_udf("double")
-    def anomaly(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        for shares in batches:
-            yield pd.Series(model[0].score(np.column_stack(shares)))
+    @F.pandas_udf(f"{_STATISTICS}, base_failed boolean, anomaly double, kept boolean")
+    def judge(texts: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame([statistics(t) for t in texts], columns=COUNTS + SHARES)
+        out["base_failed"] = (out["n_words"] < MIN_WORDS) | (
+            100 * out["n_repeat_words"] > MAX_REPEATED_PERCENT * out["n_words"]
+        )
+        out["anomaly"] = model[0].score(out[SHARES].to_numpy(float)) if model else 0.0
+        out["kept"] = ~out["base_failed"] & (out["anomaly"] <= (model[1] if model else math.inf))
+        return out
 
-    judged = (
-        docs.select("doc_id", "text", text_statistics("text").alias("s"))
-        .select("doc_id", "text", "s.*")
-        .withColumn("base_failed", base_failed())
-    )
-    if model is None:
-        return judged.withColumns({"anomaly": F.lit(None).cast("double"), "kept": ~F.col("base_failed")})
-    judged = judged.withColumn("anomaly", anomaly(*SHARES))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= model[1]))
+    return docs.withColumn("judged", judge("text"))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Statistics and verdict of every document."""
     docs, labels = (read_table(spark, source_dir, t) for t in ("documents", "labels"))
-    return judge_quality(docs, labels).select("doc_id", *COUNTS, "base_failed", "kept", "anomaly")
+    judged = judge_quality_of(docs.select("doc_id", "text"), labels).select("doc_id", "judged.*")
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "anomaly")
