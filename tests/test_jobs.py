@@ -142,3 +142,25 @@ def test_exploration_report_sections(spark, source):
     fences = {(r.item, r.metric): r.value for r in rows if r.section == "quartiles_and_fences"}
     for r in exploration.iqr_fences(spark, source).collect():
         assert fences[(r.column_name, "hi")] == r.hi and fences[(r.column_name, "n_above")] == r.n_above
+
+
+def test_streams_read_tables_stored_as_folders(spark, source, scratch_dir):
+    from tripflow.plans import serving, streams
+
+    for table in ("taxi_trips", "trip_requests", "eta_requests"):
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{table}.parquet")
+    for stream, batch in (
+        (streams.score_trip_request_stream, serving.score_trip_requests),
+        (streams.score_eta_request_stream, serving.score_eta_requests),
+    ):
+        got = {tuple(r) for r in stream(spark, scratch_dir).collect()}
+        assert got and got == {tuple(r) for r in batch(spark, scratch_dir).collect()}
+
+
+def test_a_result_stays_readable_after_a_later_job(spark, source):
+    from tripflow.plans import lakehouse
+
+    first = lakehouse.silver_clean(spark, source)
+    rows = first.count()
+    lakehouse.silver_clean_exact(spark, source)
+    assert first.count() == rows == spark.table("silver_taxis").count()

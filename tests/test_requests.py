@@ -119,3 +119,15 @@ def test_serving_features_width_and_values(spark):
     assert len(feats.columns) == 23
     r = feats.where(F.col("request_id") == 1).first()
     assert r.VendorID == 2.0 and r.pickup_hour_cos < 0.0
+
+
+def test_text_after_the_object_rejects_and_repeated_unknown_fields_do_not(spark):
+    # Bodies made up for the test.
+    rows = [(1, '{"a": 1} garbage'), (2, '{"a": 1}{"a": 2}'), (3, '{"a": 1}}'), (4, '{"a": 1}'), (5, '{"x": 1, "x": 2}'),
+            (6, '{"a": 1}, {"a": 2}'), (7, "{}"), (8, "1], [2")]
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    df = spark.createDataFrame(rows, "id int, body string")
+    from tripflow.functions.requests import parse_body
+
+    kept = {r.id for r in df.where(parse_body("body").isNotNull()).collect()}
+    assert kept == {4, 5, 7}

@@ -18,14 +18,18 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _whole_seconds(ts: Column) -> Column:
+    """Seconds since 1970, cut down also for earlier times."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), ts)
+    return (micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)
+
+
 def duration_minutes(pickup: str | Column = PICKUP, dropoff: str | Column = DROPOFF) -> Column:
     """Minutes between two times, each first cut down to whole seconds.
 
-    ``unix_timestamp`` of a zone-less value counts whole seconds of wall-clock
-    time, so 00:00:00.9 to 00:00:01.1 lasts one second.  May be zero or negative.
+    00:00:00.9 to 00:00:01.1 lasts one second.  May be zero or negative.
     """
-    secs = F.unix_timestamp(_col(dropoff)) - F.unix_timestamp(_col(pickup))
-    return secs.cast("double") / F.lit(60.0)
+    return (_whole_seconds(_col(dropoff)) - _whole_seconds(_col(pickup))) / F.lit(60.0)
 
 
 def duration_precise(pickup: str | Column = PICKUP, dropoff: str | Column = DROPOFF) -> Column:

@@ -51,10 +51,12 @@ def top_zones_by_duration(df: DataFrame, zone_col: str, k: int = 20) -> DataFram
 
     The group-by combines map-side, so a zone holding a large share of the
     trips costs one partial row per task; the top-k is a per-task top-n.
+    Whole seconds are summed as integers, so equal means are exactly equal.
     """
+    seconds = F.sum(F.round(F.col(LABEL) * 60).cast("bigint"))
     return (
         df.groupBy(zone_col)
-        .agg(F.avg(LABEL).alias("avg_duration"))
+        .agg((seconds / F.count(LABEL) / 60).alias("avg_duration"))
         .orderBy(F.col("avg_duration").desc(), F.col(zone_col).asc_nulls_first())
         .limit(k)
     )

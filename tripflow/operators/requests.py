@@ -29,6 +29,8 @@ def parse_request_rows(requests: DataFrame) -> DataFrame:
     trip fields, each coercible to its type; other fields are ignored.  This
     is a narrow projection, usable on batch and streaming frames alike.
     """
+    # An unknown field may appear twice; by default that makes a body malformed.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     with_variant = requests.select(
         "request_id", "received_at", "body", parse_body("body").alias("_v")
     )

@@ -18,7 +18,7 @@ from ..operators.cleaning import cap_to_fences, to_silver_shape, valid_trips
 from ..operators.features import apply_standardizer, assign_split, feature_array, fit_standardizer
 from ..operators.quantiles import collect_fences, fit_fences
 from ..schema import CAPPED_COLUMNS, LABEL, SILVER_COLUMNS, TRAINING_FEATURES, TRIP_COLUMNS
-from ..sources.sinks import jdbc_target_from_conf, overwrite_parquet, publish_table, register_table
+from ..sources.sinks import jdbc_target_from_conf, next_run, publish_table, register_table, write_run
 from ..sources.tables import table_path
 from . import inputs, medallion
 from .exploration import DURATION_SQL, SILVER_EXACT_CTES, silver_exact_rows
@@ -31,27 +31,27 @@ RAW_TRIPS_TABLE = "taxis"
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lands raw trips unchanged as the bronze layer, replacing the previous copy."""
     lake = Lake.for_source(spark, source_dir)
-    return medallion.bronze_ingest(spark, table_path(source_dir, inputs.TRIPS_TABLE), lake.bronze)
+    return medallion.bronze_ingest(spark, table_path(source_dir, inputs.TRIPS_TABLE), next_run(lake.bronze))
 
 
 def _silver(spark: SparkSession, source_dir: str, *, exact: bool, publish: bool) -> DataFrame:
     lake = Lake.for_source(spark, source_dir)
     result = medallion.build_silver(inputs.trips(spark, source_dir), exact=exact)
-    overwrite_parquet(result.silver, lake.silver)
-    written = spark.read.parquet(lake.silver)
+    path = write_run(result.silver, lake.silver)
+    written = spark.read.parquet(path)
     if publish:
         jdbc = jdbc_target_from_conf(spark)
         if jdbc is not None:
             publish_table(written, SILVER_TABLE, jdbc=jdbc)
         else:
-            register_table(spark, SILVER_TABLE, lake.silver)
+            register_table(spark, SILVER_TABLE, path)
     return written
 
 
 def silver_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleans trips into the silver layer with sketch quartiles (rank error 0.01),
-    writes the silver folder and publishes table ``silver_taxis``."""
-    return _silver(spark, source_dir, exact=False, publish=True)
+    """Cleans trips into the silver layer, writes the silver folder and publishes
+    table ``silver_taxis``. Exact quartiles make reruns give the same rows."""
+    return _silver(spark, source_dir, exact=True, publish=True)
 
 
 def silver_clean_exact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def split_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes exact silver, then its train and test sides; returns both with ``split``."""
     lake = Lake.for_source(spark, source_dir)
     silver = silver_clean_exact(spark, source_dir)
-    return medallion.split_train_test(silver, lake.split)
+    return medallion.split_train_test(silver, next_run(lake.split))
 
 
 def split_train_test(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,16 +78,16 @@ class Sides:
 
 
 def _sides(spark: SparkSession, source_dir: str) -> Sides:
-    lake = Lake.for_source(spark, source_dir)
-    split_layers(spark, source_dir)
-    return Sides(spark.read.parquet(lake.train), spark.read.parquet(lake.test))
+    split = split_layers(spark, source_dir)
+    train, test = (split.where(F.col("split") == side).drop("split") for side in ("train", "test"))
+    return Sides(train, test)
 
 
 def _gold(spark: SparkSession, source_dir: str) -> medallion.TrainResult:
     lake = Lake.for_source(spark, source_dir)
     sides = _sides(spark, source_dir)
     return medallion.train_and_evaluate(
-        sides.train, sides.test, TRAINING_FEATURES, model_path=lake.model("gold")
+        sides.train, sides.test, TRAINING_FEATURES, model_path=next_run(lake.model("gold"))
     )
 
 
@@ -115,10 +115,8 @@ def model_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     lake = Lake.for_source(spark, source_dir)
     result = _gold(spark, source_dir)
-    path = forest.save(result.model, lake.model("gold"))
-    loaded = forest.load(path)
-    test = spark.read.parquet(lake.test)
-    first = forest.score(result.model, test).withColumnRenamed(forest.PREDICTION, "_in_memory")
+    loaded = forest.load(forest.save(result.model, next_run(lake.model("round_trip"))))
+    first = result.scored_test.withColumnRenamed(forest.PREDICTION, "_in_memory")
     both = forest.score(loaded, first)
     same = F.col("_in_memory").eqNullSafe(F.col(forest.PREDICTION)) & F.col("_in_memory").isNotNull()
     return both.agg(F.count("*").alias("n_scored"), F.count_if(same).alias("n_identical"))
@@ -145,62 +143,64 @@ def regression_metrics_fixed_predictor(spark: SparkSession, source_dir: str) ->
 
 
 def cap_with_train_fences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Splits valid trips, fits exact fences on train only and caps both sides.
+    """Splits valid trips, fits exact fences on train only, caps both sides and
+    writes them with their ``split``.
 
     The fences are stored next to the models, so scoring can apply the same
     capping that training saw.
     """
     lake = Lake.for_source(spark, source_dir)
     shaped = to_silver_shape(valid_trips(inputs.trips(spark, source_dir)))
-    split_path = lake.staging("valid_split")
-    overwrite_parquet(assign_split(shaped), split_path, partition_by=["split"])
+    split_path = write_run(assign_split(shaped), lake.staging("valid_split"), partition_by=["split"])
     sides = spark.read.parquet(split_path)
     fences = fit_fences(sides.where(F.col("split") == "train"), CAPPED_COLUMNS, exact=True)
-    overwrite_parquet(
-        fences.select("column_name", "q1", "q3", "lo", "hi").coalesce(1), lake.model("train_fences")
-    )
-    capped = cap_to_fences(sides, collect_fences(fences))
-    return capped.select(*SILVER_COLUMNS, "split")
+    write_run(fences.select("column_name", "q1", "q3", "lo", "hi").coalesce(1), lake.model("train_fences"))
+    capped = cap_to_fences(sides, collect_fences(fences)).select(*SILVER_COLUMNS, "split")
+    path = write_run(capped, lake.table_location("capped_split"), partition_by=["split"])
+    return spark.read.parquet(path).select(*SILVER_COLUMNS, "split")
 
 
 def publish_raw_trips_with_duration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replaces table ``taxis`` with every raw trip plus its duration."""
     lake = Lake.for_source(spark, source_dir)
     rows = inputs.trips_with_duration(spark, source_dir).select(*TRIP_COLUMNS, LABEL)
-    publish_table(
-        rows,
-        RAW_TRIPS_TABLE,
-        jdbc=jdbc_target_from_conf(spark),
-        location=lake.table_location(RAW_TRIPS_TABLE),
-    )
-    return spark.read.parquet(lake.table_location(RAW_TRIPS_TABLE))
+    jdbc = jdbc_target_from_conf(spark)
+    if jdbc is not None:
+        publish_table(rows, RAW_TRIPS_TABLE, jdbc=jdbc)
+        return rows
+    path = write_run(rows, lake.table_location(RAW_TRIPS_TABLE))
+    register_table(spark, RAW_TRIPS_TABLE, path)
+    return spark.read.parquet(path)
 
 
 def medallion_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuilds bronze, silver, train/test and the gold model; counts per layer.
 
-    Each stage reads the layer written before it.  Every write replaces its
-    layer in full, so a rerun after a failure at any step rebuilds all layers
+    Each stage reads the layer written before it.  Every layer goes to a new
+    folder in full, so a rerun after a failure at any step rebuilds all layers
     and leaves no partial or doubled one.
     """
     lake = Lake.for_source(spark, source_dir)
-    medallion.bronze_ingest(spark, table_path(source_dir, inputs.TRIPS_TABLE), lake.bronze)
+    bronze, silver, split = (next_run(path) for path in (lake.bronze, lake.silver, lake.split))
+    medallion.bronze_ingest(spark, table_path(source_dir, inputs.TRIPS_TABLE), bronze)
     medallion.silver_clean(
         spark,
-        lake.bronze,
-        lake.silver,
+        bronze,
+        silver,
+        exact=True,
         table=SILVER_TABLE,
         jdbc=jdbc_target_from_conf(spark),
     )
-    medallion.split_train_test(spark.read.parquet(lake.silver), lake.split)
-    medallion.gold_train(spark, lake.train, lake.test, lake.model("gold"))
+    medallion.split_train_test(spark.read.parquet(silver), split)
+    train, test = f"{split}/split=train", f"{split}/split=test"
+    medallion.gold_train(spark, train, test, next_run(lake.model("gold")))
     counts = [
         spark.read.parquet(path).agg(F.lit(layer).alias("layer"), F.count("*").alias("n_rows"))
         for layer, path in (
-            ("bronze", lake.bronze),
-            ("silver", lake.silver),
-            ("train", lake.train),
-            ("test", lake.test),
+            ("bronze", bronze),
+            ("silver", silver),
+            ("train", train),
+            ("test", test),
         )
     ]
     union = counts[0]

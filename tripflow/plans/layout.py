@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
+from ..sources.sinks import current_run
+
 LAKE_ROOT_CONF = "spark.tripflow.lakeRoot"
 
 
@@ -36,10 +38,20 @@ def staging_root(spark: SparkSession) -> str | None:
 
 @dataclass(frozen=True)
 class Lake:
-    """Paths of the layers derived from one source folder of raw tables."""
+    """Paths of the layers derived from one source folder of raw tables.
+
+    Every job writes a layer or model to a new folder. The paths here are those
+    of the latest complete one, as found when the path is asked for. Earlier
+    folders are kept, so a job that began with them can finish; remove them when
+    no job that old is running.
+    """
 
     root: str
     staging_base: str | None = None
+    spark: SparkSession | None = field(default=None, compare=False, repr=False)
+
+    def _latest(self, path: str) -> str:
+        return current_run(self.spark, path) if self.spark else path
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "Lake":
@@ -52,6 +64,7 @@ class Lake:
         return cls(
             f"{lake_root(spark)}/{folder}",
             f"{shared}/tripflow-staging/{folder}" if shared else None,
+            spark,
         )
 
     def path(self, *parts: str) -> str:
@@ -59,16 +72,16 @@ class Lake:
 
     @property
     def bronze(self) -> str:
-        return self.path("bronze", "taxi")
+        return self._latest(self.path("bronze", "taxi"))
 
     @property
     def silver(self) -> str:
-        return self.path("silver", "cleaned")
+        return self._latest(self.path("silver", "cleaned"))
 
     @property
     def split(self) -> str:
         """Train and test rows, written once as ``split=train`` and ``split=test``."""
-        return self.path("silver", "split")
+        return self._latest(self.path("silver", "split"))
 
     @property
     def train(self) -> str:
@@ -79,10 +92,10 @@ class Lake:
         return self.split + "/split=test"
 
     def table_location(self, table: str) -> str:
-        return self.path("tables", table)
+        return self._latest(self.path("tables", table))
 
     def model(self, name: str) -> str:
-        return self.path("gold", "models", name)
+        return self._latest(self.path("gold", "models", name))
 
     def log(self, name: str) -> str:
         return self.path("logs", name)
@@ -91,8 +104,8 @@ class Lake:
         """Intermediate tables that only cut lineage: in the session's
         checkpoint folder when one is set, else inside the lake."""
         if self.staging_base:
-            return f"{self.staging_base}/{name}"
-        return self.path("staging", name)
+            return self._latest(f"{self.staging_base}/{name}")
+        return self._latest(self.path("staging", name))
 
     def stream(self, name: str) -> str:
         return self.path("streams", name)

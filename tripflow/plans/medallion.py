@@ -18,7 +18,7 @@ from ..operators.cleaning import Fences, cap_to_fences, to_silver_shape, valid_t
 from ..operators.features import assign_split
 from ..operators.quantiles import collect_fences, fit_fences
 from ..schema import CAPPED_COLUMNS, LABEL, SILVER_COLUMNS, TRAINING_FEATURES
-from ..sources.sinks import JdbcTarget, overwrite_parquet, publish_table, register_table
+from ..sources.sinks import JdbcTarget, complete_run, overwrite_parquet, publish_table, register_table
 from ..sources.tables import read_trips
 
 
@@ -28,7 +28,7 @@ def bronze_ingest(spark: SparkSession, raw_path: str, bronze_path: str) -> DataF
     The raw files are read with the declared trip schema; nothing is filtered,
     trimmed or de-duplicated.
     """
-    overwrite_parquet(read_trips(spark, raw_path), bronze_path)
+    complete_run(spark, overwrite_parquet(read_trips(spark, raw_path), bronze_path))
     return read_trips(spark, bronze_path)
 
 
@@ -78,7 +78,7 @@ def silver_clean(
     given, else as a catalog table over the silver folder itself (no copy).
     """
     result = build_silver(read_trips(spark, bronze_path), exact=exact, rel_error=rel_error)
-    overwrite_parquet(result.silver, silver_path)
+    complete_run(spark, overwrite_parquet(result.silver, silver_path))
     written = spark.read.parquet(silver_path)
     if table and jdbc is not None:
         publish_table(written, table, jdbc=jdbc)
@@ -95,8 +95,9 @@ def split_train_test(
     Returns the written rows with their ``split`` column.  Each side is its own
     Parquet folder (``<split_path>/split=train`` and ``.../split=test``).
     """
+    spark = silver.sparkSession
     overwrite_parquet(assign_split(silver, train_fraction, seed), split_path, partition_by=["split"])
-    return silver.sparkSession.read.parquet(split_path)
+    return spark.read.parquet(complete_run(spark, split_path))
 
 
 @dataclass(frozen=True)
@@ -127,7 +128,7 @@ def train_and_evaluate(
     )
     model = pipeline.fit(train)
     if model_path:
-        forest.save(model, model_path)
+        complete_run(train.sparkSession, forest.save(model, model_path))
     scored = forest.score(model, test)
     n_train = train.count()
     metrics = forest.regression_metrics(scored, label).select(

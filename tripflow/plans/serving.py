@@ -38,7 +38,7 @@ from ..schema import (
     TRIP_COLUMNS,
     TRIP_FIELDS,
 )
-from ..sources.sinks import append_new_keys, overwrite_parquet
+from ..sources.sinks import append_new_keys, next_run, write_run
 from . import inputs, lakehouse, medallion
 from .layout import Lake
 
@@ -76,8 +76,7 @@ def _parsed_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parses and de-duplicates the requests once, writing them to staging, so
     that every sink below reads typed rows instead of re-parsing JSON."""
     lake = Lake.for_source(spark, source_dir)
-    path = lake.staging("trip_requests_parsed")
-    overwrite_parquet(parse_requests(inputs.trip_requests(spark, source_dir)), path)
+    path = write_run(parse_requests(inputs.trip_requests(spark, source_dir)), lake.staging("trip_requests_parsed"))
     return spark.read.parquet(path)
 
 
@@ -131,10 +130,8 @@ def train_serving_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     lake = Lake.for_source(spark, source_dir)
     version = new_model_version(SERVING_MODEL)
-    split_path = lake.staging("serving_split")
-    overwrite_parquet(
-        assign_split(valid_trips(inputs.trips(spark, source_dir))), split_path, partition_by=["split"]
-    )
+    rows = assign_split(valid_trips(inputs.trips(spark, source_dir)))
+    split_path = write_run(rows, lake.staging("serving_split"), partition_by=["split"])
     train = spark.read.parquet(split_path + "/split=train")
     test = spark.read.parquet(split_path + "/split=test")
     result = medallion.train_and_evaluate(
@@ -143,7 +140,7 @@ def train_serving_model(spark: SparkSession, source_dir: str) -> DataFrame:
         SERVING_FEATURES,
         prep_statement=SERVING_PREP_SQL,
         model_version=version,
-        model_path=lake.model(SERVING_MODEL),
+        model_path=next_run(lake.model(SERVING_MODEL)),
     )
     return result.metrics.withColumn("model_version", F.lit(version))
 
@@ -197,8 +194,7 @@ def score_trip_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     append_new_keys(rejected_requests(parsed), lake.log("quarantine"), ["request_id"])
     accepted = accepted_requests(parsed)
     append_new_keys(trip_log_rows(accepted), lake.log("trip_log"), ["request_id"])
-    scores_path = lake.staging("trip_request_scores")
-    overwrite_parquet(score_accepted(model, accepted), scores_path)
+    scores_path = write_run(score_accepted(model, accepted), lake.staging("trip_request_scores"))
     scores = spark.read.parquet(scores_path)
     append_new_keys(
         prediction_log_rows(scores), lake.log("trip_predictions"), ["request_id", forest.VERSION_COLUMN]
@@ -246,11 +242,10 @@ def train_pretrip_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trains the forest for advance estimates on the six pre-trip fields."""
     lake = Lake.for_source(spark, source_dir)
     version = new_model_version(PRETRIP_MODEL)
-    lakehouse.split_layers(spark, source_dir)
-    train = pretrip_rows(spark.read.parquet(lake.train))
-    test = pretrip_rows(spark.read.parquet(lake.test))
+    split = lakehouse.split_layers(spark, source_dir)
+    train, test = (pretrip_rows(split.where(F.col("split") == side)) for side in ("train", "test"))
     result = medallion.train_and_evaluate(
-        train, test, PRETRIP_FEATURES, model_version=version, model_path=lake.model(PRETRIP_MODEL)
+        train, test, PRETRIP_FEATURES, model_version=version, model_path=next_run(lake.model(PRETRIP_MODEL))
     )
     return result.metrics.withColumn("model_version", F.lit(version))
 
@@ -291,8 +286,7 @@ ETA_COLUMNS = ["request_id", "requested_at", forest.PREDICTION, forest.VERSION_C
 def _scored_eta(spark: SparkSession, source_dir: str) -> tuple[DataFrame, str]:
     lake = Lake.for_source(spark, source_dir)
     model = pretrip_model(spark, source_dir)
-    path = lake.staging("eta_scores")
-    overwrite_parquet(score_eta(model, inputs.eta_requests(spark, source_dir)), path)
+    path = write_run(score_eta(model, inputs.eta_requests(spark, source_dir)), lake.staging("eta_scores"))
     scores = spark.read.parquet(path)
     log_path = lake.log("eta_predictions")
     append_new_keys(prediction_log_rows(scores), log_path, ["request_id", forest.VERSION_COLUMN])

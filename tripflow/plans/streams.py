@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import forest
+from ..sources.tables import table_path
 from ..streaming.scoring import (
     StreamSinks,
     read_sink,
@@ -24,6 +25,13 @@ SCORE_SCHEMA = "request_id bigint, observed_duration double, estimated_duration
 ETA_SCHEMA = "request_id bigint, requested_at timestamp, estimated_duration double, model_version string"
 
 
+def feed_path(source_dir: str, table: str) -> str:
+    """A pattern that a stream can read whether the table is one file or a folder
+    of files; a plain path to a single file is refused."""
+    path = table_path(source_dir, table)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def trip_stream_sinks(spark: SparkSession, source_dir: str, model_version: str) -> StreamSinks:
     return StreamSinks(Lake.for_source(spark, source_dir).stream(f"trip_requests/{model_version}"))
 
@@ -38,7 +46,7 @@ def score_trip_request_stream(spark: SparkSession, source_dir: str) -> DataFrame
     model = serving_model(spark, source_dir)
     sinks = trip_stream_sinks(spark, source_dir, forest.model_version(model))
     start_trip_request_stream(
-        spark, source_dir, model, sinks, file_pattern=f"{inputs.TRIP_REQUESTS_TABLE}.parquet"
+        spark, feed_path(source_dir, inputs.TRIP_REQUESTS_TABLE), model, sinks
     )
     return read_sink(spark, sinks.results, SCORE_COLUMNS, SCORE_SCHEMA)
 
@@ -49,6 +57,6 @@ def score_eta_request_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     model = pretrip_model(spark, source_dir)
     sinks = eta_stream_sinks(spark, source_dir, forest.model_version(model))
     start_eta_request_stream(
-        spark, source_dir, model, sinks, file_pattern=f"{inputs.ETA_REQUESTS_TABLE}.parquet"
+        spark, feed_path(source_dir, inputs.ETA_REQUESTS_TABLE), model, sinks
     )
     return read_sink(spark, sinks.results, ETA_COLUMNS, ETA_SCHEMA)

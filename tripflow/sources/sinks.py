@@ -2,12 +2,53 @@
 
 from __future__ import annotations
 
+import re
+import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+_RUN = "/run-"
+_COMPLETE = "_COMPLETE"
+
+
+def next_run(path: str) -> str:
+    """A new folder for the dataset at ``path``, next to its earlier runs.
+
+    Jobs that write a dataset at the same time get different folders, and what
+    others still read stays in place.
+    """
+    dataset = re.sub(rf"{_RUN}\d{{20}}-[0-9a-f]{{8}}$", "", path)
+    return f"{dataset}{_RUN}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def complete_run(spark: SparkSession, path: str) -> str:
+    """Marks the run at ``path`` as complete, which makes it the current one."""
+    marker = _hadoop_path(spark, f"{path}/{_COMPLETE}")
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker, True).close()
+    return path
+
+
+def current_run(spark: SparkSession, path: str) -> str:
+    """The latest complete run of the dataset at ``path``; ``path`` if it has none."""
+    folder = _hadoop_path(spark, path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = files.globStatus(_hadoop_path(spark, f"{path}{_RUN}*/{_COMPLETE}")) or []
+    return max((f.getPath().getParent().toString() for f in found), default=path)
+
+
+def write_run(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> str:
+    """Writes ``df`` as a new run of the dataset at ``path``; returns the run's folder."""
+    return complete_run(df.sparkSession, overwrite_parquet(df, next_run(path), partition_by=partition_by))
+
+
 def overwrite_parquet(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> str:
     """Replace the dataset at ``path`` in full with ``df``."""
     writer = df.write.mode("overwrite")
@@ -96,7 +137,8 @@ def jdbc_target_from_conf(spark: SparkSession, prefix: str = "spark.tripflow.jdb
         value = spark.conf.get(f"{prefix}.{name}", None)
         if value:
             props[name] = value
-    return JdbcTarget(url=url, properties=props)
+    connections = int(spark.conf.get(f"{prefix}.connections", "8"))
+    return JdbcTarget(url=url, properties=props, num_partitions=connections)
 
 
 def register_table(spark: SparkSession, table: str, path: str) -> None:
