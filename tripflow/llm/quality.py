@@ -170,10 +170,11 @@ def fit_quality_model(
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "quality", text_statistics("text").alias("s"))
         .select("doc_id", "quality", "s.*")
-        .where(~base_failed())
         .toPandas()
         .sort_values(["doc_id", "quality", *COUNTS], ignore_index=True)
     )
+    # A Spark filter on the statistics would move below the join and compute them for every document.
+    rows = rows[~base_failed(rows)]
     if rows.empty:
         return None
     shares = rows[SHARES].to_numpy(float)
@@ -181,10 +182,9 @@ def fit_quality_model(
     return forest, best_threshold(forest.score(shares), rows["quality"].to_numpy() == 1)
 
 
-def base_failed() -> Column:
-    return (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    )
+def base_failed(rows: pd.DataFrame) -> pd.Series:
+    """Whether the fixed rules reject a row: too short, or mostly repeated."""
+    return (rows["n_words"] < MIN_WORDS) | (100 * rows["n_repeat_words"] > MAX_REPEATED_PERCENT * rows["n_words"])
 
 
 def judge_quality_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -200,9 +200,7 @@ def judge_quality_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
     @F.pandas_udf(f"{_STATISTICS}, base_failed boolean, anomaly double, kept boolean")
     def judge(texts: pd.Series) -> pd.DataFrame:
         out = pd.DataFrame([statistics(t) for t in texts], columns=COUNTS + SHARES)
-        out["base_failed"] = (out["n_words"] < MIN_WORDS) | (
-            100 * out["n_repeat_words"] > MAX_REPEATED_PERCENT * out["n_words"]
-        )
+        out["base_failed"] = base_failed(out)
         out["anomaly"] = model[0].score(out[SHARES].to_numpy(float)) if model else 0.0
         out["kept"] = ~out["base_failed"] & (out["anomaly"] <= (model[1] if model else math.inf))
         return out
