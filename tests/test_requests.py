@@ -127,7 +127,7 @@ def test_text_after_the_object_rejects_and_repeated_unknown_fields_do_not(spark)
             (6, '{"a": 1}, {"a": 2}'), (7, "{}"), (8, "1], [2")]
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = spark.createDataFrame(rows, "id int, body string")
-    from tripflow.functions.requests import parse_body
+    from tripflow.functions.requests import is_single_value
 
-    kept = {r.id for r in df.where(parse_body("body").isNotNull()).collect()}
+    kept = {r.id for r in df.where(is_single_value("body")).collect()}
     assert kept == {4, 5, 7}

@@ -34,21 +34,25 @@ INT_MAX = 2**31 - 1
 
 
 def parse_body(body: str | Column) -> Column:
-    """The body as a VARIANT; NULL for NULL, empty or malformed text.
+    """The first value of the body as a VARIANT; NULL for NULL, empty or malformed text."""
+    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+
+
+def is_single_value(body: str) -> Column:
+    """Whether the body is one JSON value and nothing else.
 
     The parser stops after the first value, so text that follows it would go
-    unnoticed. The body is therefore also parsed as a member of an array and of
-    an object, which only end as expected if it is exactly one value.
+    unnoticed. The body is therefore parsed as a member of an array and of an
+    object, which only end as expected if it is exactly one value.
     """
-    text = F.col(body) if isinstance(body, str) else body
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit(',"end":0}')))
+    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":0}')))
     alone = (
         (F.try_variant_get(in_array, "$[1]", "int") == 0)
         & F.try_variant_get(in_array, "$[2]", "variant").isNull()
         & (F.try_variant_get(in_object, "$.end", "int") == 0)
     )
-    return F.when(alone, F.try_parse_json(text))
+    return F.coalesce(alone, F.lit(False))
 
 
 def is_json_object(v: Column) -> Column:

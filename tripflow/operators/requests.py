@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.requests import coerce, field_value, is_json_object, parse_body
+from ..functions.requests import coerce, field_value, is_json_object, is_single_value, parse_body
 from ..functions.time import cyclical_parts, duration_precise
 from ..schema import BASE_FEATURES, DROPOFF, PICKUP, TRIP_COLUMNS, TRIP_FIELDS
 
@@ -32,13 +32,17 @@ def parse_request_rows(requests: DataFrame) -> DataFrame:
     # An unknown field may appear twice; by default that makes a body malformed.
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     with_variant = requests.select(
-        "request_id", "received_at", "body", parse_body("body").alias("_v")
+        "request_id",
+        "received_at",
+        "body",
+        parse_body("body").alias("_v"),
+        is_single_value("body").alias("_single"),
     )
     with_fields = with_variant.select(
         "request_id",
         "received_at",
         "body",
-        is_json_object(F.col("_v")).alias("_is_object"),
+        (is_json_object(F.col("_v")) & F.col("_single")).alias("_is_object"),
         *[field_value(F.col("_v"), name).alias(f"_f_{name}") for name, _ in TRIP_FIELDS],
     )
     typed = with_fields.select(

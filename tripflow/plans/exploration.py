@@ -291,7 +291,8 @@ PAYMENT_TYPE_ANALYSIS_SQL = (
 
 def _top_zones_sql(zone: str) -> str:
     return (
-        f"WITH {TRIPS_WITH_DURATION_CTE} SELECT {zone}, avg(duration_minutes) AS avg_duration "
+        f"WITH {TRIPS_WITH_DURATION_CTE} SELECT {zone}, CAST(sum(CAST(round(duration_minutes * 60) AS BIGINT)) "
+        "AS DOUBLE) / count(duration_minutes) / 60 AS avg_duration "
         f"FROM trips_d GROUP BY {zone} ORDER BY avg_duration DESC, {zone} ASC LIMIT 20"
     )
 
