@@ -97,6 +97,33 @@ def test_repeated_runs_of_lines_stay_once(spark):
     assert got == {0: (0, texts[0]), 1: (3, "c\n\nd"), 2: (0, texts[2]), 3: (0, None), 4: (0, ""), 5: (6, "")}
 
 
+def test_every_repeated_window_of_lines_goes_and_its_first_place_stays(spark):
+    rng = random.Random(5)
+    lines = [f"line {k}" for k in range(6)] + [" ".join(words(55, 70 + k)) for k in range(2)]
+    texts = ["\n".join(rng.choices(lines, k=rng.randrange(12))) for _ in range(60)] + [None, ""]
+
+    def windows(text):
+        held = (text or "").split("\n")
+        for k in range(len(held)):
+            n = next((n for n in (1, 2, 3) if len(" ".join(held[k : k + n]).split()) >= 50), 3)
+            if k + n <= len(held) and all(held[k : k + n]):
+                yield k, tuple(held[k : k + n])
+
+    seen, repeated = set(), {}
+    for i, text in enumerate(texts):
+        covered = set()
+        for k, window in windows(text):
+            if window in seen:
+                covered |= set(range(k, k + len(window)))
+            seen.add(window)
+        repeated[i] = len(covered)
+    rows = repeated_lines.remove_repeated_lines(documents(spark, texts)).collect()
+    assert all(r.n_removed >= repeated[r.doc_id] for r in rows) and len(rows) == len(texts)
+    # A match may reach lines beyond its windows only if they also come earlier.
+    assert sum(r.n_removed for r in rows) <= 1.1 * sum(repeated.values())
+    assert {line for t in texts for line in (t or "").split("\n")} == {line for r in rows for line in (r.text or "").split("\n")}
+
+
 @pytest.mark.parametrize("pass_bytes", [1 << 20, 200])
 def test_benchmark_search_matches_brute_force(spark, odd_texts, pass_bytes):
     items = [(1, " ".join(odd_texts[0].split()[20:45])), (2, "One, TWO!"), (None, odd_texts[9][:200]), (4, None), (5, "..."), (6, "absent words here")]

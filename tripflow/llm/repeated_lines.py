@@ -1,10 +1,11 @@
 """Deleting runs of lines that an earlier document, or the same one, already has.
 
-Winnowing picks fingerprints among the hashes of two consecutive lines: the
-minimum of every two neighbours. Any run of three lines that occurs twice thus
-has the same fingerprint in both places. Each fingerprint is compared with its
-earliest occurrence, the match is extended line by line in both directions, and
-the later of the two runs is deleted.
+Winnowing slides a window over the hashes of the lines and selects the smallest
+hash of each window as a fingerprint. A window ends after three lines, or sooner
+if it then has 50 words, so a long paragraph can repeat on its own. Fingerprints
+are joined to the earliest place that holds the same whole window, the match is
+extended line by line in both directions, and the later of the two runs is
+deleted. Every repeated run that fills a window is thereby found.
 """
 
 from __future__ import annotations
@@ -19,40 +20,52 @@ from pyspark.sql import functions as F
 from .shingles import run_hashes, window_minima, word_hashes
 from .tables import read_table, staged
 
-GRAM_LINES = 2
-WINDOW_GRAMS = 2
+WINDOW_LINES = 3
+WINDOW_WORDS = 50
 
+#: Tasks that share the comparisons with one source, which many documents may repeat.
+SOURCE_PARTS = 8
 
-def line_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the lines that are not blank, without white space at their ends."""
-    lines = (text or "").encode("utf-8", "surrogatepass").split(b"\n")
-    return word_hashes([line.strip() for line in lines if line.strip()])
+
+def fingerprints(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the lines that are not blank, without white space at their
+    ends; and for each window a hash of its lines and the place of its minimum."""
+    lines = [line.strip() for line in (text or "").encode("utf-8", "surrogatepass").split(b"\n")]
+    lines = [line for line in lines if line]
+    hashes = word_hashes(lines)
+    words = np.cumsum([0] + [len(line.split()) for line in lines])
+    lengths = np.searchsorted(words, words[:-1] + WINDOW_WORDS) - np.arange(len(lines))
+    lengths = np.minimum(lengths, WINDOW_LINES)
+    windows = np.zeros(len(lines), np.uint64)
+    places = np.full(len(lines), -1)
+    for length in range(1, min(WINDOW_LINES, len(lines)) + 1):
+        starts = np.flatnonzero(lengths[: len(lines) - length + 1] == length)
+        windows[starts] = run_hashes(hashes, length)[starts]
+        places[starts] = window_minima(hashes, length)[starts]
+    whole = places >= 0
+    return hashes, windows[whole], places[whole]
 
 
 def _fingerprints(texts: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text in texts:
-        lines = line_hashes(text)
-        grams = run_hashes(lines, GRAM_LINES)
-        at = np.unique(window_minima(grams, WINDOW_GRAMS))
-        rows.append((lines.view(np.int64), grams[at].view(np.int64), at))
-    return pd.DataFrame(rows, columns=["lines", "grams", "places"])
-
-
-def matching_run(lines: np.ndarray, at: int, earlier: np.ndarray, source_at: int) -> tuple[int, int]:
-    """First and last-but-one line of the longest match through two positions."""
-    before = min(at, source_at)
-    same = lines[at - before : at][::-1] == earlier[source_at - before : source_at][::-1]
-    left = before if same.all() else int(same.argmin())
-    after = min(len(lines) - at, len(earlier) - source_at)
-    same = lines[at : at + after] == earlier[source_at : source_at + after]
-    return at - left, at + (after if same.all() else int(same.argmin()))
-
-
-def _repeated_runs(lines: pd.Series, at: pd.Series, earlier: pd.Series, source_at: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(
-        [matching_run(*match) for match in zip(lines, at, earlier, source_at)], columns=["first", "end"]
-    )
+    rows = [(lines.view(np.int64), windows.view(np.int64), places) for lines, windows, places in map(fingerprints, texts)]
+    return pd.DataFrame(rows, columns=["lines", "windows", "places"])
+
+
+def matching_runs(lines: np.ndarray, places: np.ndarray, earlier: np.ndarray, distance: int) -> list[tuple[int, int]]:
+    """First line and end of the longest matches through ``places`` with the
+    lines that lie ``distance`` before them in ``earlier``."""
+    start = max(0, distance)
+    source = earlier[start - distance :]
+    count = min(len(lines) - start, len(source))
+    same = np.concatenate([[False], lines[start : start + count] == source[:count], [False]])
+    edges = np.flatnonzero(same[1:] != same[:-1]) + start
+    through = np.unique(np.searchsorted(edges[::2], places, "right") - 1)
+    return list(zip(edges[::2][through].tolist(), edges[1::2][through].tolist()))
+
+
+def _repeated_runs(lines: pd.Series, places: pd.Series, earlier: pd.Series, distance: pd.Series) -> pd.Series:
+    matches = map(matching_runs, lines, places, earlier, distance)
+    return pd.Series([[{"first": first, "end": end} for first, end in runs] for runs in matches])
 
 
 def _kept_text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -76,27 +89,31 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_lines`` (not blank), ``n_removed`` and the remaining
     ``text`` of every document.
 
-    Documents are ordered by ``doc_id``, null first, then by a hash of their
-    text; the earliest occurrence of a run stays. Rows equal in both keep their
+    A run is repeated if it has three lines, or fewer with 50 words. Documents
+    are ordered by ``doc_id``, null first, then by a hash of their text; the
+    earliest occurrence of a run stays. Rows equal in both keep their
     text. Null texts stay null. Other columns are not read.
     """
-    found = F.pandas_udf(_fingerprints, "lines array<long>, grams array<long>, places array<int>")
+    found = F.pandas_udf(_fingerprints, "lines array<long>, windows array<long>, places array<int>")
     order = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
     profiles = staged(docs.select(order.alias("doc"), found("text").alias("p")).select("doc", "p.*"), "lines")
-    grams = profiles.select("doc", F.explode(F.arrays_zip("grams", "places")).alias("g")).select(
-        "doc", F.col("g.grams").alias("gram"), F.struct("doc", F.col("g.places").alias("place")).alias("at")
+    windows = profiles.select("doc", F.explode(F.arrays_zip("windows", "places")).alias("w")).select(
+        "doc", F.col("w.windows").alias("window"), F.struct("doc", F.col("w.places").alias("place")).alias("at")
     )
-    first = grams.groupBy("gram").agg(F.min("at").alias("source"), F.max("at").alias("last")).where("source < last")
+    first = windows.groupBy("window").agg(F.min("at").alias("source"), F.max("at").alias("last")).where("source < last")
     # One comparison for each pair of documents and distance between the places.
-    matches = grams.join(first.select("gram", "source"), "gram").where("at > source").groupBy(
+    matches = windows.join(first.select("window", "source"), "window").where("at > source").groupBy(
         "doc", F.col("source.doc").alias("source_doc"), (F.col("at.place") - F.col("source.place")).alias("distance")
-    ).agg(F.collect_set("at.place").alias("places")).select("*", F.explode("places").alias("place")).drop("places")
-    lines = profiles.select("doc", "lines")
-    runs = F.pandas_udf(_repeated_runs, "first int, end int")
+    ).agg(F.collect_set("at.place").alias("places")).withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(SOURCE_PARTS)))
+    lines = profiles.select("doc", "lines").dropDuplicates(["doc"])
+    sources = lines.join(first.select(F.col("source.doc").alias("doc")).distinct(), "doc", "left_semi").select(
+        F.col("doc").alias("source_doc"), F.col("lines").alias("earlier"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SOURCE_PARTS - 1).cast("long"))).alias("part"),
+    )
+    runs = F.pandas_udf(_repeated_runs, "array<struct<first: int, end: int>>")
     compared = (
-        matches.join(lines.dropDuplicates(["doc"]), "doc")
-        .join(lines.select(F.col("doc").alias("source_doc"), F.col("lines").alias("earlier")).dropDuplicates(["source_doc"]), "source_doc")
-        .select("doc", runs("lines", "place", "earlier", F.col("place") - F.col("distance")).alias("run"))
+        matches.join(sources, ["source_doc", "part"]).join(lines, "doc")
+        .select("doc", F.explode(runs("lines", "places", "earlier", "distance")).alias("run"))
     )
     removed = compared.groupBy("doc").agg(F.collect_set("run").alias("runs"))
     kept = F.pandas_udf(_kept_text, "n_lines int, n_removed int, text string")
