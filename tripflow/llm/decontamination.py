@@ -20,9 +20,10 @@ from .tables import read_table, staged
 WINDOW_WORDS = 10
 BLOCK_WORDS = 2
 
-#: Benchmark text that is broadcast at once, in bytes. A larger benchmark is
+#: Benchmark text that is broadcast at once, in bytes. Its tables take about a
+#: hundred times as much in every Python worker, so a larger benchmark is
 #: searched in several passes.
-PASS_BYTES = 16 << 20
+PASS_BYTES = 4 << 20
 
 #: Bytes of words (digits, a-z and everything beyond ASCII); A-Z is lowered, the rest is space.
 _WORD_BYTES = bytes(
