@@ -7,6 +7,8 @@ from .compare import data_dir
 
 
 def executed_plan(df) -> str:
+    # Spark shortens long filter lists unless told otherwise.
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", 10000)
     return df._jdf.queryExecution().executedPlan().toString()
 
 

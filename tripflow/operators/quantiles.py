@@ -4,9 +4,9 @@ Two methods with the same output shape ``(column_name, q1, median, q3)``:
 
 * :func:`exact_quartiles` gives the q-quantile as the smallest value ``v`` with
   at least ``q·N`` values ``<= v`` — always a data value, never interpolated.
-  Values are counted once per distinct value (combined map-side) and that
-  compact table is ranked; for columns with very many distinct values a
-  sketch pass first brackets each quartile so only thin slices are ranked.
+  Values are counted once per distinct value (combined map-side), the counts
+  are summed over ranges of values, and only the ranges that hold a quartile
+  are ranked.
 * :func:`approx_quartiles` uses Spark's mergeable quantile sketch
   (``percentile_approx``) with a bounded rank error, in one pass and fixed
   memory per task — the method for production-sized input.
@@ -24,6 +24,9 @@ from .cleaning import Fences
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+# Ranges of about equally many distinct values into which a column is divided.
+VALUE_RANGES = 256
+
 
 def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     """``(column_name, value)`` for every non-NULL value of the columns."""
@@ -43,195 +46,68 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return _long_values(df, columns).groupBy("column_name", "value").agg(F.count("*").alias("n"))
 
 
-def _rank_counts(counts: DataFrame) -> DataFrame:
-    """``(column_name, q1, median, q3)`` from a ``(column_name, value, n)`` table.
+def _with_ranges(counts: DataFrame, value_ranges: int) -> DataFrame:
+    """Adds ``part``, the range of its column that a value lies in.
 
-    The q-quantile of N values is the smallest value v whose cumulative count
-    reaches q·N; the test ``4·cum >= k·N`` keeps it in integer arithmetic.
+    The splitters come from a sketch of the distinct values. They are fixed
+    here once, so that every later step sees the same ranges; their error only
+    makes some ranges larger than others.
     """
-    by_col = Window.partitionBy("column_name")
-    running = by_col.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select(
-        "column_name",
-        "value",
-        F.sum("n").over(running).alias("cum"),
-        F.sum("n").over(by_col).alias("total"),
-    )
-    return ranked.groupBy("column_name").agg(
-        *[
-            F.min(F.when(F.col("cum") * 4 >= F.col("total") * k, F.col("value"))).alias(name)
-            for k, name in ((1, "q1"), (2, "median"), (3, "q3"))
-        ]
+    probs = F.array(*[F.lit(k / value_ranges) for k in range(value_ranges)])
+    splitters = F.percentile_approx("value", probs, 10 * value_ranges).alias("splitters")
+    fixed = counts.sparkSession.createDataFrame(
+        counts.groupBy("column_name").agg(splitters).collect(), "column_name string, splitters array<double>"
     )
+    part = F.size(F.filter("splitters", lambda s: s <= F.col("value")))
+    return counts.join(F.broadcast(fixed), "column_name").select("column_name", "value", "n", part.alias("part"))
 
 
-def exact_quartiles_by_ranking(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Exact quartiles by ranking every distinct value of each column.
-
-    Each column's distinct values are ranked in one task, which suits columns
-    with a bounded number of distinct values.
-    """
-    return _one_row_per_column(df, columns, _rank_counts(value_counts(df, columns)))
-
-
-def _one_row_per_column(df: DataFrame, columns: list[str], quart: DataFrame) -> DataFrame:
-    # Every requested column gets a row, with NULL quartiles when it has no values.
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return names.join(F.broadcast(quart), "column_name", "left").select("column_name", "q1", "median", "q3")
-
-
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-# Columns with at most this many distinct values are ranked in full, in one
-# task per column; columns with more are ranked only near each quartile.
-RANKING_LIMIT = 1_000_000
-
-_QUARTILE_SCHEMA = "column_name string, q1 double, median double, q3 double"
-
-
-def exact_quartiles(
-    df: DataFrame,
-    columns: list[str],
-    *,
-    ranking_limit: int = RANKING_LIMIT,
-    sketch_accuracy: int = 500,
-) -> DataFrame:
+def exact_quartiles(df: DataFrame, columns: list[str], *, value_ranges: int = VALUE_RANGES) -> DataFrame:
     """Exact first quartile, median and third quartile of each column.
 
     The q-quantile of N values is the smallest value v with at least q·N
-    values ``<= v`` — always a data value, never interpolated.
+    values ``<= v`` — always a data value, never interpolated. The test
+    ``4·cum >= k·N`` keeps it in integer arithmetic.
 
     The values are first counted per ``(column, value)`` — one scan, combined
-    map-side, so a value repeated by a third of the rows is a single counter —
-    and the compact count table is kept for the next steps.  A column with at
-    most ``ranking_limit`` distinct values is ranked straight from it.  Wider
-    columns (continuous measurements at scale) are ranked only near each
-    quartile by :func:`_bracketed_quartiles`, so no task ever ranks more
-    than a thin slice.  The result is computed eagerly; it has one row per
-    column.
+    map-side, so a value repeated by a third of the rows is a single counter.
+    The sums of each column's value ranges tell which ranges hold a quartile;
+    only these, at most three for each column, are ranked, each in a task of
+    its own. The result is computed eagerly; it has one row per column.
     """
-    spark = df.sparkSession
     counts = value_counts(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sizes = {r["column_name"]: r["count"] for r in counts.groupBy("column_name").count().collect()}
-        narrow = [c for c in columns if 0 < sizes.get(c, 0) <= ranking_limit]
-        wide = [c for c in columns if sizes.get(c, 0) > ranking_limit]
-        rows = []
-        if narrow:
-            rows += [tuple(r) for r in _rank_counts(counts.where(F.col("column_name").isin(narrow))).collect()]
-        if wide:
-            rows += _bracketed_quartiles(df, wide, sketch_accuracy)
-    finally:
-        counts.unpersist()
-    return _one_row_per_column(df, columns, spark.createDataFrame(rows, _QUARTILE_SCHEMA))
-
-
-def _bracketed_quartiles(df: DataFrame, columns: list[str], sketch_accuracy: int) -> list[tuple]:
-    """Exact quartiles of wide columns, ranking only near each quartile.
-
-    Three passes, none of which ranks a whole column:
-
-    1. A quantile sketch with rank error ε = 1/``sketch_accuracy`` gives, per
-       quartile, the values at ranks q − 2ε and q + 2ε; the exact quartile
-       lies between them.
-    2. One aggregate, combined map-side, counts the values below each bracket
-       and the occurrences of every value inside a bracket — rows outside all
-       brackets collapse into one counter per column and task.
-    3. Only the bracketed values (about 4ε of the rows, fewer once equal
-       values are counted together) are ranked, one small window per
-       column and quartile.
-
-    Should a bracket miss the target rank, that column is ranked in full by
-    :func:`exact_quartiles_by_ranking`, so the answer is exact either way.
-    """
-    long = _long_values(df, columns)
-    eps = 1.0 / sketch_accuracy
-    probs = []
-    for q in QUARTILES:
-        probs += [max(0.0, q - 2 * eps), min(1.0, q + 2 * eps)]
-    sketch = (
-        long.groupBy("column_name")
-        .agg(
-            F.count("*").alias("n"),
-            F.percentile_approx("value", F.array(*[F.lit(p) for p in probs]), sketch_accuracy).alias("b"),
+        values = _with_ranges(counts, value_ranges)
+        by_column = Window.partitionBy("column_name")
+        sums = values.groupBy("column_name", "part").agg(F.sum("n").alias("n")).select(
+            "column_name",
+            "part",
+            F.sum("n").over(by_column.orderBy("part")).alias("end"),
+            (F.sum("n").over(by_column.orderBy("part")) - F.col("n")).alias("start"),
+            F.sum("n").over(by_column).alias("total"),
         )
-        .collect()
-    )
-    stats = {
-        r["column_name"]: (r["n"], r["b"])
-        for r in sketch
-        if r["b"] is not None and all(math.isfinite(v) for v in r["b"])
-    }
-    present = [c for c in columns if c in stats]
-    unbracketed = [c for c in columns if c not in stats]
-    if not present:
-        return _ranked_rows(df, columns)
-
-    def per_column(template: str) -> str:
-        cases = " ".join(
-            f"WHEN {_sql_text(c)} THEN {template.format(*stats[c][1])}" for c in present
+        holds = [(F.col("start") * 4 < F.col("total") * k) & (F.col("end") * 4 >= F.col("total") * k) for k in (1, 2, 3)]
+        holding = sums.where(holds[0] | holds[1] | holds[2]).drop("end")
+        running = Window.partitionBy("column_name", "part").orderBy("value").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
         )
-        return f"CASE column_name {cases} END"
-
-    below = [per_column(f"value < {{{2 * k}}}D") for k in range(3)]
-    inside = [per_column(f"value BETWEEN {{{2 * k}}}D AND {{{2 * k + 1}}}D") for k in range(3)]
-    in_any = " OR ".join(f"coalesce({x}, false)" for x in inside)
-    grouped = long.selectExpr(
-        "column_name", f"CASE WHEN {in_any} THEN value END AS value", *[f"{b} AS below{k}" for k, b in enumerate(below)]
-    ).groupBy("column_name", "value").agg(
-        F.count("*").alias("n"), *[F.count_if(F.col(f"below{k}")).alias(f"b{k}") for k in range(3)]
-    )
-    totals = Window.partitionBy("column_name")
-    with_below = grouped.select(
-        "column_name",
-        "value",
-        "n",
-        *[F.sum(f"b{k}").over(totals).alias(f"below{k}") for k in range(3)],
-        F.sum("n").over(totals).alias("total"),
-    )
-    # Each bracketed value joins the slice of every quartile whose bracket
-    # holds it; one window per (column, quartile) ranks the slices together.
-    sliced = with_below.select(
-        "column_name",
-        "value",
-        "n",
-        "total",
-        F.explode(
-            F.array(
-                *[
-                    F.when(
-                        F.expr(inside[k]),
-                        F.struct(F.lit(k + 1).alias("k"), F.col(f"below{k}").alias("below")),
-                    )
-                    for k in range(3)
-                ]
-            )
-        ).alias("s"),
-    ).where(F.col("s").isNotNull())
-    running = Window.partitionBy("column_name", "s.k").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = sliced.withColumn("cum", F.col("s.below") + F.sum("n").over(running))
-    reached = (F.col("cum") * 4 >= F.col("total") * F.col("s.k")) & (
-        F.col("s.below") * 4 < F.col("total") * F.col("s.k")
-    )
-    picked = ranked.groupBy("column_name", F.col("s.k").alias("k")).agg(
-        F.min(F.when(reached, F.col("value"))).alias("v")
+        ranked = values.join(F.broadcast(holding), ["column_name", "part"]).withColumn(
+            "cum", F.col("start") + F.sum("n").over(running)
+        )
+        rows = ranked.groupBy("column_name").agg(
+            *[
+                F.min(F.when(F.col("cum") * 4 >= F.col("total") * k, F.col("value"))).alias(name)
+                for k, name in ((1, "q1"), (2, "median"), (3, "q3"))
+            ]
+        ).collect()
+    finally:
+        counts.unpersist()
+    # Every requested column gets a row, with NULL quartiles when it has no values.
+    found = {r["column_name"]: tuple(r) for r in rows}
+    return df.sparkSession.createDataFrame(
+        [found.get(c, (c, None, None, None)) for c in columns],
+        "column_name string, q1 double, median double, q3 double",
     )
-    found: dict[str, dict[int, float]] = {}
-    for r in picked.collect():
-        found.setdefault(r["column_name"], {})[r["k"]] = r["v"]
-    missed = unbracketed + [
-        c for c in present if any(found.get(c, {}).get(k) is None for k in (1, 2, 3))
-    ]
-    rows = [(c, found[c][1], found[c][2], found[c][3]) for c in present if c not in missed]
-    return rows + (_ranked_rows(df, missed) if missed else [])
-
-
-def _ranked_rows(df: DataFrame, columns: list[str]) -> list[tuple]:
-    return [tuple(r) for r in _rank_counts(value_counts(df, columns)).collect()]
 
 
 def approx_quartiles(df: DataFrame, columns: list[str], rel_error: float = 0.01) -> DataFrame:
