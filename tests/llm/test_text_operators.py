@@ -60,18 +60,39 @@ def test_near_duplicates_match_all_pairs(spark, odd_texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(component))
 
 
-def test_large_regions_are_divided_without_losing_links(spark):
-    rows, rng = [], random.Random(8)
-    for g in range(6):
-        base = [rng.getrandbits(60) for _ in range(100)]
-        rows += [(1, 10 * g + k, sorted(base[k:] + [rng.getrandbits(60) for _ in range(k)])) for k in range(6)]
+def linked_groups(regions, found=None):
+    """The sets of ids that links within regions, and links already found, connect."""
+    links = regions.groupBy("region").applyInPandas(near_duplicates._join_regions, "a long, b long")
+    rows = (links.unionByName(found) if found is not None else links).collect()
+    group = {i: {i} for r in rows for i in (r.a, r.b)}
+    for r in rows:
+        if group[r.a] is not group[r.b]:
+            group[r.a] |= group[r.b]
+            for i in group[r.b]:
+                group[i] = group[r.a]
+    return {frozenset(g) for g in group.values() if len(g) > 1}
+
+
+@pytest.mark.parametrize("changed, groups", [((0, 6), 6), ((0, 3), 1), ((25, 26), 3)])
+def test_large_regions_are_divided_without_losing_links(spark, changed, groups):
+    """Groups of copies with a few changed shingles each, one much larger than a
+    region, and groups of texts that share most of their shingles but too few to
+    be linked, beside chains of texts that are linked only step by step."""
+    rng = random.Random(8)
+    hashes = lambda n: [rng.getrandbits(60) for _ in range(n)]
+    rows = []
+    for g in range(groups):
+        base = hashes(100)
+        for k in range(60 // groups):
+            new = rng.randint(*changed)
+            rows.append((1, len(rows), sorted(base[new:] + hashes(new))))
+        rows += [(1, len(rows) + k, sorted(base[12 * k :] + hashes(12 * k))) for k in range(4)]
+    chain = hashes(200)
+    rows += [(1, len(rows) + k, sorted(chain[8 * k : 8 * k + 100])) for k in range(12)]
     regions = spark.createDataFrame(rows, "region long, set_id long, shingles array<long>")
-
-    def linked(df):
-        links = df.groupBy("region").applyInPandas(near_duplicates._join_regions, "a long, b long").collect()
-        return {frozenset((r.a // 10, r.b // 10)) for r in links}, {r.a for r in links} | {r.b for r in links}
-
-    assert linked(near_duplicates.divide_regions(regions, 10)) == linked(regions)
+    small, found = near_duplicates.divide_regions(regions, 10)
+    assert small.groupBy("region").count().agg({"count": "max"}).first()[0] < 25
+    assert linked_groups(small, found) == linked_groups(regions)
 
 
 def test_repeated_passages_match_brute_force(spark, odd_texts):

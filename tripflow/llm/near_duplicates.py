@@ -5,8 +5,9 @@ use of it twice. Inside a region a document is compared only with those whose
 distances to earlier pivots differ from its own by no more than the threshold.
 A region with too many documents is first divided among pivots: a document goes
 to its nearest pivot and, since partners may lie across a border, to every pivot
-that is at most two thresholds farther away. Such regions are divided again as
-long as that makes them smaller.
+that is at most two thresholds farther away. Such regions are divided again
+until they are small. A large group of copies cannot be divided that way, but its
+members are linked through one pivot and need not be compared with each other.
 
 Unrelated documents are all at distance 1, where no pivot can tell them apart.
 The first regions therefore come from minhash keys: two documents at the
@@ -15,7 +16,7 @@ threshold share none of 54 keys with a chance below one in a billion.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,13 @@ KEY_VALUES = 5
 PIVOTS = 8
 
 #: Documents that are joined in one task; larger regions are divided.
-REGION_DOCS = 20000
+REGION_DOCS = 2000
+
+#: Largest distance of linked documents, with room for rounding.
+APART = 1 - SIMILAR_PERCENT / 100 + 1e-9
+
+#: SQL for the largest distance from a pivot at which a document is in its cell.
+CELL_REACH = f"array_min(away) + {2 * APART}D"
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(0, 1 << 63, KEYS * KEY_VALUES, np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
@@ -93,12 +100,11 @@ def region_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     holders, starts = owner[order], np.searchsorted(which[order], np.arange(len(tokens) + 1))
     ends = np.cumsum(sizes)
     component, links, seen = np.arange(len(sets)), [], []
-    apart = 1 - SIMILAR_PERCENT / 100 + 1e-9
     for x in range(len(sets)):
         rivals = component != component[x]
         rivals &= 100 * np.minimum(sizes, sizes[x]) >= SIMILAR_PERCENT * np.maximum(sizes, sizes[x])
         for distance in seen[-PIVOTS:]:
-            rivals &= np.abs(distance - distance[x]) <= apart
+            rivals &= np.abs(distance - distance[x]) <= APART
         if not rivals.any():
             continue
         own = which[ends[x] - sizes[x] : ends[x]]
@@ -127,32 +133,70 @@ def _distance(a: Column, b: Column) -> Column:
     return 1 - common / (F.size(a) + F.size(b) - common)
 
 
-def divide_regions(rows: DataFrame, region_docs: int = REGION_DOCS) -> DataFrame:
-    """``rows`` (``region``, ``set_id``, ``shingles``) with the regions of more
-    than ``region_docs`` rows divided among pivots until they are small enough
-    or no longer shrink, as when all documents are alike."""
-    apart = 1 - SIMILAR_PERCENT / 100
-    sizes = rows.groupBy("region").count()
-    most = sizes.agg(F.max("count")).first()[0] or 0
-    while most > region_docs:
-        large = rows.join(sizes.where(F.col("count") > region_docs).select("region"), "region")
-        draw = [F.min_by("shingles", F.xxhash64(F.lit(k), F.lit(most), "set_id")) for k in range(PIVOTS)]
-        pivots = large.groupBy("region").agg(F.array_distinct(F.array(*draw)).alias("pivots"))
-        away = F.transform("pivots", lambda p: _distance(F.col("shingles"), p))
-        reach = F.array_min("away") + 2 * apart + 1e-9
-        near = F.filter(F.sequence(F.lit(0), F.size("away") - 1), lambda k: F.col("away")[k] <= reach)
-        divided = (
-            large.join(pivots, "region").withColumn("away", away).withColumn("cell", F.explode(near))
-            .select(F.xxhash64("region", "cell").alias("region"), "set_id", "shingles")
+def _measured(rows: DataFrame, large: DataFrame) -> DataFrame:
+    """The rows of large regions with their distances to pivots of the region."""
+    rows = rows.join(large, "region")
+    draw = [F.min_by(F.struct("set_id", "shingles"), F.xxhash64(F.lit(k), "n", "set_id")) for k in range(PIVOTS)]
+    pivots = rows.groupBy("region").agg(F.array_distinct(F.array(*draw)).alias("pivots"))
+    away = F.transform("pivots", lambda p: _distance(F.col("shingles"), p["shingles"]))
+    return staged(rows.join(pivots, "region").select("*", F.col("pivots.set_id").alias("pivot_ids"), away.alias("away")).drop("pivots"), "distances")
+
+
+def _pivots_within(reach: str) -> Column:
+    """One row for each pivot at a distance of ``reach`` (SQL) or less."""
+    return F.explode(F.filter(F.sequence(F.lit(0), F.size("away") - 1), lambda k: F.get("away", k) <= F.expr(reach))).alias("pivot")
+
+
+def _shapes(measured: DataFrame) -> DataFrame:
+    """Of each region: the size of its largest cell (``widest``), the pivot that
+    most documents are linked to (``centre``) and their number (``ball``)."""
+    cells = measured.select("region", _pivots_within(CELL_REACH)).groupBy("region", "pivot").count()
+    balls = measured.select("region", _pivots_within(f"{APART}D")).groupBy("region", "pivot").count()
+    centres = balls.groupBy("region").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("centre"), F.max("count").alias("ball"))
+    return staged(cells.groupBy("region").agg(F.max("count").alias("widest")).join(centres, "region"), "shapes")
+
+
+def _across(rows: DataFrame, region_docs: int) -> DataFrame:
+    """Small regions in which every row ``inside`` meets every row that is not."""
+    half, inner = max(1, region_docs // 2), F.coalesce("ball", F.col("n") / 2)
+    inner_blocks, outer_blocks = F.ceil(inner / half), F.greatest(F.ceil((F.col("n") - inner) / half), F.lit(1))
+    own = F.pmod(F.xxhash64("set_id"), F.when(F.col("inside"), inner_blocks).otherwise(outer_blocks))
+    others = F.sequence(F.lit(0), F.when(F.col("inside"), outer_blocks).otherwise(inner_blocks) - 1)
+    met = rows.select("*", own.alias("own"), F.explode(others).alias("other"))
+    blocks = F.when(F.col("inside"), F.struct("own", "other")).otherwise(F.struct(F.col("other").alias("own"), F.col("own").alias("other")))
+    return met.select(F.xxhash64("region", blocks).alias("region"), "set_id", "shingles")
+
+
+def divide_regions(rows: DataFrame, region_docs: int = REGION_DOCS) -> tuple[DataFrame, DataFrame]:
+    """``rows`` (``region``, ``set_id``, ``shingles``) in regions of about
+    ``region_docs`` rows at most, and the links (``a``, ``b``) found on the way.
+
+    A large region is divided among pivots if that at least halves it. If it does
+    not, many documents are alike. Those similar to one pivot are linked to it and
+    so to each other; they only have to meet the documents around them, block by
+    block, and the rest is divided again. A region without such a pivot is halved
+    at random, and the halves meet block by block too.
+    """
+    done, links = [], [rows.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)]
+    while True:
+        large = rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > region_docs)
+        done.append(rows.join(large, "region", "left_anti"))
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, done), reduce(DataFrame.unionByName, links)
+        measured = _measured(rows, large)
+        measured = measured.join(_shapes(measured), "region")
+        cells = measured.where("2 * widest <= n").select("region", "set_id", "shingles", _pivots_within(CELL_REACH))
+        dense = measured.where("2 * widest > n").withColumns(
+            {"ball": F.when(F.col("ball") * 10 >= F.col("n"), F.col("ball")), "gap": F.get("away", "centre")}
+        )
+        half = F.pmod(F.xxhash64("set_id", "region"), F.lit(2)) == 0
+        dense = dense.withColumn("inside", F.when(F.col("ball").isNotNull(), F.col("gap") <= APART).otherwise(half))
+        links.append(dense.where("ball is not null and inside").select(F.col("set_id").alias("a"), F.get("pivot_ids", "centre").alias("b")))
+        done.append(_across(dense.where(F.col("ball").isNull() | (F.col("gap") <= 2 * APART)), region_docs))
+        rest = dense.where("ball is null or not inside")
+        rows = cells.select(F.xxhash64("region", "pivot").alias("region"), "set_id", "shingles").unionByName(
+            rest.select(F.xxhash64("region", "inside").alias("region"), "set_id", "shingles")
         )
-        small = rows.join(sizes.where(F.col("count") > region_docs), "region", "left_anti")
-        smaller = staged(small.unionByName(divided), "regions")
-        sizes, before = smaller.groupBy("region").count(), most
-        most = sizes.agg(F.max("count")).first()[0]
-        if most > 0.9 * before:
-            break
-        rows = smaller
-    return rows
 
 
 def _candidate_regions(profiles: DataFrame) -> DataFrame:
@@ -191,10 +235,10 @@ def near_duplicate_components(docs: DataFrame, region_docs: int = REGION_DOCS) -
     text = docs.select("text", "doc_id", F.xxhash64("text").alias("text_key"))
     members = text.join(chosen, (text["text_key"] == chosen["text_key"]) & text["doc_id"].eqNullSafe(chosen["doc_id"]))
     members = staged(members.select("region", "set_id", sets("text").alias("shingles")), "members")
-    members = divide_regions(members, region_docs)
+    members, found = divide_regions(members, region_docs)
     groups = max(1, members.count() // 2000)
     bucket = F.pmod(F.xxhash64("region"), F.lit(groups))
-    links = members.groupBy(bucket.alias("bucket")).applyInPandas(_join_regions, "a long, b long")
+    links = members.groupBy(bucket.alias("bucket")).applyInPandas(_join_regions, "a long, b long").unionByName(found)
     joined = connected_components(links).withColumnsRenamed({"node": "set_id"})
     labelled = profiles.drop("keys").join(joined, "set_id", "left").withColumn("label", F.coalesce("component", "set_id"))
     first = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
