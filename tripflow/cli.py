@@ -10,6 +10,7 @@ The runner starts its session without the Spark web UI.
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,56 +20,22 @@ from .plans.layout import LAKE_ROOT_CONF
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+
+def _is_job(value: object) -> bool:
+    """Whether a value is a public function from a session and a folder to a DataFrame."""
+    if not inspect.isfunction(value) or value.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(value)
+    first, more = list(signature.parameters.values())[:2], list(signature.parameters.values())[2:]
+    return (
+        [p.name for p in first] == ["spark", "source_dir"]
+        and all(p.default is not p.empty for p in more)
+        and signature.return_annotation == "DataFrame"
+    )
+
+
 JOBS: dict[str, Job] = {
-    "avg_duration_by_category": exploration.avg_duration_by_category,
-    "avg_duration_by_pickup_hour": exploration.avg_duration_by_pickup_hour,
-    "payment_type_analysis": exploration.payment_type_analysis,
-    "top_pickup_zones_by_duration": exploration.top_pickup_zones_by_duration,
-    "top_dropoff_zones_by_duration": exploration.top_dropoff_zones_by_duration,
-    "trip_table_shape": exploration.trip_table_shape,
-    "trip_null_counts": exploration.trip_null_counts,
-    "silver_null_audit": exploration.silver_null_audit,
-    "trip_column_summary": exploration.trip_column_summary,
-    "distinct_trip_distances": exploration.distinct_trip_distances,
-    "eda_report": exploration.eda_report,
-    "trip_quartiles_exact": exploration.trip_quartiles_exact,
-    "trip_quartiles_approx": exploration.trip_quartiles_approx,
-    "iqr_fences": exploration.iqr_fences,
-    "trip_correlation_matrix": exploration.trip_correlation_matrix,
-    "trip_preview": exploration.trip_preview,
-    "drop_incomplete_trips": exploration.drop_incomplete_trips,
-    "valid_trips": exploration.valid_trips,
-    "trip_durations": exploration.trip_durations,
-    "trip_calendar_parts": exploration.trip_calendar_parts,
-    "cyclical_time_features": exploration.cyclical_time_features,
-    "iqr_filter_trips": exploration.iqr_filter_trips,
-    "bronze_ingest": lakehouse.bronze_ingest,
-    "silver_clean": lakehouse.silver_clean,
-    "silver_clean_exact": lakehouse.silver_clean_exact,
-    "split_train_test": lakehouse.split_train_test,
-    "gold_train": lakehouse.gold_train,
-    "fit_duration_forest": lakehouse.fit_duration_forest,
-    "predict_trip_durations": lakehouse.predict_trip_durations,
-    "model_round_trip": lakehouse.model_round_trip,
-    "assemble_training_features": lakehouse.assemble_training_features,
-    "standardize_features": lakehouse.standardize_features,
-    "regression_metrics_fixed_predictor": lakehouse.regression_metrics_fixed_predictor,
-    "cap_with_train_fences": lakehouse.cap_with_train_fences,
-    "publish_raw_trips_with_duration": lakehouse.publish_raw_trips_with_duration,
-    "medallion_refresh": lakehouse.medallion_refresh,
-    "parse_trip_requests": serving.parse_trip_requests,
-    "quarantine_bad_requests": serving.quarantine_bad_requests,
-    "request_validation_summary": serving.request_validation_summary,
-    "request_serving_features": serving.request_serving_features,
-    "append_trip_log": serving.append_trip_log,
-    "train_serving_model": serving.train_serving_model,
-    "score_trip_requests": serving.score_trip_requests,
-    "serving_accuracy_report": serving.serving_accuracy_report,
-    "train_pretrip_model": serving.train_pretrip_model,
-    "score_eta_requests": serving.score_eta_requests,
-    "log_predictions": serving.log_predictions,
-    "score_trip_request_stream": streams.score_trip_request_stream,
-    "score_eta_request_stream": streams.score_eta_request_stream,
+    name: value for module in (exploration, lakehouse, serving, streams) for name, value in vars(module).items() if _is_job(value)
 }
 
 

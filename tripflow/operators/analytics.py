@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..schema import LABEL
+from ..schema import DROPOFF, LABEL
 
 
 def avg_duration_by_category(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -46,6 +46,22 @@ def payment_analysis(silver: DataFrame) -> DataFrame:
     )
 
 
+def zone_pair_durations(silver: DataFrame) -> DataFrame:
+    """Trip count and mean duration per pair of pickup and drop-off zone."""
+    return silver.groupBy("PULocationID", "DOLocationID").agg(
+        F.count("*").alias("n_trips"), F.avg(LABEL).alias("avg_duration")
+    )
+
+
+def zone_hour_sums(trips: DataFrame) -> DataFrame:
+    """Number and whole seconds of trips per pickup zone and hour of drop-off.
+    Such sums of parts of the trips add up to those of all."""
+    into_hour = f"make_dt_interval(0, 0, minute({DROPOFF}), extract(SECOND FROM {DROPOFF}))"
+    return trips.groupBy("PULocationID", F.expr(f"{DROPOFF} - {into_hour}").alias("hour_start")).agg(
+        F.count("*").alias("n_trips"), F.sum(F.round(F.col(LABEL) * 60).cast("bigint")).alias("seconds")
+    )
+
+
 def top_zones_by_duration(df: DataFrame, zone_col: str, k: int = 20) -> DataFrame:
     """The ``k`` zones with the highest mean duration, ties to the smaller zone.
 

@@ -64,6 +64,21 @@ def valid_trips(trips: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFra
     return filter_valid_trips(with_duration(drop_incomplete(trips)), max_distance)
 
 
+def invalid_trips(trips: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
+    """The trips that :func:`valid_trips` drops, with all ``reasons``: ``missing``
+    (a NULL or NaN in any column), ``distance``, ``duration`` and ``passengers``.
+    A missing value is not judged further, the others of its row are."""
+    d = F.col("trip_distance")
+    reasons = {
+        "missing": ~is_complete(trips),
+        "distance": is_present(trips, "trip_distance") & ((d <= 0) | (d >= F.lit(max_distance))),
+        "duration": duration_minutes(PICKUP, DROPOFF) <= 0,
+        "passengers": F.col("passenger_count") <= 0,
+    }
+    found = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in reasons.items()]))
+    return trips.withColumn("reasons", found).where(F.size("reasons") > 0)
+
+
 def with_calendar_parts(df: DataFrame) -> DataFrame:
     """Hour, Sunday-first day of week and month of drop-off, then of pickup."""
     return df.withColumns({**calendar_parts("dropoff", DROPOFF), **calendar_parts("pickup", PICKUP)})

@@ -58,6 +58,11 @@ def payment_type_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.payment_analysis(silver_exact_rows(spark, source_dir))
 
 
+def zone_pair_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver trip count and mean capped duration per pickup and drop-off zone."""
+    return analytics.zone_pair_durations(silver_exact_rows(spark, source_dir))
+
+
 def top_pickup_zones_by_duration(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 pickup zones with the longest mean duration over uncleaned trips."""
     return analytics.top_zones_by_duration(inputs.trips_with_duration(spark, source_dir), "PULocationID")
@@ -288,6 +293,11 @@ PAYMENT_TYPE_ANALYSIS_SQL = (
     "avg(duration_minutes) AS avg_duration FROM silver GROUP BY payment_type ORDER BY payment_type"
 )
 
+ZONE_PAIR_DURATIONS_SQL = (
+    f"WITH {SILVER_EXACT_CTES} SELECT PULocationID, DOLocationID, count(*) AS n_trips, "
+    "avg(duration_minutes) AS avg_duration FROM silver GROUP BY PULocationID, DOLocationID"
+)
+
 
 def _top_zones_sql(zone: str) -> str:
     return (

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import forest
-from ..operators.cleaning import cap_to_fences, to_silver_shape, valid_trips
+from ..operators.cleaning import cap_to_fences, invalid_trips, to_silver_shape, valid_trips
 from ..operators.features import apply_standardizer, assign_split, feature_array, fit_standardizer
 from ..operators.quantiles import collect_fences, fit_fences
 from ..schema import CAPPED_COLUMNS, LABEL, SILVER_COLUMNS, TRAINING_FEATURES, TRIP_COLUMNS
 from ..sources.sinks import jdbc_target_from_conf, next_run, publish_table, register_table, write_run
 from ..sources.tables import table_path
 from . import inputs, medallion
-from .exploration import DURATION_SQL, SILVER_EXACT_CTES, silver_exact_rows
+from .exploration import COMPLETE_ROW_SQL, DURATION_SQL, SILVER_EXACT_CTES, TRIPS_WITH_DURATION_CTE, silver_exact_rows
 from .layout import Lake
 
 SILVER_TABLE = "silver_taxis"
@@ -160,6 +160,13 @@ def cap_with_train_fences(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*SILVER_COLUMNS, "split")
 
 
+def quarantine_invalid_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes every raw trip that cleaning drops, with the reasons."""
+    lake = Lake.for_source(spark, source_dir)
+    path = write_run(invalid_trips(inputs.trips(spark, source_dir)), lake.table_location("invalid_trips"))
+    return spark.read.parquet(path)
+
+
 def publish_raw_trips_with_duration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replaces table ``taxis`` with every raw trip plus its duration."""
     lake = Lake.for_source(spark, source_dir)
@@ -217,6 +224,15 @@ BRONZE_INGEST_SQL = "SELECT * FROM taxi_trips"
 
 PUBLISH_RAW_TRIPS_WITH_DURATION_SQL = f"SELECT *, {DURATION_SQL} AS duration_minutes FROM taxi_trips"
 
+QUARANTINE_INVALID_TRIPS_SQL = (
+    f"WITH {TRIPS_WITH_DURATION_CTE}, judged AS (SELECT {', '.join(TRIP_COLUMNS)}, list_filter(["
+    f"CASE WHEN NOT ({COMPLETE_ROW_SQL}) THEN 'missing' END, "
+    "CASE WHEN trip_distance <= 0 OR (trip_distance >= 200 AND CAST(trip_distance AS VARCHAR) <> 'nan') THEN 'distance' END, "
+    "CASE WHEN duration_minutes <= 0 THEN 'duration' END, "
+    "CASE WHEN passenger_count <= 0 THEN 'passengers' END], lambda x: x IS NOT NULL) AS reasons FROM trips_d) "
+    "SELECT * FROM judged WHERE len(reasons) > 0"
+)
+
 REGRESSION_METRICS_FIXED_PREDICTOR_SQL = (
     f"WITH {SILVER_EXACT_CTES}, scored AS (SELECT duration_minutes AS y, "
     "2.0 + 4.0 * trip_distance AS p FROM silver) "

@@ -1,6 +1,7 @@
-"""Continuous scoring of trip requests and pre-trip requests.
+"""Continuous scoring of trip requests and pre-trip requests, and running zone
+averages of reported trips.
 
-Both streams read their feed as files arrive, collapse redelivered request
+The scoring streams read their feed as files arrive, collapse redelivered request
 ids with streaming de-duplication (no watermark: a copy is recognised however
 late it arrives, so the state holds every id seen — use the RocksDB state
 store for large feeds), score each micro-batch with a model loaded once, and
@@ -19,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.analytics import zone_hour_sums
+from ..operators.cleaning import valid_trips
 from ..operators.requests import accepted_requests, parse_request_rows, rejected_requests
 from ..plans.serving import (
     ETA_COLUMNS,
@@ -28,7 +31,7 @@ from ..plans.serving import (
     score_accepted,
     score_eta,
 )
-from ..schema import ETA_REQUEST_SCHEMA, REQUEST_SCHEMA
+from ..schema import ETA_REQUEST_SCHEMA, REQUEST_SCHEMA, TRIP_COLUMNS
 from ..sources.sinks import read_parquet_if_exists
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -173,6 +176,30 @@ def start_eta_request_stream(
     return _run(builder, available_now)
 
 
+def start_zone_duration_stream(
+    spark: SparkSession,
+    feed_dir: str,
+    sinks: StreamSinks,
+    *,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+):
+    """Sums up reported trips per pickup zone and hour of drop-off.
+
+    Each micro-batch writes the sums of its own valid trips; those of all batches
+    add up to the totals, so late trips still count in their hour.
+    """
+    _use_rocksdb_state_if_unset(spark)
+    stream = _read_feed(spark, REQUEST_SCHEMA, feed_dir, None, max_files_per_trigger)
+    parsed = parse_request_rows(stream).dropDuplicates(["request_id"])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        trips = valid_trips(accepted_requests(batch).select(*TRIP_COLUMNS))
+        _write_batch(zone_hour_sums(trips), sinks.results, batch_id)
+
+    return _run(parsed.writeStream.foreachBatch(process).option("checkpointLocation", sinks.checkpoint), available_now)
+
+
 def read_sink(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
     """All rows a stream has written to one sink, without the batch folder column."""
     df = read_parquet_if_exists(spark, path)
