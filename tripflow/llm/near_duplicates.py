@@ -133,11 +133,19 @@ def _distance(a: Column, b: Column) -> Column:
     return 1 - common / (F.size(a) + F.size(b) - common)
 
 
+def _large_regions(rows: DataFrame, region_docs: int) -> DataFrame:
+    """Size and randomly drawn pivots of the regions of more than ``region_docs``
+    rows. Tasks combine their rows first, so that a large region is spread out."""
+    draw = [F.min_by("set_id", F.xxhash64(F.lit(k), "region", "set_id")) for k in range(PIVOTS)]
+    regions = rows.groupBy("region").agg(F.count(F.lit(1)).alias("n"), *[d.alias(f"pivot{k}") for k, d in enumerate(draw)])
+    pivots = F.array_distinct(F.array(*[f"pivot{k}" for k in range(PIVOTS)]))
+    return staged(regions.where(F.col("n") > region_docs).select("region", "n", pivots.alias("drawn")), "large")
+
+
 def _measured(rows: DataFrame, large: DataFrame) -> DataFrame:
-    """The rows of large regions with their distances to pivots of the region."""
-    rows = rows.join(large, "region")
-    draw = [F.min_by(F.struct("set_id", "shingles"), F.xxhash64(F.lit(k), "n", "set_id")) for k in range(PIVOTS)]
-    pivots = rows.groupBy("region").agg(F.array_distinct(F.array(*draw)).alias("pivots"))
+    """The rows of large regions with their distances to the region's pivots."""
+    drawn = large.select("region", "n", F.explode("drawn").alias("set_id"))
+    pivots = rows.join(drawn, ["region", "set_id"]).groupBy("region", "n").agg(F.collect_set(F.struct("set_id", "shingles")).alias("pivots"))
     away = F.transform("pivots", lambda p: _distance(F.col("shingles"), p["shingles"]))
     return staged(rows.join(pivots, "region").select("*", F.col("pivots.set_id").alias("pivot_ids"), away.alias("away")).drop("pivots"), "distances")
 
@@ -179,7 +187,7 @@ def divide_regions(rows: DataFrame, region_docs: int = REGION_DOCS) -> tuple[Dat
     """
     done, links = [], [rows.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)]
     while True:
-        large = rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > region_docs)
+        large = _large_regions(rows, region_docs)
         done.append(rows.join(large, "region", "left_anti"))
         if large.isEmpty():
             return reduce(DataFrame.unionByName, done), reduce(DataFrame.unionByName, links)
