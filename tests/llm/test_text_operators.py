@@ -95,8 +95,9 @@ def test_large_regions_are_divided_without_losing_links(spark, changed, groups):
     assert linked_groups(small, found) == linked_groups(regions)
 
 
-def test_repeated_passages_match_brute_force(spark, odd_texts):
-    raw = [(t or "").encode() for t in odd_texts]
+def without_repeated_passages(texts):
+    """What is left of each text, by comparing every string of 400 bytes."""
+    raw = [(t or "").encode() for t in texts]
     seen = Counter(b[k : k + 400] for b in raw for k in range(len(b) - 399))
     expected = {}
     for i, b in enumerate(raw):
@@ -107,8 +108,35 @@ def test_repeated_passages_match_brute_force(spark, odd_texts):
         kept = bytes(c for c, g in zip(b, gone) if not g)
         spans = len(re.findall(b"\1+", bytes(gone)))
         expected[i] = (len(b), sum(gone), spans, hashlib.sha256(kept).hexdigest(), kept)
-    got = repeated_passages.remove_repeated_passages(documents(spark, odd_texts)).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, bytes(r.kept)) for r in got} == expected
+    return expected
+
+
+def passages_removed(docs):
+    rows = repeated_passages.remove_repeated_passages(docs).collect()
+    return {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, bytes(r.kept)) for r in rows}
+
+
+def test_repeated_passages_match_brute_force(spark, odd_texts):
+    assert passages_removed(documents(spark, odd_texts)) == without_repeated_passages(odd_texts)
+
+
+def test_a_passage_in_very_many_texts_does_not_meet_in_one_task(spark, odd_texts, monkeypatch):
+    passage = " ".join(words(100, 2))
+    quotes = [" ".join([*words(40, 300 + k), passage[k % 7 :], *words(40, 600 + k)]) for k in range(120)]
+    texts = odd_texts + quotes + ["x y " * (300 + k) for k in range(20)]
+    most, compare = 20_000, repeated_passages._compare_sorted
+
+    def compare_few(batches):
+        held = Counter()
+        for batch in batches:
+            for lead, piece in zip(batch["lead"], batch["piece"]):
+                held[lead] += len(piece)
+            assert max(held.values(), default=0) <= most
+            yield from compare(iter([batch]))
+
+    monkeypatch.setattr(repeated_passages, "SORTED_BYTES", most, raising=False)
+    monkeypatch.setattr(repeated_passages, "_compare_sorted", compare_few)
+    assert passages_removed(documents(spark, texts)) == without_repeated_passages(texts)
 
 
 def test_repeated_runs_of_lines_stay_once(spark):

@@ -7,7 +7,9 @@ a large corpus moves many times its size, so most are ruled out first: each
 windows have equal leads, hence a window whose lead stands alone in the corpus
 occurs once. What is left is range-partitioned by lead with sampled splitters;
 a range sorts the windows of each lead and compares neighbours. All windows of a
-lead lie in one range, so none is split from its equals by a border.
+lead lie in one range, so none is split from its equals by a border. A passage
+that very many documents quote gives its leads more text than one task should
+hold; the windows of such leads are counted by their hash across all tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +28,11 @@ STRING_BYTES = 400
 GRAM_BYTES = 100
 _PIECE = 1 << 19
 
+#: A lead with more bytes of distinct stretches is counted, not sorted in one
+#: task. Sorting takes some 40 bytes of memory for each of them, counting moves
+#: a row for each.
+SORTED_BYTES = 1 << 21
+
 _BYTE_VALUES = np.random.default_rng(3).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0xD1342543DE82EF95
 _powers: list[np.ndarray] = []
@@ -94,6 +101,15 @@ def _cut_out(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
     return pd.Series([[raw[s:e] for s, e in zip(ss, es)] for raw, ss, es in zip(map(_bytes, texts), starts, ends)])
 
 
+def _covered(starts: np.ndarray) -> list[int]:
+    """Byte ranges, as start, end, start, ..., of the 400-byte strings at ``starts`` (ascending)."""
+    if not len(starts):
+        return []
+    gaps = np.flatnonzero(np.diff(starts) > 1)
+    firsts, lasts = starts[np.append(0, gaps + 1)], starts[np.append(gaps, len(starts) - 1)]
+    return np.column_stack([firsts, lasts + STRING_BYTES]).ravel().tolist()
+
+
 def repeated_ranges(pieces: list[bytes], copies: list[int]) -> list[list[int]]:
     """For each distinct piece the byte ranges, as start, end, start, ...,
     covered by 400-byte strings that start elsewhere in the pieces too."""
@@ -107,9 +123,7 @@ def repeated_ranges(pieces: list[bytes], copies: list[int]) -> list[list[int]]:
     for n, (windows, count) in enumerate(zip(hashes, copies)):
         own = repeated[at : at + len(windows)] | (count > 1)
         at += len(windows)
-        edge = np.flatnonzero(np.diff(np.concatenate([[False], own, [False]]).astype(np.int8)))
-        edge[1::2] += STRING_BYTES - 1
-        out.append(edge.tolist())
+        out.append(_covered(np.flatnonzero(own)))
     return out
 
 
@@ -136,6 +150,26 @@ def _compare_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield compare(waiting)
 
 
+def _window_hashes(pieces: pd.Series) -> pd.Series:
+    return pd.Series([_rolling(np.frombuffer(p, np.uint8), STRING_BYTES).view(np.int64) for p in pieces], dtype=object)
+
+
+def _covered_by(starts: pd.Series) -> pd.Series:
+    return pd.Series([_covered(np.sort(s)) for s in starts], dtype=object)
+
+
+def _counted_ranges(pieces: DataFrame) -> DataFrame:
+    """What ``_compare_sorted`` finds, for leads with any number of pieces: equal
+    windows are added up before they are moved, and no task needs a whole lead."""
+    hashes, covered = F.pandas_udf(_window_hashes, "array<long>"), F.pandas_udf(_covered_by, "array<int>")
+    windows = pieces.select("lead", "content", "copies", F.posexplode(hashes("piece")).alias("at", "window"))
+    counts = windows.groupBy("lead", "window").agg(F.sum("copies").alias("n"))
+    # Staged, so that the join can split the rows of a window that most pieces hold.
+    repeated = staged(counts.where("n > 1").select("lead", "window"), "windows")
+    found = windows.join(repeated, ["lead", "window"]).groupBy("lead", "content").agg(F.collect_list("at").alias("at"))
+    return found.select("lead", "content", covered("at").alias("ranges"))
+
+
 def _remove(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = []
     for text, found in zip(texts, spans):
@@ -181,11 +215,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         texts.join(wanted, same).select("s", cut("text", "s.start", "s.end").alias("piece"))
         .select(F.explode(F.arrays_zip("s", "piece")).alias("p")).select("p.s.lead", "p.s.content", "p.s.copies", "p.piece")
     )
-    pieces = staged(pieces, "pieces").dropDuplicates(["lead", "content"])
+    pieces = staged(pieces, "pieces")
+    # At most one lead for every SORTED_BYTES of pieces, hence few enough to broadcast.
+    crowded = F.broadcast(staged(
+        pieces.groupBy("lead").agg(F.sum(F.length("piece")).alias("n")).where(F.col("n") > SORTED_BYTES).select("lead"), "crowded"
+    ))
+    pieces = pieces.dropDuplicates(["lead", "content"])
     ranges = (
-        pieces.repartitionByRange("lead").sortWithinPartitions("lead")
+        pieces.join(crowded, "lead", "left_anti").repartitionByRange("lead").sortWithinPartitions("lead")
         .mapInPandas(_compare_sorted, "lead long, content long, ranges array<int>")
-    )
+    ).unionByName(_counted_ranges(pieces.join(crowded, "lead", "left_semi")))
     pairs = F.transform(
         F.sequence(F.lit(0), F.size("ranges") - 1, F.lit(2)),
         lambda k: F.struct((F.col("start") + F.get("ranges", k)).alias("start"), (F.col("start") + F.get("ranges", k + 1)).alias("end")),
