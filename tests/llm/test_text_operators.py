@@ -312,6 +312,17 @@ def test_main_text_of_a_page_with_everything_around_it(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
 
 
+@pytest.mark.parametrize("before", [
+    "<head><title>T</title><meta charset=utf-8><body>", "<head><title>T</title>", "<head><title>T</title></head><body>",
+    "<body><svg/>", '<body><svg class="icon" />', "<body><svg><path d='M0 0'/>", "<body><svg><g><svg/><text>Label</text></g></svg>",
+    "<body><svg><style>a{}</style><foreignObject><p>Label</p></foreignObject></svg>", "<body><svg><script href='a'/></svg>",
+])
+def test_open_heads_and_drawings_do_not_hide_the_article(before):
+    article = "<article><p>The article has a first part.</p><svg><text>Label</text></svg><p>And it has a second part.</p></article>"
+    text = html.main_text(f"<html>{before}{article}</html>", html.train_block_tree())
+    assert text == "The article has a first part.\nAnd it has a second part."
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")

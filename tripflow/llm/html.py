@@ -21,9 +21,20 @@ from pyspark.sql import functions as F
 from .html_examples import LABELLED_PAGES
 from .tables import read_table
 
+# A head needs no rule of its own: whatever has text in it is listed here, and
+# other text or tags end a head that is left open. A drawing may be self-closed,
+# and one left open ends at the first tag of HTML that a drawing cannot hold.
 _UNSEEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|title|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)",
-    re.DOTALL | re.IGNORECASE,
+    r"""<!--.*?(?:-->|\Z)
+    |<(script|style|noscript|template|title|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)
+    |<svg\b[^>]*(?:/>|(?<!/)>(?:
+        [^<]++
+        |<!--.*?(?:-->|\Z)
+        |<(script|style|foreignObject)\b[^>]*(?<!/)>.*?(?:</\2\s*>|(?=</svg\b)|\Z)
+        |<(?!/svg\b|/?(?:address|article|aside|blockquote|body|br|center|dd|details|div|dl|dt|em|figure|footer|form|h[1-6]
+            |header|hr|html|img|li|main|nav|ol|p|pre|section|span|strong|table|tbody|td|th|tr|ul)\b)
+    )*+(?:</svg\s*>)?)""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']++|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?][^>]*>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
