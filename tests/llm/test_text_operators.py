@@ -301,6 +301,16 @@ def test_urls_follow_rules_then_words(spark):
     assert [(r.host, r.path, r["rule"], r.verdict) for r in got] == list(cases.values())
 
 
+@pytest.mark.parametrize("url, blocked", [
+    ("https://farm.example.com/en/1?page=2&ref=x", False), ("https://x.example.com/free", False), ("https://x.example.com/track/win", False),
+    ("https://example.com/farm-x?free=1", False), ("https://x-track.example.com/", False), ("https://free.example.com/?ref=x", False),
+    ("https://adult-x.example.com/", True), ("https://x-adult.example.com/", True), ("https://ads-track.example.com/?ref=x", True),
+    ("https://free.example.com/bets", True),
+])
+def test_common_words_block_only_beside_a_term_of_the_host(url, blocked):
+    assert urls.UrlJudge({}, urls.URL_TERMS, urls.SOFT_HITS).blocked_by_words(url) == blocked
+
+
 def test_main_text_of_a_page_with_everything_around_it(spark):
     page = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body><header>Site name</header>
     <nav><a href=/>Home</a></nav><main><h1>Big &amp; small</h1><p>First line<br>goes on&nbsp;here.<p>Second <b>bold</b> part.</p>

@@ -3,7 +3,9 @@
 Host rules decide first. A URL that no rule fits is judged by its words: an
 Aho-Corasick automaton finds every vocabulary term in one pass, and a hit
 counts only if it stands between characters that are neither letters nor
-digits. One strict term blocks a URL; soft terms block it only together.
+digits. One strict term blocks a URL; soft terms block it only together. Words
+that are harmless on their own count as soft only in a host name that ties them
+to another term with a hyphen, as in ``ads-tracking``.
 """
 
 from __future__ import annotations
@@ -27,14 +29,16 @@ HOST_RULES = {
     "com/de/": "block",
 }
 
-#: Weight of URL words. Words of weight 2 are strict, those of weight 1 soft.
+#: Weight of URL words. Words of weight 2 are strict, those of weight 1 soft;
+#: those of weight 0 count only beside another term of the host name.
 URL_TERMS = {
     "casino": 2, "porn": 2, "porno": 2, "xxx": 2, "viagra": 2, "cialis": 2, "escort": 2,
     "hentai": 2, "jackpot": 2, "spam": 2, "warez": 2, "torrent": 2,
     "adult": 1, "ads": 1, "bet": 1, "bets": 1, "betting": 1, "bonus": 1, "cheap": 1, "coupon": 1,
-    "crack": 1, "dating": 1, "deals": 1, "discount": 1, "farm": 1, "free": 1, "keygen": 1,
-    "loan": 1, "loans": 1, "nude": 1, "pharmacy": 1, "pills": 1, "poker": 1, "promo": 1, "replica": 1,
-    "sex": 1, "slots": 1, "track": 1, "tracker": 1, "win": 1, "x": 1,
+    "crack": 1, "dating": 1, "deals": 1, "discount": 1, "erotic": 1, "free": 1, "gambling": 1, "keygen": 1,
+    "loan": 1, "loans": 1, "lottery": 1, "nude": 1, "pharmacy": 1, "pills": 1, "poker": 1, "promo": 1, "replica": 1,
+    "roulette": 1, "sex": 1, "slots": 1, "tracker": 1,
+    "track": 0, "tracking": 0, "x": 0,
 }
 
 STRICT_WEIGHT = 2
@@ -75,16 +79,24 @@ class UrlJudge:
         return best
 
     def blocked_by_words(self, url: str) -> bool:
-        url, soft = url.translate(_UPPER), set()
+        url, soft, found = url.translate(_UPPER), set(), {}
         if not self.terms:
             return False
+        host = _HOST.search(url)
         for end, term in self.automaton.iter(url):
             start = end - len(term)
             if (start >= 0 and url[start].isalnum()) or url[end + 1 : end + 2].isalnum():
                 continue
             if self.terms[term] >= STRICT_WEIGHT:
                 return True
-            soft.add(term)
+            if self.terms[term] > 0:
+                soft.add(term)
+            if host and host.start(1) <= start + 1 and end < host.end(1):
+                found[start + 1] = end + 1, term
+        for start, (end, term) in found.items():
+            after = found.get(end + 1)
+            if after and url[end] == "-" and self.terms[term] + self.terms[after[1]] > 0:
+                soft |= {term, after[1]}
         return len(soft) >= self.soft_hits
 
 
