@@ -133,7 +133,7 @@ def test_pretrip_requests_are_scored_without_range_checks(spark, source):
     model = serving.pretrip_model(spark, source)
     at = dt.datetime(2025, 3, 1, 12, 0)
     # Requests made up for the test: odd but present fields are scored as
-    # given; a missing field skips the request; a repeated id counts once.
+    # given, NaN too; a missing field skips the request; a repeated id counts once.
     rows = [
         (1, at, 2.5, 24, 3, 1, 186, 48),
         (2, at, -1.0, -1, 7, 0, 186, 48),
@@ -141,9 +141,10 @@ def test_pretrip_requests_are_scored_without_range_checks(spark, source):
         (3, at, 999.0, 8, 0, 2, 100, 200),
         (4, at, None, 8, 0, 2, 100, 200),
         (5, at, 1.0, 8, 0, 2, None, 200),
+        (6, at, math.nan, 8, 0, 2, 100, 200),
     ]
     requests = spark.createDataFrame(rows, ETA_REQUEST_SCHEMA)
     scored = {r.request_id: r for r in serving.score_eta(model, requests).collect()}
-    assert set(scored) == {1, 2, 3}
+    assert set(scored) == {1, 2, 3, 6}
     assert all(math.isfinite(r.estimated_duration) for r in scored.values())
     assert {r.model_version for r in scored.values()} == {forest.model_version(model)}

@@ -1,3 +1,5 @@
+import datetime as dt
+import math
 import os
 
 from pyspark.sql import functions as F
@@ -5,6 +7,7 @@ from pyspark.sql import functions as F
 from tripflow.operators.requests import accepted_requests, parse_requests
 from tripflow.plans import inputs, serving
 from tripflow.plans.serving import SCORE_COLUMNS, score_accepted, score_eta
+from tripflow.schema import ETA_REQUEST_SCHEMA
 from tripflow.streaming.scoring import (
     StreamSinks,
     read_sink,
@@ -64,7 +67,9 @@ def test_trip_stream_equals_batch_and_survives_a_replayed_batch(spark, scratch_d
 def test_eta_stream_equals_batch(spark, scratch_dir):
     source = data_dir("sf0.001")
     model = serving.pretrip_model(spark, source)
-    requests = inputs.eta_requests(spark, source)
+    # One more request, made up for the test, holds a NaN distance.
+    odd = spark.createDataFrame([(-1, dt.datetime(2025, 3, 1), math.nan, 8, 0, 2, 100, 200)], ETA_REQUEST_SCHEMA)
+    requests = inputs.eta_requests(spark, source).unionByName(odd)
     feed = os.path.join(scratch_dir, "eta_feed")
     _write_feed(requests, feed, 2)
     sinks = StreamSinks(os.path.join(scratch_dir, "eta_stream"))
@@ -73,6 +78,7 @@ def test_eta_stream_equals_batch(spark, scratch_dir):
     got = _rows(spark.read.parquet(sinks.results), cols)
     assert got == _rows(score_eta(model, requests), cols)
     assert len({r[0] for r in got}) == len(got)
+    assert got[0][0] == -1 and math.isfinite(got[0][1])
 
     # Replay the last micro-batch and redeliver every request: nothing changes.
     commits = os.path.join(sinks.checkpoint, "commits")

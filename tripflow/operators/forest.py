@@ -122,8 +122,13 @@ def check_feature_set(model: PipelineModel, df: DataFrame) -> None:
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Adds ``estimated_duration`` (mean of the trees) and drops the vector."""
+    """Adds ``estimated_duration`` (mean of the trees) and drops the vector.
+
+    A NaN feature, which training refuses, counts as larger than every split
+    value, so that one odd request does not stop the others.
+    """
     check_feature_set(model, df)
+    assembler_of(model).setHandleInvalid("keep")
     return model.transform(df).drop("features")
 
 
