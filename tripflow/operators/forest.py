@@ -50,9 +50,12 @@ def duration_forest(
     seed: int = 42,
     prep_statement: str | None = None,
     model_version: str | None = None,
+    settings: dict | None = None,
 ) -> Pipeline:
     """Unfitted pipeline: optional SQL feature stage, assembler, forest, version.
 
+    ``settings`` replace some of :data:`FOREST_PARAMS`.
+
     Refuses a feature list that contains the label: a model that reads its own
     answer scores well in evaluation and is useless for estimation.
     """
@@ -70,7 +73,7 @@ def duration_forest(
             labelCol=label,
             predictionCol=PREDICTION,
             seed=seed,
-            **FOREST_PARAMS,
+            **(FOREST_PARAMS | (settings or {})),
         )
     )
     if model_version:

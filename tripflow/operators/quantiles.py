@@ -4,9 +4,9 @@ Two methods with the same output shape ``(column_name, q1, median, q3)``:
 
 * :func:`exact_quartiles` gives the q-quantile as the smallest value ``v`` with
   at least ``q·N`` values ``<= v`` — always a data value, never interpolated.
-  Values are counted once per distinct value (combined map-side), the counts
-  are summed over ranges of values, and only the ranges that hold a quartile
-  are ranked.
+  Values are counted once per distinct value (combined map-side). Columns with
+  very many of them are divided until the parts that hold a quartile are small
+  enough for one task to rank.
 * :func:`approx_quartiles` uses Spark's mergeable quantile sketch
   (``percentile_approx``) with a bounded rank error, in one pass and fixed
   memory per task — the method for production-sized input.
@@ -15,17 +15,22 @@ Two methods with the same output shape ``(column_name, q1, median, q3)``:
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .cleaning import Fences
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# Ranges of about equally many distinct values into which a column is divided.
-VALUE_RANGES = 256
+# Distinct values that one task ranks. A column with more is divided first.
+RANKED_VALUES = 1_000_000
+
+# Parts of about equally many distinct values into which it is divided each time.
+DIVISION_PARTS = 256
 
 
 def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -46,64 +51,100 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return _long_values(df, columns).groupBy("column_name", "value").agg(F.count("*").alias("n"))
 
 
-def _with_ranges(counts: DataFrame, value_ranges: int) -> DataFrame:
-    """Adds ``part``, the range of its column that a value lies in.
+def divide_values(values: DataFrame, keys: list[str], parts: int) -> DataFrame:
+    """Adds ``part``, which rises with ``value`` and divides the distinct values
+    of each key into about ``parts`` equal shares.
 
-    The splitters come from a sketch of the distinct values. They are fixed
-    here once, so that every later step sees the same ranges; their error only
-    makes some ranges larger than others.
+    The splitters come from a sketch of the values. They are fixed here once, so
+    that every later step sees the same parts; their error only makes some parts
+    larger than others.
     """
-    probs = F.array(*[F.lit(k / value_ranges) for k in range(value_ranges)])
-    splitters = F.percentile_approx("value", probs, 10 * value_ranges).alias("splitters")
-    fixed = counts.sparkSession.createDataFrame(
-        counts.groupBy("column_name").agg(splitters).collect(), "column_name string, splitters array<double>"
-    )
+    probs = F.array(*[F.lit(k / parts) for k in range(parts)])
+    splitters = values.groupBy(*keys).agg(F.percentile_approx("value", probs, 10 * parts).alias("splitters"))
+    fixed = values.sparkSession.createDataFrame(splitters.collect(), splitters.schema)
     part = F.size(F.filter("splitters", lambda s: s <= F.col("value")))
-    return counts.join(F.broadcast(fixed), "column_name").select("column_name", "value", "n", part.alias("part"))
-
-
-def exact_quartiles(df: DataFrame, columns: list[str], *, value_ranges: int = VALUE_RANGES) -> DataFrame:
+    return values.join(F.broadcast(fixed), keys).withColumn("part", part).drop("splitters")
+
+
+@dataclass(frozen=True)
+class _Range:
+    """Values of one key that hold at least one of its quartiles."""
+
+    key: tuple
+    lo: float
+    hi: float
+    #: Rows with a value below ``lo``.
+    start: int
+    #: Distinct values from ``lo`` to ``hi``.
+    size: int
+    #: For each quartile its rank among the key's rows, or None if it lies elsewhere.
+    ranks: tuple[int | None, ...]
+
+    def narrowed(self, parts: list) -> list["_Range"]:
+        """The ``parts``, in order of their values, that hold the quartiles."""
+        out, start = [], self.start
+        for p in parts:
+            held = tuple(r if r is not None and start < r <= start + p["n"] else None for r in self.ranks)
+            if any(held):
+                out.append(_Range(self.key, p["lo"], p["hi"], start, p["size"], held))
+            start += p["n"]
+        return out
+
+
+def quartiles_of_counts(counts: DataFrame, keys: list[str], *, ranked_values: int = RANKED_VALUES) -> list[tuple]:
+    """``(*keys, q1, median, q3)`` of the values in ``(*keys, value, n)``.
+
+    A key with at most ``ranked_values`` distinct values is ranked in one task.
+    The values of others are divided, again and again, and only the parts that
+    hold a quartile are kept, until these are small enough. The driver sees the
+    sums of a few hundred parts for each such key.
+    """
+    spark = counts.sparkSession
+    key_schema = counts.select(*keys).schema
+    totals = [F.count(F.lit(1)).alias("size"), F.sum("n").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")]
+
+    def within(ranges: list[_Range]) -> DataFrame:
+        schema = T.StructType(list(key_schema.fields)).add("range", "integer").add("lo", "double").add("hi", "double").add("start", "long")
+        for k in range(len(QUARTILES)):
+            schema = schema.add(f"rank{k}", "long")
+        rows = [(*r.key, i, r.lo, r.hi, r.start, *r.ranks) for i, r in enumerate(ranges)]
+        held = counts.join(F.broadcast(spark.createDataFrame(rows, schema)), keys)
+        return held.where(F.col("value").between(F.col("lo"), F.col("hi"))).drop("lo", "hi")
+
+    ranges = [
+        _Range(tuple(r[k] for k in keys), r["lo"], r["hi"], 0, r["size"], tuple(-(-r["n"] * k // 4) for k in (1, 2, 3)))
+        for r in counts.groupBy(*keys).agg(*totals).collect()
+    ]
+    while wide := [r for r in ranges if r.size > ranked_values]:
+        parts = divide_values(within(wide), ["range"], DIVISION_PARTS).groupBy("range", "part").agg(*totals)
+        found: dict[int, list] = {}
+        for p in sorted(parts.collect(), key=lambda p: (p["range"], p["part"])):
+            found.setdefault(p["range"], []).append(p)
+        ranges = [r for r in ranges if r.size <= ranked_values]
+        ranges += [part for i, r in enumerate(wide) for part in r.narrowed(found[i])]
+    if not ranges:
+        return []
+    running = Window.partitionBy("range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = within(ranges).withColumn("cum", F.col("start") + F.sum("n").over(running))
+    quartiles = [F.min(F.when(F.col("cum") >= F.col(f"rank{k}"), F.col("value"))) for k in range(len(QUARTILES))]
+    return [tuple(r) for r in ranked.groupBy(*keys).agg(*quartiles).collect()]
+
+
+def exact_quartiles(df: DataFrame, columns: list[str], *, ranked_values: int = RANKED_VALUES) -> DataFrame:
     """Exact first quartile, median and third quartile of each column.
 
     The q-quantile of N values is the smallest value v with at least q·N
-    values ``<= v`` — always a data value, never interpolated. The test
-    ``4·cum >= k·N`` keeps it in integer arithmetic.
-
-    The values are first counted per ``(column, value)`` — one scan, combined
-    map-side, so a value repeated by a third of the rows is a single counter.
-    The sums of each column's value ranges tell which ranges hold a quartile;
-    only these, at most three for each column, are ranked, each in a task of
-    its own. The result is computed eagerly; it has one row per column.
+    values ``<= v`` — always a data value, never interpolated. The values are
+    first counted per ``(column, value)`` — one scan, combined map-side, so a
+    value repeated by a third of the rows is a single counter. The result is
+    computed eagerly; every requested column gets a row, with NULL quartiles
+    when it has no values.
     """
     counts = value_counts(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        values = _with_ranges(counts, value_ranges)
-        by_column = Window.partitionBy("column_name")
-        sums = values.groupBy("column_name", "part").agg(F.sum("n").alias("n")).select(
-            "column_name",
-            "part",
-            F.sum("n").over(by_column.orderBy("part")).alias("end"),
-            (F.sum("n").over(by_column.orderBy("part")) - F.col("n")).alias("start"),
-            F.sum("n").over(by_column).alias("total"),
-        )
-        holds = [(F.col("start") * 4 < F.col("total") * k) & (F.col("end") * 4 >= F.col("total") * k) for k in (1, 2, 3)]
-        holding = sums.where(holds[0] | holds[1] | holds[2]).drop("end")
-        running = Window.partitionBy("column_name", "part").orderBy("value").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        ranked = values.join(F.broadcast(holding), ["column_name", "part"]).withColumn(
-            "cum", F.col("start") + F.sum("n").over(running)
-        )
-        rows = ranked.groupBy("column_name").agg(
-            *[
-                F.min(F.when(F.col("cum") * 4 >= F.col("total") * k, F.col("value"))).alias(name)
-                for k, name in ((1, "q1"), (2, "median"), (3, "q3"))
-            ]
-        ).collect()
+        found = {row[0]: row for row in quartiles_of_counts(counts, ["column_name"], ranked_values=ranked_values)}
     finally:
         counts.unpersist()
-    # Every requested column gets a row, with NULL quartiles when it has no values.
-    found = {r["column_name"]: tuple(r) for r in rows}
     return df.sparkSession.createDataFrame(
         [found.get(c, (c, None, None, None)) for c in columns],
         "column_name string, q1 double, median double, q3 double",
