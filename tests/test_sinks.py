@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.features import assign_split_by_key
 from tripflow.plans import inputs, lakehouse, medallion
-from tripflow.sources.sinks import append_new_keys, overwrite_parquet, publish_table, register_table
+from tripflow.sources.sinks import overwrite_parquet, publish_table, register_table
 
 from .compare import data_dir
 
@@ -27,17 +27,6 @@ def test_bronze_ingest_is_an_unchanged_copy(spark):
     assert bronze.exceptAll(raw).count() == 0 and raw.exceptAll(bronze).count() == 0
 
 
-def test_keyed_append_is_idempotent(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "log")
-    first = spark.createDataFrame([(1, "a", 1.0), (2, "a", 2.0)], "id long, v string, x double")
-    append_new_keys(first, path, ["id", "v"])
-    append_new_keys(first, path, ["id", "v"])
-    more = spark.createDataFrame([(2, "a", 9.0), (2, "b", 3.0)], "id long, v string, x double")
-    append_new_keys(more, path, ["id", "v"])
-    rows = sorted(tuple(r) for r in spark.read.parquet(path).collect())
-    assert rows == [(1, "a", 1.0), (2, "a", 2.0), (2, "b", 3.0)]
-
-
 def test_registered_and_published_tables(spark, scratch_dir):
     path = os.path.join(scratch_dir, "silver_like")
     overwrite_parquet(spark.range(5), path)

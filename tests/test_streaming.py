@@ -5,9 +5,11 @@ import os
 from pyspark.sql import functions as F
 
 from tripflow.operators.requests import accepted_requests, parse_requests
-from tripflow.plans import inputs, serving
+from tripflow.plans import inputs, serving, streams
+from tripflow.plans.layout import Lake
 from tripflow.plans.serving import SCORE_COLUMNS, score_accepted, score_eta
 from tripflow.schema import ETA_REQUEST_SCHEMA
+from tripflow.sources.logs import read_log
 from tripflow.streaming.scoring import (
     StreamSinks,
     read_sink,
@@ -58,9 +60,9 @@ def test_trip_stream_equals_batch_and_survives_a_replayed_batch(spark, scratch_d
 
     again = read_sink(spark, sinks.results, SCORE_COLUMNS, SCORE_SCHEMA)
     assert _rows(again, SCORE_COLUMNS) == expected
-    log = spark.read.parquet(sinks.trip_log)
+    log = read_log(spark, sinks.log("trip_log"))
     assert log.count() == log.select("request_id").distinct().count() == len(expected)
-    quarantine = spark.read.parquet(sinks.quarantine)
+    quarantine = read_log(spark, sinks.log("quarantine"))
     assert quarantine.count() == quarantine.select("request_id").distinct().count()
 
 
@@ -89,5 +91,15 @@ def test_eta_stream_equals_batch(spark, scratch_dir):
     requests.coalesce(1).write.mode("append").parquet(feed)
     start_eta_request_stream(spark, feed, model, sinks, max_files_per_trigger=1)
     assert _rows(spark.read.parquet(sinks.results), cols) == got
-    logged = spark.read.parquet(sinks.predictions)
+    logged = read_log(spark, sinks.log("eta_predictions"))
     assert logged.count() == logged.select("request_id").distinct().count() == len(got)
+
+
+def test_streams_and_batch_jobs_share_their_logs(spark):
+    source = data_dir("odd")
+    logs = {name: Lake.for_source(spark, source).log(name) for name in ("trip_log", "trip_predictions", "quarantine")}
+    scored = streams.score_trip_request_stream(spark, source)
+    first = {name: read_log(spark, path).count() for name, path in logs.items()}
+    assert first["trip_log"] == first["trip_predictions"] == scored.count()
+    assert serving.score_trip_requests(spark, source).count() == scored.count()
+    assert {name: read_log(spark, path).count() for name, path in logs.items()} == first

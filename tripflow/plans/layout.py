@@ -97,8 +97,12 @@ class Lake:
     def model(self, name: str) -> str:
         return self._latest(self.path("gold", "models", name))
 
+    @property
+    def logs(self) -> str:
+        return self.path("logs")
+
     def log(self, name: str) -> str:
-        return self.path("logs", name)
+        return f"{self.logs}/{name}"
 
     def staging(self, name: str) -> str:
         """Intermediate tables that only cut lineage: in the session's

@@ -38,7 +38,8 @@ from ..schema import (
     TRIP_COLUMNS,
     TRIP_FIELDS,
 )
-from ..sources.sinks import append_new_keys, next_run, write_run
+from ..sources.logs import append_new_keys, read_log
+from ..sources.sinks import next_run, write_run
 from . import inputs, lakehouse, medallion
 from .layout import Lake
 
@@ -116,10 +117,10 @@ def append_trip_log(spark: SparkSession, source_dir: str) -> DataFrame:
     request id is appended twice.
     """
     lake = Lake.for_source(spark, source_dir)
-    accepted = accepted_requests(_parsed_requests(spark, source_dir))
+    rows = trip_log_rows(accepted_requests(_parsed_requests(spark, source_dir)))
     log_path = lake.log("trip_log")
-    append_new_keys(trip_log_rows(accepted), log_path, ["request_id"])
-    return spark.read.parquet(log_path).join(accepted.select("request_id"), "request_id", "left_semi")
+    append_new_keys(rows, log_path, ["request_id"])
+    return read_log(spark, log_path, rows.schema).join(rows.select("request_id"), "request_id", "left_semi")
 
 
 def train_serving_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,6 +169,10 @@ def score_accepted(model: PipelineModel, accepted: DataFrame) -> DataFrame:
     )
 
 
+# A retrained model logs its own estimates of a request once more.
+PREDICTION_KEYS = ["request_id", forest.VERSION_COLUMN]
+
+
 def prediction_log_rows(scores: DataFrame) -> DataFrame:
     """Rows of a prediction log: request, time of the estimate, inputs, estimate, version."""
     return scores.select(
@@ -196,9 +201,7 @@ def score_trip_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     append_new_keys(trip_log_rows(accepted), lake.log("trip_log"), ["request_id"])
     scores_path = write_run(score_accepted(model, accepted), lake.staging("trip_request_scores"))
     scores = spark.read.parquet(scores_path)
-    append_new_keys(
-        prediction_log_rows(scores), lake.log("trip_predictions"), ["request_id", forest.VERSION_COLUMN]
-    )
+    append_new_keys(prediction_log_rows(scores), lake.log("trip_predictions"), PREDICTION_KEYS)
     return scores.select(*SCORE_COLUMNS)
 
 
@@ -289,7 +292,7 @@ def _scored_eta(spark: SparkSession, source_dir: str) -> tuple[DataFrame, str]:
     path = write_run(score_eta(model, inputs.eta_requests(spark, source_dir)), lake.staging("eta_scores"))
     scores = spark.read.parquet(path)
     log_path = lake.log("eta_predictions")
-    append_new_keys(prediction_log_rows(scores), log_path, ["request_id", forest.VERSION_COLUMN])
+    append_new_keys(prediction_log_rows(scores), log_path, PREDICTION_KEYS)
     return scores, log_path
 
 
@@ -306,7 +309,7 @@ def log_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     before.
     """
     scores, log_path = _scored_eta(spark, source_dir)
-    log = spark.read.parquet(log_path)
+    log = read_log(spark, log_path, prediction_log_rows(scores).schema)
     keys = scores.select("request_id", forest.VERSION_COLUMN)
     return log.join(keys, ["request_id", forest.VERSION_COLUMN], "left_semi").select(
         "request_id", "predicted_at", "inputs", forest.PREDICTION, forest.VERSION_COLUMN

@@ -1,6 +1,7 @@
 """Streaming scoring jobs over a source folder, with sinks in its lake.
 
-The stream state and sinks are kept per model version: deploying a new model
+Requests and estimates go to the logs that the batch jobs write too. The stream
+state and results are kept per model version: deploying a new model
 starts a new stream that scores the whole feed with it, while restarting with
 the same model resumes from the checkpoint.
 """
@@ -37,11 +38,13 @@ def feed_path(source_dir: str, table: str) -> str:
 
 
 def trip_stream_sinks(spark: SparkSession, source_dir: str, model_version: str) -> StreamSinks:
-    return StreamSinks(Lake.for_source(spark, source_dir).stream(f"trip_requests/{model_version}"))
+    lake = Lake.for_source(spark, source_dir)
+    return StreamSinks(lake.stream(f"trip_requests/{model_version}"), lake.logs)
 
 
 def eta_stream_sinks(spark: SparkSession, source_dir: str, model_version: str) -> StreamSinks:
-    return StreamSinks(Lake.for_source(spark, source_dir).stream(f"eta_requests/{model_version}"))
+    lake = Lake.for_source(spark, source_dir)
+    return StreamSinks(lake.stream(f"eta_requests/{model_version}"), lake.logs)
 
 
 def score_trip_request_stream(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Writers: full-replace Parquet layers, published tables and append-only logs."""
+"""Writers: full-replace Parquet layers and published tables."""
 
 from __future__ import annotations
 
@@ -70,20 +70,6 @@ def read_parquet_if_exists(spark: SparkSession, path: str, schema=None) -> DataF
     return df
 
 
-def append_new_keys(df: DataFrame, path: str, keys: list[str]) -> None:
-    """Append the rows of ``df`` whose ``keys`` are not yet in the log at ``path``.
-
-    The log is created on first use and earlier rows are never rewritten.  The
-    anti-join on the keys makes a rerun after an interrupted append idempotent:
-    rows that already reached the log are not written again.  Only the key
-    columns of the log are read, so the check stays a narrow scan.
-    """
-    spark = df.sparkSession
-    existing = read_parquet_if_exists(spark, path)
-    new_rows = df if existing is None else df.join(existing.select(*keys), keys, "left_anti")
-    new_rows.write.mode("append").parquet(path)
-
-
 @dataclass(frozen=True)
 class JdbcTarget:
     """Connection settings of a database that receives published tables."""

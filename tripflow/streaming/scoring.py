@@ -5,12 +5,13 @@ The scoring streams read their feed as files arrive, collapse redelivered reques
 ids with streaming de-duplication (no watermark: a copy is recognised however
 late it arrives, so the state holds every id seen — use the RocksDB state
 store for large feeds), score each micro-batch with a model loaded once, and
-write every sink of a micro-batch into a folder named after the batch id.
+write the results of a micro-batch into a folder named after the batch id.
+Requests and estimates are appended to logs that batch jobs write as well.
 
 Exactly-once: a micro-batch that is re-run after a failure has the same
-offsets and the same de-duplication state, and its sink folders are replaced
-rather than appended to, so a restart from the checkpoint loses no request
-and writes none twice.  Readers read each sink's root folder.
+offsets and the same de-duplication state. Its result folder is replaced, and a
+log takes each key once, so a restart from the checkpoint loses no request
+and writes none twice.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from ..operators.cleaning import valid_trips
 from ..operators.requests import accepted_requests, parse_request_rows, rejected_requests
 from ..plans.serving import (
     ETA_COLUMNS,
+    PREDICTION_KEYS,
     SCORE_COLUMNS,
     trip_log_rows,
     prediction_log_rows,
@@ -32,6 +34,7 @@ from ..plans.serving import (
     score_eta,
 )
 from ..schema import ETA_REQUEST_SCHEMA, REQUEST_SCHEMA, TRIP_COLUMNS
+from ..sources.logs import append_new_keys
 from ..sources.sinks import read_parquet_if_exists
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -40,9 +43,14 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 @dataclass(frozen=True)
 class StreamSinks:
-    """Sink and checkpoint folders of one scoring stream."""
+    """Result and checkpoint folders of one stream, and the logs it appends to.
+
+    ``logs`` is the folder of logs that the stream shares with batch jobs and
+    other streams; without one it keeps its own.
+    """
 
     root: str
+    logs: str | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -52,17 +60,8 @@ class StreamSinks:
     def results(self) -> str:
         return f"{self.root}/results"
 
-    @property
-    def trip_log(self) -> str:
-        return f"{self.root}/trip_log"
-
-    @property
-    def predictions(self) -> str:
-        return f"{self.root}/predictions"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+    def log(self, name: str) -> str:
+        return f"{self.logs or self.root + '/logs'}/{name}"
 
 
 def _write_batch(frame: DataFrame, path: str, batch_id: int) -> None:
@@ -129,13 +128,13 @@ def start_trip_request_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _write_batch(rejected_requests(batch), sinks.quarantine, batch_id)
+            append_new_keys(rejected_requests(batch), sinks.log("quarantine"), ["request_id"])
             accepted = accepted_requests(batch)
-            _write_batch(trip_log_rows(accepted), sinks.trip_log, batch_id)
+            append_new_keys(trip_log_rows(accepted), sinks.log("trip_log"), ["request_id"])
             scores = score_accepted(model, accepted).persist()
             try:
                 _write_batch(scores.select(*SCORE_COLUMNS), sinks.results, batch_id)
-                _write_batch(prediction_log_rows(scores), sinks.predictions, batch_id)
+                append_new_keys(prediction_log_rows(scores), sinks.log("trip_predictions"), PREDICTION_KEYS)
             finally:
                 scores.unpersist()
         finally:
@@ -168,7 +167,7 @@ def start_eta_request_stream(
         scores = score_eta(model, batch).persist()
         try:
             _write_batch(scores.select(*ETA_COLUMNS), sinks.results, batch_id)
-            _write_batch(prediction_log_rows(scores), sinks.predictions, batch_id)
+            append_new_keys(prediction_log_rows(scores), sinks.log("eta_predictions"), PREDICTION_KEYS)
         finally:
             scores.unpersist()
 
