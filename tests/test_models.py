@@ -83,6 +83,17 @@ def test_importances_sum_to_one(spark, source):
     assert math.isclose(sum(r.importance for r in rows), 1.0, abs_tol=1e-9)
 
 
+def test_importance_is_the_share_of_the_total_impurity_reduction(spark, scratch_dir):
+    rows = [(a, b, 0, 10.0 * a + 2.0 * b) for a in (0, 1) for b in (0, 1)]
+    settings = {"numTrees": 2, "bootstrap": False, "featureSubsetStrategy": "all"}
+    frame = spark.createDataFrame(rows, f"a int, b int, c int, {LABEL} double")
+    model = forest.duration_forest(["a", "b", "c"], settings=settings).fit(frame)
+    found = forest.feature_importances(model, forest.save(model, f"{scratch_dir}/model")).collect()
+    # Each tree splits 4 rows by a, which takes 25 off their variance, and then
+    # both halves by b, which takes 1 off that of 2 rows each.
+    assert dict(found) == pytest.approx({"a": 100 / 104, "b": 4 / 104, "c": 0.0})
+
+
 def test_predictions_within_label_range_and_round_trip(spark, source):
     lake = Lake.for_source(spark, source)
     pred = lakehouse.predict_trip_durations(spark, source)

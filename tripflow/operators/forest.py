@@ -135,13 +135,20 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return model.transform(df).drop("features")
 
 
-def feature_importances(model: PipelineModel) -> DataFrame:
-    """``(feature, importance)``: each feature's share of the impurity reduction."""
-    names = feature_names(model)
-    weights = forest_of(model).featureImportances.toArray().tolist()
+def feature_importances(model: PipelineModel, path: str) -> DataFrame:
+    """``(feature, importance)``: each feature's share of the forest's total
+    impurity reduction, from the tree nodes of ``model`` as saved at ``path``.
+
+    A split reduces impurity by its gain times the weight of its rows. Trees that
+    reduce more count for more. A forest without splits gives zeros.
+    """
     spark = SparkSession.getActiveSession()
+    nodes = spark.read.parquet(f"{path}/stages/*_{forest_of(model).uid}/data").select("nodeData.*").where("leftChild >= 0")
+    reduction = F.sum(F.col("gain") * F.col("impurityStats")[0])
+    found = dict(nodes.groupBy("split.featureIndex").agg(reduction).collect())
+    total = sum(found.values()) or 1.0
     return spark.createDataFrame(
-        [(n, float(w)) for n, w in zip(names, weights)], "feature string, importance double"
+        [(name, found.get(k, 0.0) / total) for k, name in enumerate(feature_names(model))], "feature string, importance double"
     )
 
 

@@ -98,7 +98,8 @@ def gold_train(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fit_duration_forest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fits the gold forest and reports each feature's share of importance."""
-    return forest.feature_importances(_gold(spark, source_dir).model)
+    result = _gold(spark, source_dir)
+    return forest.feature_importances(result.model, result.path)
 
 
 def predict_trip_durations(spark: SparkSession, source_dir: str) -> DataFrame:

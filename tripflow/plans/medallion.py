@@ -105,6 +105,8 @@ class TrainResult:
     model: PipelineModel
     metrics: DataFrame
     scored_test: DataFrame
+    #: Where the model is saved, if it is.
+    path: str | None
 
 
 def train_and_evaluate(
@@ -137,7 +139,7 @@ def train_and_evaluate(
         F.lit(n_train).cast("bigint").alias("n_train"),
         F.col("n_rows").alias("n_test"),
     )
-    return TrainResult(model, metrics, scored)
+    return TrainResult(model, metrics, scored, model_path)
 
 
 def gold_train(
