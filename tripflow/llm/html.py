@@ -9,6 +9,7 @@ fragments in ``html_examples``, says which blocks are main text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
@@ -50,14 +51,23 @@ CONTAINERS = frozenset(
     "nav header footer aside form menu dialog button select textarea div section article main ul ol table "
     "figure details".split()
 )
-ASIDE_TAGS = frozenset("nav footer aside form menu dialog button select textarea".split())
-#: Words in a container's class, id or role that mark it as no main text.
+#: Containers of what is no main text. Those of the first group may be left open, or
+#: wrap a page; an article or the main part that begins in one ends it.
+ENDED_BY_ARTICLE = frozenset("nav header form menu dialog button select textarea".split())
+ASIDE_TAGS = ENDED_BY_ARTICLE | {"aside", "footer"}
+#: Names (classes, ids and roles) of such containers. A longer name like ``site-footer``
+#: counts if the rest of it only says where or what kind of box it is.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notification pagination "
     "popup promo related reply search share sharing sidebar signup skip social sponsor sponsored subscribe tags "
     "toolbar widget".split()
 )
+BOX_NAMES = frozenset(
+    "area bar block bottom box buttons card cell column container content footer form global group header icons inner "
+    "item items left link links list main outer page panel posts right row section site slot small sticky text "
+    "thread top unit wrap wrapper".split()
+)
 
 
 @dataclass
@@ -67,14 +77,19 @@ class Block:
     link_density: float
     aside: bool
     article: bool
+    #: The outermost form that the block stands in, by number; 0 for none.
+    form: int = 0
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE_TAGS or (tag == "header" and not in_article):
+    if tag in ASIDE_TAGS and tag != "form" and (tag != "header" or not in_article):
         return True
-    return any(
-        not ASIDE_NAMES.isdisjoint(_WORD.findall((a or b or c).lower())) for a, b, c in _NAMES.findall(attributes)
-    )
+    for names in _NAMES.findall(attributes):
+        for name in "".join(names).lower().split():
+            words = set(_WORD.findall(name))
+            if words & ASIDE_NAMES and words <= ASIDE_NAMES | BOX_NAMES:
+                return True
+    return False
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -83,7 +98,7 @@ def text_blocks(html: str) -> list[Block]:
     texts: list[str] = []
     links: list[str] = []
     opened: list[tuple[str, bool]] = []
-    in_link = False
+    in_link, forms = False, 0
 
     def close_block() -> None:
         text = " ".join(unescape("".join(texts)).split())
@@ -92,7 +107,7 @@ def text_blocks(html: str) -> list[Block]:
             linked = len(unescape(" ".join(links)).split())
             blocks.append(
                 Block(text, words, min(1.0, linked / words), any(a for _, a in opened),
-                      any(t in ("article", "main") for t, _ in opened))
+                      any(t in ("article", "main") for t, _ in opened), forms * any(t == "form" for t, _ in opened))
             )
         texts.clear()
         links.clear()
@@ -119,12 +134,21 @@ def text_blocks(html: str) -> list[Block]:
         if not tag[1]:
             if not tag[3].endswith("/"):
                 in_article = any(t in ("article", "main") for t, _ in opened)
+                if name in ("article", "main"):
+                    opened = [o for o in opened if o[0] not in ENDED_BY_ARTICLE]
+                forms += name == "form" and not any(t == "form" for t, _ in opened)
                 opened.append((name, _is_aside(name, tag[3], in_article)))
         elif any(t == name for t, _ in opened):
             while opened.pop()[0] != name:
                 pass
     texts.append(html[at:])
     close_block()
+    # A form is no main text, unless it wraps the page: then it has most of the words.
+    words = Counter()
+    for block in blocks:
+        words[block.form] += block.words
+    for block in blocks:
+        block.aside |= block.form > 0 and 2 * words[block.form] < words.total()
     return blocks
 
 

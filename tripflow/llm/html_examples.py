@@ -62,4 +62,12 @@ LABELLED_PAGES = [
                "post office, and by nine the square is full of people who talk about the weather.</div>"),
         (False, '<div><a href="/t">Terms</a></div><div>Version 2</div><div><a href="/p">Privacy</a></div>'),
     ],
+    [
+        (False, '<div class="logo"><a href="/">Valley Walks</a></div>'),
+        (True, "<div><h1>Over the pass in May</h1><p>The path was still under snow above the last farm, so we went "
+               "slowly and kept to the stones that stood out.</p><p>Nobody spoke.</p><p>From the top we saw the lake, "
+               "the church and the train that would take us home again in the evening.</p><p>We ran.</p><p>Two hours "
+               "later we sat in the inn by the station with soup and bread, and our boots dried by the fire.</p></div>"),
+        (False, '<div><a href="/w">All walks</a></div><div>Page 3</div>'),
+    ],
 ]
