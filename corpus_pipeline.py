@@ -5,6 +5,12 @@ documents its predecessor kept; ``source_dir`` holds the ``labels`` and
 ``benchmark`` tables. Stages return the columns of the documents, but for the
 last, which returns the shard table. ``run`` writes every stage's result to the
 shared checkpoint folder and reads it back for the next one.
+
+Documents without text, or with few words, end at the quality rules. Repeated
+rows are near duplicates, so one of them stays. Null ids, languages and sources
+pass through; a null source has a share of the mix like any other. Further
+columns are kept up to the last stage, whatever their names. Without documents
+every stage gives an empty table.
 """
 
 from __future__ import annotations
@@ -14,14 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.llm.decontamination import without_benchmark_text
 from tripflow.llm.mixing import mixed_documents
 from tripflow.llm.near_duplicates import without_near_duplicates
-from tripflow.llm.quality import judge_quality_of
+from tripflow.llm.quality import good_documents
 from tripflow.llm.sharding import assign_shards, with_law
 from tripflow.llm.tables import read_table, staged
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judge_quality_of(docs, read_table(spark, source_dir, "labels")).where("judged.kept").select(*docs.columns)
+    return good_documents(docs, read_table(spark, source_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

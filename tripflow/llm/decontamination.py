@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table, staged
+from .tables import read_table, staged, unused_name
 
 WINDOW_WORDS = 10
 BLOCK_WORDS = 2
@@ -111,15 +111,15 @@ def _search_pass(spark: SparkSession, items: list[tuple[str, str | None]], windo
 
 
 def find_benchmark_text(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, pass_bytes: int = PASS_BYTES
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, pass_bytes: int = PASS_BYTES, column: str = "found"
 ) -> DataFrame:
-    """``docs`` with a struct column ``found``: the number of words, starts and
+    """``docs`` with a struct ``column``: the number of words, starts and
     ends of the word spans that benchmark patterns cover, and the item ids.
 
     Null, empty and word-free texts hold nothing on either side. A null
     ``item_id`` is written as an empty string, and texts that share an id count
     as one item. Rows of ``docs`` stay one to one and keep their columns; one of
-    the name ``found`` is replaced.
+    that name is replaced.
     """
     items = benchmark.where("text is not null").select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text"
@@ -133,8 +133,8 @@ def find_benchmark_text(
     )
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k)
-        docs = docs.withColumn("found", _search_pass(docs.sparkSession, [tuple(r) for r in part.collect()], window, found))
-        found = F.col("found")
+        docs = docs.withColumn(column, _search_pass(docs.sparkSession, [tuple(r) for r in part.collect()], window, found))
+        found = F.col(column)
         if passes > 1:
             docs = staged(docs, "searched")
     return docs
@@ -142,8 +142,8 @@ def find_benchmark_text(
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark pattern, with their columns."""
-    columns = docs.columns
-    return find_benchmark_text(docs, benchmark).where(F.size("found.items") == 0).select(*columns)
+    columns, found = docs.columns, unused_name(docs, "found")
+    return find_benchmark_text(docs, benchmark, column=found).where(F.size(F.col(found)["items"]) == 0).select(*columns)
 
 
 def contamination_report(spark: SparkSession, source_dir: str) -> DataFrame:

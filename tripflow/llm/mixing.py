@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import read_table, staged
+from .tables import read_table, staged, unused_name
 
 WEIGHT_CYCLE = (5, 2, 1)
 BUDGET = 1.5
@@ -219,9 +219,10 @@ def mixed_documents(docs: DataFrame, sources: Column | None = None, seed: int =
     left out unless their source is taken in full. An empty table stays empty.
     """
     columns = docs.columns
-    docs = docs.withColumn("mix", _measured(F.array("source") if sources is None else sources, seed))
-    mix = plan_mix(staged(docs.select("mix.*"), "measured"))
-    copy = F.explode(F.array_repeat(F.lit(0), mix.copies("mix."))).alias("copy")
+    measured, copy_name = unused_name(docs, "measured"), unused_name(docs, "copy")
+    docs = docs.withColumn(measured, _measured(F.array("source") if sources is None else sources, seed))
+    mix = plan_mix(staged(docs.select(f"{measured}.*"), "measured"))
+    copy = F.explode(F.array_repeat(F.lit(0), mix.copies(f"{measured}."))).alias(copy_name)
     return docs.select(*columns, copy).select(*columns)
 
 

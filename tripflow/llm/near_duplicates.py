@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .shingles import MULTIPLIER, run_hashes, word_hashes
-from .tables import read_table, staged
+from .tables import read_table, staged, unused_name
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -262,9 +262,10 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     found = near_duplicate_components(docs)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("of")
     chosen = found.where("group is not null").groupBy("group").agg(first).select("of.doc_id", "of.text_key")
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    same = (keyed["text_key"] == chosen["text_key"]) & keyed["doc_id"].eqNullSafe(chosen["doc_id"])
-    kept = keyed.join(chosen, same, "left_semi").dropDuplicates(["text_key", "doc_id"]).drop("text_key")
+    key = unused_name(docs, "text_key")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    same = (keyed[key] == chosen["text_key"]) & keyed["doc_id"].eqNullSafe(chosen["doc_id"])
+    kept = keyed.join(chosen, same, "left_semi").dropDuplicates([key, "doc_id"]).drop(key)
     return kept.unionByName(docs.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))))
 
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table
+from .tables import read_table, unused_name
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -31,7 +31,10 @@ TREE_ROWS = 256
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: What the forest looks at. Repetition is left to the fixed rule: good text
 #: also repeats a line now and then, and the forest would isolate it.
-SHARES = ["symbol_share", "mark_share", "capital_share", "echo_share"]
+SHARES = ["symbol_share", "mark_share", "capital_share", "echo_share", "other_share", "word_length"]
+
+#: Bytes that are no digit, mark or symbol of ASCII: letters, white space and all beyond it.
+_LETTER_BYTES = bytes(b for b in range(256) if b > 127 or chr(b).isalpha() or chr(b) in " \t\n\r\x0b\x0c")
 _STATISTICS = ", ".join([f"{c} long" for c in COUNTS] + [f"{c} double" for c in SHARES])
 
 
@@ -74,6 +77,8 @@ def statistics(text: str | None) -> tuple:
         _rounded(text.count("!") + text.count("?") + text.count("|"), len(words)),
         _rounded(sum(len(w) > 1 and w.isupper() for w in words), len(words)),
         _rounded(sum(map(bytes.__eq__, words, words[1:])), len(words)),
+        _rounded(len(raw.translate(None, _LETTER_BYTES)), word_chars),
+        float(round(word_chars / max(len(words), 1))),
     )
 
 
@@ -187,13 +192,13 @@ def base_failed(rows: pd.DataFrame) -> pd.Series:
     return (rows["n_words"] < MIN_WORDS) | (100 * rows["n_repeat_words"] > MAX_REPEATED_PERCENT * rows["n_words"])
 
 
-def judge_quality_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with a struct column ``judged``: the statistics of each text,
+def judge_quality_of(docs: DataFrame, labels: DataFrame, column: str = "judged") -> DataFrame:
+    """``docs`` with a struct ``column``: the statistics of each text,
     ``base_failed``, ``anomaly`` and ``kept``.
 
     A null or empty text has no words and fails. Repeated rows are judged
     alike, one result each. Without labelled documents only the fixed rules
-    reject. An empty table stays empty. A column named ``judged`` is replaced.
+    reject. An empty table stays empty. An earlier column of that name is replaced.
     """
     model = fit_quality_model(docs, labels)
 
@@ -205,7 +210,13 @@ def judge_quality_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
         out["kept"] = ~out["base_failed"] & (out["anomaly"] <= (model[1] if model else math.inf))
         return out
 
-    return docs.withColumn("judged", judge("text"))
+    return docs.withColumn(column, judge("text"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that the rules and the forest keep, with their columns."""
+    column = unused_name(docs, "judged")
+    return judge_quality_of(docs, labels, column).where(F.col(column)["kept"]).select(*docs.columns)
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
