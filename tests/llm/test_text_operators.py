@@ -95,6 +95,20 @@ def test_large_regions_are_divided_without_losing_links(spark, changed, groups):
     assert linked_groups(small, found) == linked_groups(regions)
 
 
+def test_regions_of_long_texts_hold_fewer_of_them(spark):
+    rng = random.Random(9)
+    rows = []
+    for length in (100, 1400, 2600) * 8:
+        base = [rng.getrandbits(60) for _ in range(length)]
+        for new in (0, length // 20, length // 3):
+            rows.append((1, len(rows), sorted(base[new:] + [rng.getrandbits(60) for _ in range(new)])))
+    regions = spark.createDataFrame(rows, "region long, set_id long, shingles array<long>")
+    small, found = near_duplicates.divide_regions(regions, 12)
+    held = [r[0] for r in small.groupBy("region").agg(F.sum(F.size("shingles")).alias("n")).select("n").collect()]
+    assert max(held) <= 3 * 12 * near_duplicates.DOC_SHINGLES < sum(len(r[2]) for r in rows)
+    assert linked_groups(small, found) == linked_groups(regions)
+
+
 def without_repeated_passages(texts):
     """What is left of each text, by comparing every string of 400 bytes."""
     raw = [(t or "").encode() for t in texts]

@@ -9,7 +9,8 @@ that end in these two words compared word by word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,18 +88,17 @@ def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
-def _search_pass(spark: SparkSession, items: list[tuple[str, str | None]], window: int, found: Column) -> Column:
-    """What ``items`` add to the occurrences that earlier passes found."""
+def _search(spark: SparkSession, items: list[tuple[str, str | None]], window: int) -> Callable[[str], Column]:
+    """A function of a text column: the occurrences of ``items``."""
     shared = spark.sparkContext.broadcast(items)
 
     @F.pandas_udf(_FOUND)
-    def search(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         searches = pattern_searches(shared.value, window)
-        for texts, earlier in batches:
+        for texts in batches:
             rows = []
-            for text, old in zip(texts, earlier.itertuples(index=False)):
-                words = words_of(text)
-                spans, ids = list(zip(old.starts, old.ends)), set(old.items)
+            for text in texts:
+                words, spans, ids = words_of(text), [], set()
                 for one in searches:
                     for start, matched in one.find(words):
                         spans.append((start, start + one.length))
@@ -107,7 +107,18 @@ def _search_pass(spark: SparkSession, items: list[tuple[str, str | None]], windo
                 rows.append((len(words), [s for s, _ in spans], [e for _, e in spans], sorted(ids)))
             yield pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items"])
 
-    return search("text", found)
+    return search
+
+
+def _all_passes(texts: pd.Series, hits: pd.Series) -> pd.DataFrame:
+    """What the passes have found in each text together."""
+    rows = []
+    for text, found in zip(texts, hits):
+        found = [] if found is None else found
+        spans = _merged([span for hit in found for span in zip(hit["starts"], hit["ends"])])
+        items = sorted({item for hit in found for item in hit["items"]})
+        rows.append((len(words_of(text)), [s for s, _ in spans], [e for _, e in spans], items))
+    return pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items"])
 
 
 def find_benchmark_text(
@@ -120,24 +131,29 @@ def find_benchmark_text(
     ``item_id`` is written as an empty string, and texts that share an id count
     as one item. Rows of ``docs`` stay one to one and keep their columns; one of
     that name is replaced.
+
+    A benchmark of more than ``pass_bytes`` takes several passes over the texts.
+    They store what they find, which is little, and never the texts.
     """
     items = benchmark.where("text is not null").select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text"
     )
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     passes = max(1, -(-total // pass_bytes))
-    none = F.array().cast("array<int>")
-    found = F.struct(
-        F.lit(0).cast("long").alias("n_words"), none.alias("starts"), none.alias("ends"),
-        F.array().cast("array<string>").alias("items"),
-    )
+    if passes == 1:
+        return docs.withColumn(column, _search(docs.sparkSession, [tuple(r) for r in items.collect()], window)("text"))
+    row = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce("text", F.lit(""))]
+    key, hits = unused_name(docs, "text_key"), unused_name(docs, "hits")
+    docs = docs.drop(column).withColumn(key, F.md5(F.concat_ws(" ", *row)))
+    parts = []
     for k in range(passes):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k)
-        docs = docs.withColumn(column, _search_pass(docs.sparkSession, [tuple(r) for r in part.collect()], window, found))
-        found = F.col(column)
-        if passes > 1:
-            docs = staged(docs, "searched")
-    return docs
+        part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()
+        search = _search(docs.sparkSession, [tuple(r) for r in part], window)
+        found = docs.select(key, search("text").alias("hit")).where(F.size("hit.items") > 0)
+        parts.append(staged(found.distinct(), "benchmark-hits"))
+    together = reduce(DataFrame.unionByName, parts).groupBy(key).agg(F.collect_list("hit").alias(hits))
+    merge = F.pandas_udf(_all_passes, _FOUND)
+    return docs.join(together, key, "left").withColumn(column, merge("text", hits)).drop(key, hits)
 
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

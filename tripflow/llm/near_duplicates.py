@@ -34,8 +34,10 @@ KEYS = 54
 KEY_VALUES = 5
 PIVOTS = 8
 
-#: Documents that are joined in one task; larger regions are divided.
+#: Documents that are joined in one task; larger regions are divided. A document
+#: counts once for every ``DOC_SHINGLES`` that it has or begins.
 REGION_DOCS = 2000
+DOC_SHINGLES = 500
 
 #: Largest distance of linked documents, with room for rounding.
 APART = 1 - SIMILAR_PERCENT / 100 + 1e-9
@@ -133,11 +135,16 @@ def _distance(a: Column, b: Column) -> Column:
     return 1 - common / (F.size(a) + F.size(b) - common)
 
 
+def _weight(shingles: str = "shingles") -> Column:
+    """What the rows count together."""
+    return F.sum(F.ceil(F.size(shingles) / DOC_SHINGLES))
+
+
 def _large_regions(rows: DataFrame, region_docs: int) -> DataFrame:
     """Size and randomly drawn pivots of the regions of more than ``region_docs``
-    rows. Tasks combine their rows first, so that a large region is spread out."""
+    documents. Tasks combine their rows first, so that a large region is spread out."""
     draw = [F.min_by("set_id", F.xxhash64(F.lit(k), "region", "set_id")) for k in range(PIVOTS)]
-    regions = rows.groupBy("region").agg(F.count(F.lit(1)).alias("n"), *[d.alias(f"pivot{k}") for k, d in enumerate(draw)])
+    regions = rows.groupBy("region").agg(_weight().alias("n"), *[d.alias(f"pivot{k}") for k, d in enumerate(draw)])
     pivots = F.array_distinct(F.array(*[f"pivot{k}" for k in range(PIVOTS)]))
     return staged(regions.where(F.col("n") > region_docs).select("region", "n", pivots.alias("drawn")), "large")
 
@@ -158,8 +165,8 @@ def _pivots_within(reach: str) -> Column:
 def _shapes(measured: DataFrame) -> DataFrame:
     """Of each region: the size of its largest cell (``widest``), the pivot that
     most documents are linked to (``centre``) and their number (``ball``)."""
-    cells = measured.select("region", _pivots_within(CELL_REACH)).groupBy("region", "pivot").count()
-    balls = measured.select("region", _pivots_within(f"{APART}D")).groupBy("region", "pivot").count()
+    cells = measured.select("region", "shingles", _pivots_within(CELL_REACH)).groupBy("region", "pivot").agg(_weight().alias("count"))
+    balls = measured.select("region", "shingles", _pivots_within(f"{APART}D")).groupBy("region", "pivot").agg(_weight().alias("count"))
     centres = balls.groupBy("region").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("centre"), F.max("count").alias("ball"))
     return staged(cells.groupBy("region").agg(F.max("count").alias("widest")).join(centres, "region"), "shapes")
 
@@ -244,7 +251,7 @@ def near_duplicate_components(docs: DataFrame, region_docs: int = REGION_DOCS) -
     members = text.join(chosen, (text["text_key"] == chosen["text_key"]) & text["doc_id"].eqNullSafe(chosen["doc_id"]))
     members = staged(members.select("region", "set_id", sets("text").alias("shingles")), "members")
     members, found = divide_regions(members, region_docs)
-    groups = max(1, members.count() // 2000)
+    groups = 1 + (members.agg(_weight()).first()[0] or 0) // REGION_DOCS
     bucket = F.pmod(F.xxhash64("region"), F.lit(groups))
     links = members.groupBy(bucket.alias("bucket")).applyInPandas(_join_regions, "a long, b long").unionByName(found)
     joined = connected_components(links).withColumnsRenamed({"node": "set_id"})
