@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import evaluation, exploration, lakehouse, serving, streams
+from .plans import evaluation, exploration, history, lakehouse, ranges, serving, streams, traffic
 from .plans.layout import LAKE_ROOT_CONF
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -35,7 +35,10 @@ def _is_job(value: object) -> bool:
 
 
 JOBS: dict[str, Job] = {
-    name: value for module in (exploration, lakehouse, serving, streams, evaluation) for name, value in vars(module).items() if _is_job(value)
+    name: value
+    for module in (exploration, lakehouse, serving, streams, evaluation, history, ranges, traffic)
+    for name, value in vars(module).items()
+    if _is_job(value)
 }
 
 

@@ -73,7 +73,7 @@ def _load_model(spark: SparkSession, path: str) -> PipelineModel | None:
 # -- trip requests ----------------------------------------------------------
 
 
-def _parsed_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+def staged_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parses and de-duplicates the requests once, writing them to staging, so
     that every sink below reads typed rows instead of re-parsing JSON."""
     lake = Lake.for_source(spark, source_dir)
@@ -89,7 +89,7 @@ def parse_trip_requests(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_bad_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected requests with their raw body, also appended to the quarantine log."""
     lake = Lake.for_source(spark, source_dir)
-    rejected = rejected_requests(_parsed_requests(spark, source_dir))
+    rejected = rejected_requests(staged_requests(spark, source_dir))
     append_new_keys(rejected, lake.log("quarantine"), ["request_id"])
     return rejected
 
@@ -117,7 +117,7 @@ def append_trip_log(spark: SparkSession, source_dir: str) -> DataFrame:
     request id is appended twice.
     """
     lake = Lake.for_source(spark, source_dir)
-    rows = trip_log_rows(accepted_requests(_parsed_requests(spark, source_dir)))
+    rows = trip_log_rows(accepted_requests(staged_requests(spark, source_dir)))
     log_path = lake.log("trip_log")
     append_new_keys(rows, log_path, ["request_id"])
     return read_log(spark, log_path, rows.schema).join(rows.select("request_id"), "request_id", "left_semi")
@@ -195,7 +195,7 @@ def score_trip_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     lake = Lake.for_source(spark, source_dir)
     model = serving_model(spark, source_dir)
-    parsed = _parsed_requests(spark, source_dir)
+    parsed = staged_requests(spark, source_dir)
     append_new_keys(rejected_requests(parsed), lake.log("quarantine"), ["request_id"])
     accepted = accepted_requests(parsed)
     append_new_keys(trip_log_rows(accepted), lake.log("trip_log"), ["request_id"])
