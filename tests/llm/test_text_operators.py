@@ -318,11 +318,33 @@ def test_urls_follow_rules_then_words(spark):
 @pytest.mark.parametrize("url, blocked", [
     ("https://farm.example.com/en/1?page=2&ref=x", False), ("https://x.example.com/free", False), ("https://x.example.com/track/win", False),
     ("https://example.com/farm-x?free=1", False), ("https://x-track.example.com/", False), ("https://free.example.com/?ref=x", False),
-    ("https://adult-x.example.com/", True), ("https://x-adult.example.com/", True), ("https://ads-track.example.com/?ref=x", True),
-    ("https://free.example.com/bets", True),
+    ("https://free.example.com/adult-education", False), ("https://news.example.com/free-loans-advice", False),
+    ("https://adult-education.example.com/", False), ("https://example.com/help/report-spam", False), ("https://example.com/small-ads", False),
+    ("https://essex.example.com/free-adults", False), ("https://example.com/sex-education", False), ("ads", False),
+    ("https://ads-track.example.com/?ref=x", True), ("https://ADS.example.com", True), ("https://free.example.com/bets", True),
+    ("https://adult-dating.example.com/", True), ("https://example.com/cheap_pills", True), ("https://example.com/bets/bets", False),
+    ("https://example.com/a?to=casino", True),
 ])
-def test_common_words_block_only_beside_a_term_of_the_host(url, blocked):
-    assert urls.UrlJudge({}, urls.URL_TERMS, urls.SOFT_HITS).blocked_by_words(url) == blocked
+def test_words_block_alone_if_strict_and_together_if_soft(url, blocked):
+    assert urls.UrlJudge({}, urls.URL_TERMS, urls.SOFT_LIMIT).blocked_by_words(url) == blocked
+
+
+def test_word_hits_equal_a_plain_search(spark):
+    draw = random.Random(3)
+    words = [*urls.URL_TERMS, "news", "en", "x1", "farm", "ü"]
+    cases = [
+        f"http://{draw.choice(words)}{draw.choice('-.')}{draw.choice(words)}.net/{draw.choice(words)}{draw.choice(['', '-', '_', 's'])}{draw.choice(words)}"
+        for _ in range(2000)
+    ]
+    pages = spark.createDataFrame(list(enumerate(cases)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in urls.judge_urls(pages, rules={}).collect()}
+    for k, url in enumerate(cases):
+        host = url.split("/")[2]
+        hits = {t: w for t, w in urls.URL_TERMS.items() if re.search(rf"(?<![^\W_]){re.escape(t)}(?![^\W_])", url)}
+        in_host = any(w == urls.STRICT_IN_HOST and re.search(rf"(?<![^\W_]){re.escape(t)}(?![^\W_])", host) for t, w in hits.items())
+        soft = sum(w for w in hits.values() if w < urls.STRICT_IN_HOST)
+        assert (got[k] == "block") == (urls.STRICT in hits.values() or in_host or soft >= urls.SOFT_LIMIT), url
+    assert urls.judge_urls(pages.limit(0)).count() == 0
 
 
 def test_main_text_of_a_page_with_everything_around_it(spark):

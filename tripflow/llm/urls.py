@@ -3,9 +3,9 @@
 Host rules decide first. A URL that no rule fits is judged by its words: an
 Aho-Corasick automaton finds every vocabulary term in one pass, and a hit
 counts only if it stands between characters that are neither letters nor
-digits. One strict term blocks a URL; soft terms block it only together. Words
-that are harmless on their own count as soft only in a host name that ties them
-to another term with a hyphen, as in ``ads-tracking``.
+digits. One strict term blocks a URL. Some terms are strict only in the host
+name: ``ads.example.com`` serves adverts, but ``/small-ads`` is a page like any
+other. Soft terms block a URL only together, by the sum of their weights.
 """
 
 from __future__ import annotations
@@ -29,20 +29,30 @@ HOST_RULES = {
     "com/de/": "block",
 }
 
-#: Weight of URL words. Words of weight 2 are strict, those of weight 1 soft;
-#: those of weight 0 count only beside another term of the host name.
-URL_TERMS = {
-    "casino": 2, "porn": 2, "porno": 2, "xxx": 2, "viagra": 2, "cialis": 2, "escort": 2,
-    "hentai": 2, "jackpot": 2, "spam": 2, "warez": 2, "torrent": 2,
-    "adult": 1, "ads": 1, "bet": 1, "bets": 1, "betting": 1, "bonus": 1, "cheap": 1, "coupon": 1,
-    "crack": 1, "dating": 1, "deals": 1, "discount": 1, "erotic": 1, "free": 1, "gambling": 1, "keygen": 1,
-    "loan": 1, "loans": 1, "lottery": 1, "nude": 1, "pharmacy": 1, "pills": 1, "poker": 1, "promo": 1, "replica": 1,
-    "roulette": 1, "sex": 1, "slots": 1, "tracker": 1,
-    "track": 0, "tracking": 0, "x": 0,
+STRICT = 9
+STRICT_IN_HOST = 8
+
+#: Words of URLs by weight. Those of weight 2 name a trade that many unwanted sites
+#: are in; those of weight 1 are common on clean sites too.
+URL_WORDS = {
+    STRICT: (
+        "blackjack camgirls camsex casino cialis cumshot escorts gangbang hardcore-sex hentai jackpot keygen "
+        "levitra milf porn porno pornos pornstar sexcam slot-machines sportsbook viagra warez webcam-sex x-rated xxx"
+    ),
+    STRICT_IN_HOST: "ads adserver adservice adverts clickbait malware phishing popads popunder spam spyware tracker tracking",
+    2: (
+        "baccarat bet bets betting bingo bookmaker crack cracked dating erotic erotica escort fetish gambling jackpots lottery "
+        "nude nudes payday-loans pharmacy pills poker replica roulette serials sex sexy slots steroids torrent torrents"
+    ),
+    1: (
+        "adult adults bonus cash cheap cheapest coins coupon coupons credit deal deals discount download easy fast free girls hot "
+        "instant loan loans meds money online-store prescription promo singles tablets unlimited win winner"
+    ),
 }
+URL_TERMS = {word: weight for weight, words in URL_WORDS.items() for word in words.split()}
 
-STRICT_WEIGHT = 2
-SOFT_HITS = 2
+#: Summed weight of the distinct soft words that block a URL: two at least.
+SOFT_LIMIT = 3
 
 _HOST = re.compile(r"://([^/?#]*)([^?#]*)", re.DOTALL)
 _UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -57,12 +67,12 @@ def split_url(url: str | None) -> tuple[str, str]:
 class UrlJudge:
     """Host rules and word automaton, built once per Python worker."""
 
-    def __init__(self, rules: Mapping[str, str], terms: Mapping[str, int], soft_hits: int):
+    def __init__(self, rules: Mapping[str, str], terms: Mapping[str, int], soft_limit: int):
         self.rules: dict[str, list[tuple[str, str]]] = {}
         for rule in sorted(rules, key=len, reverse=True):
             host, slash, path = rule.partition("/")
             self.rules.setdefault(host, []).append((slash + path, rule))
-        self.verdicts, self.terms, self.soft_hits = rules, terms, soft_hits
+        self.verdicts, self.terms, self.soft_limit = rules, terms, soft_limit
         self.automaton = ahocorasick.Automaton()
         for term in terms:
             self.automaton.add_word(term, term)
@@ -79,32 +89,28 @@ class UrlJudge:
         return best
 
     def blocked_by_words(self, url: str) -> bool:
-        url, soft, found = url.translate(_UPPER), set(), {}
+        url, soft = url.translate(_UPPER), set()
         if not self.terms:
             return False
         host = _HOST.search(url)
+        host_end = host.end(1) if host else 0
         for end, term in self.automaton.iter(url):
             start = end - len(term)
             if (start >= 0 and url[start].isalnum()) or url[end + 1 : end + 2].isalnum():
                 continue
-            if self.terms[term] >= STRICT_WEIGHT:
+            weight = self.terms[term]
+            if weight == STRICT or (weight == STRICT_IN_HOST and end < host_end):
                 return True
-            if self.terms[term] > 0:
+            if weight < STRICT_IN_HOST:
                 soft.add(term)
-            if host and host.start(1) <= start + 1 and end < host.end(1):
-                found[start + 1] = end + 1, term
-        for start, (end, term) in found.items():
-            after = found.get(end + 1)
-            if after and url[end] == "-" and self.terms[term] + self.terms[after[1]] > 0:
-                soft |= {term, after[1]}
-        return len(soft) >= self.soft_hits
+        return sum(self.terms[term] for term in soft) >= self.soft_limit
 
 
 def judge_urls(
     pages: DataFrame,
     rules: Mapping[str, str] = HOST_RULES,
     terms: Mapping[str, int] = URL_TERMS,
-    soft_hits: int = SOFT_HITS,
+    soft_limit: int = SOFT_LIMIT,
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every page.
 
@@ -117,7 +123,7 @@ def judge_urls(
 
     @F.pandas_udf("host string, path string, rule string, verdict string")
     def judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        judge = UrlJudge(rules, terms, soft_hits)
+        judge = UrlJudge(rules, terms, soft_limit)
         for urls in batches:
             out = []
             for url in urls:
