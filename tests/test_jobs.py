@@ -144,6 +144,25 @@ def test_exploration_report_sections(spark, source):
         assert fences[(r.column_name, "hi")] == r.hi and fences[(r.column_name, "n_above")] == r.n_above
 
 
+def test_exploration_report_agrees_with_the_single_jobs(spark, source):
+    report = exploration.eda_report(spark, source)
+    got = {(r.section, r.item, r.metric): r.value for r in report.collect() if r.text is None}
+    want = {}
+    for r in exploration.avg_duration_by_category(spark, source).collect():
+        item = f"{r.dimension}={'NULL' if r.value is None else r.value}"
+        want["avg_duration_by_category", item, "avg_duration"] = r.avg_duration
+        want["avg_duration_by_category", item, "n_trips"] = r.n_trips
+    for section, job in (
+        ("top_pickup_zones", exploration.top_pickup_zones_by_duration),
+        ("top_dropoff_zones", exploration.top_dropoff_zones_by_duration),
+    ):
+        want |= {(section, str(zone), "avg_duration"): mean for zone, mean in job(spark, source).collect()}
+    for r in exploration.trip_null_counts(spark, source).collect():
+        want["null_counts", r.column_name, "n_null"] = r.n_null
+    sections = {section for section, _, _ in want}
+    assert {k: v for k, v in got.items() if k[0] in sections} == pytest.approx(want)
+
+
 def test_streams_read_tables_stored_as_folders(spark, source, scratch_dir):
     from tripflow.plans import serving, streams
 

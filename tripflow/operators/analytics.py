@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import DROPOFF, LABEL
@@ -11,14 +11,20 @@ from ..schema import DROPOFF, LABEL
 def avg_duration_by_category(df: DataFrame, columns: list[str]) -> DataFrame:
     """``(dimension, value, avg_duration, n_trips)`` for each column separately.
 
+    Values are rendered as text (integers in plain decimal, strings as stored).
+    """
+    return _by_value(df, columns, avg_duration=F.avg(LABEL), n_trips=F.count("*"))
+
+
+def _by_value(df: DataFrame, columns: list[str], **aggregates: Column) -> DataFrame:
+    """``dimension``, ``value`` and the aggregates for each value of each column.
+
     One grouping-sets aggregate with a set per column: a single scan whose
     rows are expanded once per set and combined map-side.  ``grouping()``
     tells the real NULL group of a column from the rows of other sets.
-    Values are rendered as text (integers in plain decimal, strings as stored).
     """
     grouped = df.groupingSets([[c] for c in columns], *columns).agg(
-        F.avg(LABEL).alias("avg_duration"),
-        F.count("*").alias("n_trips"),
+        *[a.alias(name) for name, a in aggregates.items()],
         *[F.grouping(c).alias(f"g{i}") for i, c in enumerate(columns)],
     )
     dimension = F.lit(None).cast("string")
@@ -27,8 +33,27 @@ def avg_duration_by_category(df: DataFrame, columns: list[str]) -> DataFrame:
         in_set = F.col(f"g{i}") == 0
         dimension = F.when(in_set, F.lit(c)).otherwise(dimension)
         value = F.when(in_set, F.col(c).cast("string")).otherwise(value)
-    return grouped.select(
-        dimension.alias("dimension"), value.alias("value"), "avg_duration", "n_trips"
+    return grouped.select(dimension.alias("dimension"), value.alias("value"), *aggregates)
+
+
+def durations_by_category_and_top_zones(df: DataFrame, categories: list[str], zones: list[str], k: int = 20) -> DataFrame:
+    """The rows of :func:`avg_duration_by_category` for the ``categories``, and
+    in the same shape those of :func:`top_zones_by_duration` for each of the
+    ``zones`` columns, all from one scan.
+
+    Only one row for each zone reaches the ranking.
+    """
+    means = _by_value(
+        df, categories + zones, avg_duration=F.avg(LABEL), n_trips=F.count("*"), by_seconds=_mean_of_seconds()
+    )
+    best_first = Window.partitionBy("dimension").orderBy(
+        F.col("by_seconds").desc(), F.expr("try_cast(value AS BIGINT)").asc_nulls_first()
+    )
+    is_zone = F.col("dimension").isin(zones)
+    return (
+        means.withColumn("rank", F.row_number().over(best_first))
+        .where(~is_zone | (F.col("rank") <= k))
+        .select("dimension", "value", F.when(is_zone, F.col("by_seconds")).otherwise(F.col("avg_duration")).alias("avg_duration"), "n_trips")
     )
 
 
@@ -62,6 +87,10 @@ def zone_hour_sums(trips: DataFrame) -> DataFrame:
     )
 
 
+def _mean_of_seconds() -> Column:
+    return F.sum(F.round(F.col(LABEL) * 60).cast("bigint")) / F.count(LABEL) / 60
+
+
 def top_zones_by_duration(df: DataFrame, zone_col: str, k: int = 20) -> DataFrame:
     """The ``k`` zones with the highest mean duration, ties to the smaller zone.
 
@@ -69,10 +98,9 @@ def top_zones_by_duration(df: DataFrame, zone_col: str, k: int = 20) -> DataFram
     trips costs one partial row per task; the top-k is a per-task top-n.
     Whole seconds are summed as integers, so equal means are exactly equal.
     """
-    seconds = F.sum(F.round(F.col(LABEL) * 60).cast("bigint"))
     return (
         df.groupBy(zone_col)
-        .agg((seconds / F.count(LABEL) / 60).alias("avg_duration"))
+        .agg(_mean_of_seconds().alias("avg_duration"))
         .orderBy(F.col("avg_duration").desc(), F.col(zone_col).asc_nulls_first())
         .limit(k)
     )

@@ -3,17 +3,19 @@ correlations and a fixed-order preview.
 
 Each profile is a single aggregate over the table — one scan with partial
 aggregation in every task — whose one-row result is turned into long form.
+Profiles of the same table can share that scan: see :class:`Profile`.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .cleaning import is_complete, is_valid_trip
-from ..functions.time import duration_minutes
-from ..schema import DROPOFF, LABEL, PICKUP
+from .cleaning import is_complete, is_valid_trip, with_duration
 
 
 def _is_floating(df: DataFrame, name: str) -> bool:
@@ -24,52 +26,80 @@ def _is_numeric(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, T.NumericType)
 
 
-def _long_form(row: DataFrame, entries: list[Column]) -> DataFrame:
-    return row.select(F.inline(F.array(*entries)))
+def _q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def table_shape(trips: DataFrame) -> DataFrame:
-    """``(stage, n_rows, n_cols)`` for raw, complete and valid trips, in one scan.
+def sql_text(text: str) -> str:
+    """A string literal for SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    ``complete`` rows have no NULL or NaN in any column; ``valid`` rows are
-    complete trips that also pass the distance, duration and passenger test,
-    and carry the added duration column.
+
+def struct_rows(row: DataFrame, entries: list[dict[str, str]]) -> DataFrame:
+    """One row for each entry, which gives the SQL text of every field."""
+    structs = [f"named_struct({', '.join(f'{sql_text(k)}, {v}' for k, v in e.items())})" for e in entries]
+    return row.selectExpr(f"inline(array({', '.join(structs)}))")
+
+
+@dataclass(frozen=True)
+class Profile:
+    """What to aggregate over a whole table, and the rows to make of it.
+
+    ``aggregates`` holds an aggregate for each name; ``entries`` the fields of
+    each result row, as SQL text that refers to those names. The names differ
+    between profiles, so the aggregates of several can be computed together.
     """
+
+    aggregates: dict[str, Column]
+    entries: list[dict[str, str]]
+
+    def of(self, df: DataFrame) -> DataFrame:
+        return struct_rows(aggregated(df, [self]), self.entries)
+
+
+def aggregated(df: DataFrame, profiles: list[Profile]) -> DataFrame:
+    """One row with the aggregates of all ``profiles``, from one scan."""
+    return df.agg(*[a.alias(name) for p in profiles for name, a in p.aggregates.items()])
+
+
+def shape_profile(trips: DataFrame) -> Profile:
+    """For ``trips`` with their duration added."""
     n_cols = len(trips.columns)
     complete = is_complete(trips)
-    with_dur = trips.withColumn(LABEL, duration_minutes(PICKUP, DROPOFF))
-    row = with_dur.agg(
-        F.count("*").alias("raw"),
-        F.count_if(complete).alias("complete"),
-        F.count_if(complete & is_valid_trip()).alias("valid"),
+    return Profile(
+        {
+            "rows_raw": F.count("*"),
+            "rows_complete": F.count_if(complete),
+            "rows_valid": F.count_if(complete & is_valid_trip()),
+        },
+        [
+            {"stage": sql_text(stage), "n_rows": f"rows_{stage}", "n_cols": str(n)}
+            for stage, n in (("raw", n_cols), ("complete", n_cols), ("valid", n_cols + 1))
+        ],
     )
-    entries = [
-        F.struct(F.lit(stage).alias("stage"), F.col(stage).alias("n_rows"), F.lit(n).alias("n_cols"))
-        for stage, n in (("raw", n_cols), ("complete", n_cols), ("valid", n_cols + 1))
-    ]
-    return _long_form(row, entries)
-
 
-def _q(name: str) -> str:
-    """A column name quoted for SQL text."""
-    return "`" + name.replace("`", "``") + "`"
 
+def table_shape(trips: DataFrame) -> DataFrame:
+    """``(stage, n_rows, n_cols)`` for raw, complete and valid trips, in one scan.
 
-def _lit(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    ``complete`` rows have no NULL or NaN in any column; ``valid`` rows are
+    complete trips that also pass the distance, duration and passenger test,
+    and carry the added duration column.
+    """
+    return shape_profile(trips).of(with_duration(trips))
 
 
-# The wide profiles below are written as SQL expression text: one call per
-# step instead of several Py4J round trips for each of hundreds of Columns.
+def null_profile(df: DataFrame) -> Profile:
+    return Profile(
+        {f"null{i}": F.expr(f"count_if({_q(c)} IS NULL)") for i, c in enumerate(df.columns)},
+        [{"column_name": sql_text(c), "n_null": f"null{i}"} for i, c in enumerate(df.columns)],
+    )
 
 
 def null_counts(df: DataFrame) -> DataFrame:
     """``(column_name, n_null)`` per column; NaN and empty strings are values."""
-    row = df.selectExpr(*[f"count_if({_q(c)} IS NULL) AS c{i}" for i, c in enumerate(df.columns)])
-    entries = [
-        f"named_struct('column_name', {_lit(c)}, 'n_null', c{i})" for i, c in enumerate(df.columns)
-    ]
-    return row.selectExpr(f"inline(array({', '.join(entries)}))")
+    return null_profile(df).of(df)
 
 
 def null_nan_audit(df: DataFrame) -> DataFrame:
@@ -80,14 +110,14 @@ def null_nan_audit(df: DataFrame) -> DataFrame:
         aggs.append(f"count_if({_q(c)} IS NULL) AS n{i}")
         nan = f"count_if(isnan({_q(c)}))" if _is_floating(df, c) else "CAST(0 AS BIGINT)"
         aggs.append(f"{nan} AS x{i}")
-        entries.append(f"named_struct('column_name', {_lit(c)}, 'n_null', n{i}, 'n_nan', x{i})")
+        entries.append(f"named_struct('column_name', {sql_text(c)}, 'n_null', n{i}, 'n_nan', x{i})")
     return df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(entries)}))")
 
 
 # Columns summarised per aggregate: each numeric column needs eight buffer
 # fields, and an aggregate with more than spark.sql.codegen.maxFields (100)
 # fields loses whole-stage code generation.
-SUMMARY_GROUP = 8
+SUMMARY_GROUP = 12
 
 
 def column_summary(df: DataFrame) -> DataFrame:
@@ -103,44 +133,27 @@ def column_summary(df: DataFrame) -> DataFrame:
     scan reads only its own columns, so the groups together read each column
     once.
     """
-    cols = [
-        c
-        for c in df.columns
-        if not isinstance(df.schema[c].dataType, (T.TimestampType, T.TimestampNTZType, T.DateType))
-    ]
+    times = (T.TimestampType, T.TimestampNTZType, T.DateType)
+    cols = [c for c in df.columns if not isinstance(df.schema[c].dataType, times)]
     groups = [cols[i : i + SUMMARY_GROUP] for i in range(0, len(cols), SUMMARY_GROUP)]
-    parts = [_summary_of(df, group) for group in groups]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, [summary_profile(df, group).of(df) for group in groups])
 
 
-def _summary_of(df: DataFrame, columns: list[str]) -> DataFrame:
-    aggs = []
-    entries = []
-    null_d = "CAST(NULL AS DOUBLE)"
-    null_s = "CAST(NULL AS STRING)"
+def summary_profile(df: DataFrame, columns: list[str]) -> Profile:
+    aggregates, entries = {}, []
     for i, c in enumerate(columns):
-        col = _q(c)
-        aggs.append(f"count({col}) AS n{i}")
-        if _is_numeric(df, c):
-            x = f"CAST({col} AS DOUBLE)"
-            aggs += [
-                f"avg({x}) AS m{i}",
-                f"stddev_samp({x}) AS s{i}",
-                f"min({x}) AS lo{i}",
-                f"max({x}) AS hi{i}",
-            ]
-            fields = [f"m{i}", f"s{i}", f"lo{i}", f"hi{i}", null_s, null_s]
-        else:
-            x = f"CAST({col} AS STRING)"
-            aggs += [f"min({x}) AS lo{i}", f"max({x}) AS hi{i}"]
-            fields = [null_d, null_d, null_d, null_d, f"lo{i}", f"hi{i}"]
-        names = ["mean", "stddev", "min_value", "max_value", "min_text", "max_text"]
-        body = ", ".join(f"'{n}', {v}" for n, v in zip(names, fields))
-        entries.append(f"named_struct('column_name', {_lit(c)}, 'n_non_null', n{i}, {body})")
-    return df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(entries)}))")
+        numeric = _is_numeric(df, c)
+        x = f"CAST({_q(c)} AS {'DOUBLE' if numeric else 'STRING'})"
+        calls = {"count": f"count({_q(c)})", "lo": f"min({x})", "hi": f"max({x})"}
+        if numeric:
+            calls |= {"mean": f"avg({x})", "stddev": f"stddev_samp({x})"}
+        aggregates |= {f"{name}{i}": F.expr(call) for name, call in calls.items()}
+        number = {"mean": f"mean{i}", "stddev": f"stddev{i}", "min_value": f"lo{i}", "max_value": f"hi{i}"}
+        text = {"min_text": f"lo{i}", "max_text": f"hi{i}"}
+        absent = dict.fromkeys(text, "CAST(NULL AS STRING)") if numeric else dict.fromkeys(number, "CAST(NULL AS DOUBLE)")
+        fields = number | absent if numeric else absent | text
+        entries.append({"column_name": sql_text(c), "n_non_null": f"count{i}"} | fields)
+    return Profile(aggregates, entries)
 
 
 def distinct_count(df: DataFrame, column: str) -> DataFrame:

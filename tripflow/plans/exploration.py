@@ -9,12 +9,15 @@ and payment profiles describe the exact silver layer.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import calendar_parts, cyclical_parts, duration_minutes, duration_precise
 from ..operators import analytics, cleaning, profiling
 from ..operators.cleaning import drop_incomplete, filter_to_fences
+from ..operators.profiling import sql_text, struct_rows
 from ..operators.quantiles import (
     approx_quartiles,
     collect_fences,
@@ -469,18 +472,45 @@ IQR_FILTER_TRIPS_SQL = (
 )
 
 
-def _long(df: DataFrame, section: str, item: Column, metrics: list[str], texts: list[str] = ()) -> DataFrame:
-    """One row per (item, metric) of a profile, in the report's common shape."""
-    entries = [
-        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"), F.lit(None).cast("string").alias("text"))
-        for m in metrics
-    ] + [
-        F.struct(F.lit(t).alias("metric"), F.lit(None).cast("double").alias("value"), F.col(t).cast("string").alias("text"))
-        for t in texts
+def _report_row(section: str, item: str, metric: str, value: str) -> dict[str, str]:
+    """One row of the report, as SQL text of its fields. Metrics named
+    ``*_text`` hold text, all others numbers."""
+    is_text = metric.endswith("_text")
+    return {
+        "section": sql_text(section),
+        "item": item,
+        "metric": sql_text(metric),
+        "value": "CAST(NULL AS DOUBLE)" if is_text else f"CAST({value} AS DOUBLE)",
+        "text": value if is_text else "CAST(NULL AS STRING)",
+    }
+
+
+def _long(df: DataFrame, section: str, item: str, metrics: list[str]) -> DataFrame:
+    """One row per (item, metric) of a result, in the report's common shape."""
+    return struct_rows(df, [_report_row(section, item, m, m) for m in metrics])
+
+
+def _long_profiles(df: DataFrame, profiles: dict[str, profiling.Profile]) -> DataFrame:
+    """The profiles of one table in the same shape, from one scan."""
+    rows = [
+        _report_row(section, entry[next(iter(entry))], metric, value)
+        for section, profile in profiles.items()
+        for entry in profile.entries
+        for metric, value in list(entry.items())[1:]
     ]
-    return df.select(
-        F.lit(section).alias("section"), item.cast("string").alias("item"), F.inline(F.array(*entries))
+    return struct_rows(profiling.aggregated(df, list(profiles.values())), rows)
+
+
+def _long_durations(durations: DataFrame, zones: dict[str, str]) -> DataFrame:
+    """Mean durations in the same shape. ``zones`` gives the section of each
+    zone column; these have no number of trips."""
+    section = F.coalesce(*[F.when(F.col("dimension") == c, s) for c, s in zones.items()], F.lit("avg_duration_by_category"))
+    item = F.when(F.col("dimension").isin(list(zones)), F.col("value")).otherwise(
+        F.concat_ws("=", "dimension", F.coalesce("value", F.lit("NULL")))
     )
+    rows = durations.select(section.alias("name"), item.alias("item"), "avg_duration", "n_trips")
+    long = struct_rows(rows, [_report_row("", "item", m, m) | {"section": "name"} for m in ("avg_duration", "n_trips")])
+    return long.where((F.col("metric") == "avg_duration") | ~F.col("section").isin(list(zones.values())))
 
 
 def eda_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -490,67 +520,39 @@ def eda_report(spark: SparkSession, source_dir: str) -> DataFrame:
     stage, NULLs per column, column summaries, distinct distances, mean
     duration per category value, the top pickup and drop-off zones, the
     correlation matrix, exact quartiles with fences and outlier counts, and the
-    NULL/NaN audit of exact silver.  Each section is one aggregate over the
-    columns it needs; Spark runs them as the branches of a single union.
+    NULL/NaN audit of exact silver.
+
+    Shape and NULLs share a scan, and so do all mean durations; summaries read
+    each column once. The quartiles are fitted once, for the fences and for silver.
     """
     trips = inputs.trips(spark, source_dir)
     with_dur = inputs.trips_with_duration(spark, source_dir)
-    valid = cleaning.valid_trips(trips)
-    fitted = with_fences(exact_quartiles(valid, CAPPED_COLUMNS)).collect()
-    sections = [
-        _long(profiling.table_shape(trips), "shape", F.col("stage"), ["n_rows", "n_cols"]),
-        _long(profiling.null_counts(trips), "null_counts", F.col("column_name"), ["n_null"]),
+    cleaned = build_silver(trips, exact=True)
+    zones = {"PULocationID": "top_pickup_zones", "DOLocationID": "top_dropoff_zones"}
+    durations = analytics.durations_by_category_and_top_zones(with_dur, CATEGORY_COLUMNS, list(zones))
+    parts = [
+        _long_profiles(
+            with_dur,
+            {
+                "shape": profiling.shape_profile(trips),
+                "null_counts": profiling.null_profile(trips),
+            },
+        ),
         _long(
             profiling.column_summary(trips),
             "column_summary",
-            F.col("column_name"),
-            ["n_non_null", "mean", "stddev", "min_value", "max_value"],
-            ["min_text", "max_text"],
+            "column_name",
+            ["n_non_null", "mean", "stddev", "min_value", "max_value", "min_text", "max_text"],
         ),
+        _long(profiling.distinct_count(trips, "trip_distance"), "distinct_values", "'trip_distance'", ["n_distinct"]),
+        _long_durations(durations, zones),
+        _long(profiling.correlation_matrix(with_dur, CORRELATION_COLUMNS), "correlation", "concat_ws('|', col_a, col_b)", ["corr"]),
         _long(
-            profiling.distinct_count(trips, "trip_distance"),
-            "distinct_values",
-            F.lit("trip_distance"),
-            ["n_distinct"],
-        ),
-        _long(
-            analytics.avg_duration_by_category(with_dur, CATEGORY_COLUMNS),
-            "avg_duration_by_category",
-            F.concat_ws("=", F.col("dimension"), F.coalesce(F.col("value"), F.lit("NULL"))),
-            ["avg_duration", "n_trips"],
-        ),
-        _long(
-            analytics.top_zones_by_duration(with_dur, "PULocationID"),
-            "top_pickup_zones",
-            F.col("PULocationID"),
-            ["avg_duration"],
-        ),
-        _long(
-            analytics.top_zones_by_duration(with_dur, "DOLocationID"),
-            "top_dropoff_zones",
-            F.col("DOLocationID"),
-            ["avg_duration"],
-        ),
-        _long(
-            profiling.correlation_matrix(with_dur, CORRELATION_COLUMNS),
-            "correlation",
-            F.concat_ws("|", F.col("col_a"), F.col("col_b")),
-            ["corr"],
-        ),
-        _long(
-            fence_report(valid, fitted),
+            fence_report(cleaning.valid_trips(trips), cleaned.fences.collect()),
             "quartiles_and_fences",
-            F.col("column_name"),
+            "column_name",
             ["q1", "median", "q3", "lo", "hi", "n_below", "n_above"],
         ),
-        _long(
-            profiling.null_nan_audit(silver_exact_rows(spark, source_dir)),
-            "silver_audit",
-            F.col("column_name"),
-            ["n_null", "n_nan"],
-        ),
+        _long(profiling.null_nan_audit(cleaned.silver), "silver_audit", "column_name", ["n_null", "n_nan"]),
     ]
-    report = sections[0]
-    for part in sections[1:]:
-        report = report.unionByName(part)
-    return report
+    return reduce(DataFrame.unionByName, parts)
