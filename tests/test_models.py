@@ -159,3 +159,13 @@ def test_pretrip_requests_are_scored_without_range_checks(spark, source):
     assert set(scored) == {1, 2, 3, 6}
     assert all(math.isfinite(r.estimated_duration) for r in scored.values())
     assert {r.model_version for r in scored.values()} == {forest.model_version(model)}
+
+
+def test_no_task_trains_on_more_rows_than_it_can_hold(spark, monkeypatch):
+    monkeypatch.setattr(forest, "PART_ROWS", 100)
+    given, train = [], forest.RandomForestRegressor.fit
+    monkeypatch.setattr(forest.RandomForestRegressor, "fit", lambda self, rows: given.append(rows) or train(self, rows))
+    trips = spark.range(2000).select(F.col("id").alias("a"), (F.col("id") % 7).alias(LABEL)).coalesce(1)
+    forest.fit(forest.duration_forest(["a"]), trips)
+    sizes = [r[1] for r in given[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 160

@@ -37,7 +37,7 @@ def calibrate_eta_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     learned = train.where("learned")
     fences = collect_fences(fit_fences(learned, [LABEL, "trip_distance"], exact=True))
     pipeline = forest.duration_forest(PRETRIP_FEATURES, model_version=new_model_version(RANGE_MODEL))
-    model = with_ranges(pipeline.fit(cap_to_fences(learned, fences)), train.where("NOT learned"))
+    model = with_ranges(forest.fit(pipeline, cap_to_fences(learned, fences)), train.where("NOT learned"))
     complete_run(spark, forest.save(model, next_run(lake.model(RANGE_MODEL))))
     requests = forest.score(model, scorable_eta_requests(inputs.eta_requests(spark, source_dir)))
     write_run(requests.select("request_id", "low", "high", forest.VERSION_COLUMN), lake.table_location("eta_ranges"))

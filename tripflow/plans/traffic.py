@@ -56,10 +56,11 @@ def compare_traffic_model(trips: DataFrame, month: dt.date, model_path: str) ->
         return []
     fences = collect_fences(fit_fences(train, [LABEL, "trip_distance"], exact=True))
     train, test = cap_to_fences(train, fences), cap_to_fences(test, fences)
-    pretrip = forest.duration_forest(PRETRIP_FEATURES).fit(train)
-    traffic = forest.duration_forest(
+    pretrip = forest.fit(forest.duration_forest(PRETRIP_FEATURES), train)
+    with_paces = forest.duration_forest(
         [*PRETRIP_FEATURES, *PACES], prep_statement=PACE_PREP_SQL, model_version=new_model_version(TRAFFIC_MODEL)
-    ).fit(train)
+    )
+    traffic = forest.fit(with_paces, train)
     complete_run(trips.sparkSession, forest.save(traffic, model_path))
     return [
         (name, n_train, n_test, forest.regression_metrics(forest.score(model, test)).first()["rmse"])
