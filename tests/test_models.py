@@ -2,6 +2,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tripflow.operators import forest
@@ -169,3 +170,17 @@ def test_no_task_trains_on_more_rows_than_it_can_hold(spark, monkeypatch):
     forest.fit(forest.duration_forest(["a"]), trips)
     sizes = [r[1] for r in given[0].groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2000 and max(sizes) <= 160
+
+
+def test_a_forest_contains_the_smaller_ones(spark, scratch_dir):
+    rows = spark.range(3000).select(F.rand(1).alias("a"), F.rand(2).alias("b"), F.rand(3).alias("c"))
+    rows = rows.withColumn(LABEL, F.col("a") * 9 + F.sin(F.col("b") * 20)).persist()
+    settings = {"numTrees": 4, "maxDepth": 5}
+    model = forest.fit(forest.duration_forest(["a", "b", "c"], settings=settings), rows)
+    shallow = forest.fit(forest.duration_forest(["a", "b", "c"], settings=settings | {"maxDepth": 2}), rows)
+    both = forest.score(shallow, forest.score(model, rows).withColumnRenamed(forest.PREDICTION, "deep"))
+    found = forest.score_sizes(model, forest.save(model, f"{scratch_dir}/model"), both, [(4, 5), (4, 2), (1, 5)]).collect()
+    one = forest.forest_of(model).trees[0]
+    for r in found:
+        assert r.estimates[:2] == pytest.approx([r.deep, r[forest.PREDICTION]])
+    assert found[0].estimates[2] == pytest.approx(one.predict(Vectors.dense(found[0].a, found[0].b, found[0].c)))
