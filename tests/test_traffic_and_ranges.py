@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripflow.operators import forest
+from tripflow.operators import traffic as traffic_operator
 from tripflow.operators.cleaning import valid_trips
 from tripflow.operators.ranges import with_ranges
 from tripflow.operators.traffic import with_recent_traffic
@@ -66,6 +67,17 @@ def test_recent_traffic_equals_brute_force_around_hours_and_days(spark):
             assert row[f"{area}_pace"] == (pytest.approx(pace) if recent else None)
 
 
+def test_clock_hours_are_divided_among_tasks_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(traffic_operator, "TASK_TRIPS", 100)
+    minute = dt.timedelta(minutes=1)
+    trips = valid_trips(trips_frame(spark, [ride(TEN + k * minute, TEN + (k + 7) * minute) for k in range(1000)]))
+    found = with_recent_traffic(trips)
+    sizes = [r[1] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 200
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_traffic_model_learns_from_earlier_trips_only(spark, scratch_dir):
     rows = traffic.train_traffic_model(spark, data_dir("sf0.001")).collect()
     trips = valid_trips(inputs.trips(spark, data_dir("sf0.001")))

@@ -9,55 +9,56 @@ from ..schema import DROPOFF, LABEL, PICKUP
 
 HOUR = 3_600_000_000  # in microseconds
 
-_TOTALS = ("n", "minutes", "miles")
+# Trips whose clock hours go to one task. Its four sorts take about 3 KB of memory a trip.
+TASK_TRIPS = 150_000
 
 
 def _micros(ts: str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(ts))
 
 
-def recent_totals(trips: DataFrame, keys: list[str]) -> DataFrame:
-    """``(*keys, <pickup time>, n, minutes, miles)``: for each pickup time, the number,
-    duration and distance of the trips with equal ``keys`` that ended in the hour
-    before it.
-
-    Such an hour is the end of one clock hour and the start of the next. So every
-    pickup looks up two running sums, one from either side, and no task needs more
-    than one clock hour. Trips that end at the same time are added up first, which
-    leaves at most 3,600 whole seconds an hour, however many trips there are.
-    """
-    ended = trips.groupBy(*keys, _micros(DROPOFF).alias("at")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("minutes"), F.sum("trip_distance").alias("miles")
-    )
-    begun = trips.select(*keys, PICKUP).distinct()
-    sides = F.inline(
-        F.array(
-            F.struct(_micros(PICKUP).alias("at"), F.lit(True).alias("before")),
-            F.struct((_micros(PICKUP) - HOUR).alias("at"), F.lit(False).alias("before")),
-        )
-    )
-    points = ended.unionByName(begun.select("*", sides), allowMissingColumns=True)
-    points = points.withColumn("hour", F.col("at") - F.pmod("at", F.lit(HOUR)))
-    hour = Window.partitionBy(*keys, "hour")
-    earlier = hour.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    later = hour.orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = [F.when(F.col("before"), F.sum(c).over(earlier)).otherwise(F.sum(c).over(later)).alias(c) for c in _TOTALS]
-    found = points.select(*keys, PICKUP, *sums).where(F.col(PICKUP).isNotNull())
-    return found.groupBy(*keys, PICKUP).agg(*[F.sum(c).alias(c) for c in _TOTALS])
-
-
 def with_recent_traffic(trips: DataFrame) -> DataFrame:
     """Adds ``zone_trips``, ``zone_pace``, ``city_trips`` and ``city_pace`` to valid trips.
 
     A pace is the minutes for each mile of the trips that ended in the hour before
     the pickup, in the pickup zone or anywhere. Without such trips it is NULL.
+
+    Such an hour is the end of one clock hour and the start of the next. So every
+    finished trip is sent to the clock hour of its drop-off and to the next one, where
+    pickups meet it in two running sums, one from either side. The trips are shuffled
+    once, and no task needs more than one clock hour.
     """
-    zone = ["PULocationID"]
+    roles = F.inline(
+        F.array(
+            F.struct(_micros(PICKUP).alias("_at"), F.lit(None).cast("boolean").alias("_same_hour")),
+            F.struct(_micros(DROPOFF).alias("_at"), F.lit(True).alias("_same_hour")),
+            F.struct((_micros(DROPOFF) + HOUR).alias("_at"), F.lit(False).alias("_same_hour")),
+        )
+    )
+    begins = F.col("_same_hour").isNull()
+    summed = ["PULocationID", LABEL, "trip_distance"]
+    # Finished trips carry only what is added up.
+    carried = [F.col(c) if c in summed else F.when(begins, F.col(c)).alias(c) for c in trips.columns]
+    hour = (F.col("_at") - F.pmod("_at", F.lit(HOUR))).alias("_hour")
+    tasks = 1 + trips.count() // TASK_TRIPS
+    points = trips.select("*", roles).select(*carried, "_at", "_same_hour", hour).repartitionByRange(tasks, "_hour")
 
-    def named(totals: DataFrame, keys: list[str], area: str) -> DataFrame:
-        pace = F.col("minutes") / F.col("miles")
-        return totals.select(*keys, PICKUP, F.coalesce("n", F.lit(0)).alias(f"{area}_trips"), pace.alias(f"{area}_pace"))
+    def total(value: Column, keys: list[str]) -> Column:
+        within = Window.partitionBy("_hour", *keys)
+        earlier = within.orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+        later = within.orderBy(F.col("_at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        sides = F.sum(F.when(F.col("_same_hour"), value)).over(earlier), F.sum(F.when(~F.col("_same_hour"), value)).over(later)
+        return F.coalesce(sides[0], F.lit(0)) + F.coalesce(sides[1], F.lit(0))
 
-    # The city's totals join those of the zones, so that the trips are shuffled once.
-    totals = named(recent_totals(trips, zone), zone, "zone").join(named(recent_totals(trips, []), [], "city"), PICKUP)
-    return trips.join(totals, [*zone, PICKUP])
+    areas = {"zone": ["PULocationID"], "city": []}
+    totals = [
+        total(value, keys).alias(f"_{area}_{name}")
+        for area, keys in areas.items()
+        for name, value in (("trips", F.lit(1)), ("minutes", F.col(LABEL)), ("miles", F.col("trip_distance")))
+    ]
+    found = points.select("*", *totals).where(begins)
+    features = []
+    for area in areas:
+        n, minutes, miles = (F.col(f"_{area}_{name}") for name in ("trips", "minutes", "miles"))
+        features += [n.alias(f"{area}_trips"), F.when(n > 0, minutes / miles).alias(f"{area}_pace")]
+    return found.select(*trips.columns, *features)

@@ -36,10 +36,7 @@ _TRIP = [PICKUP, DROPOFF, "passenger_count", "trip_distance", "PULocationID", "D
 def recent_traffic_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid trips with the number and pace of the trips that ended in the hour
     before their pickup, in their zone and in the city."""
-    lake = Lake.for_source(spark, source_dir)
-    # The trips are needed five times; their few columns are read from a copy.
-    path = write_run(valid_trips(inputs.trips(spark, source_dir)).select(*_TRIP), lake.staging("traffic_valid_trips"))
-    return with_recent_traffic(spark.read.parquet(path)).select(*_TRIP, "zone_trips", "zone_pace", "city_trips", "city_pace")
+    return with_recent_traffic(valid_trips(inputs.trips(spark, source_dir)).select(*_TRIP))
 
 
 def compare_traffic_model(trips: DataFrame, month: dt.date, model_path: str) -> list[tuple[str, int, int, float]]:
