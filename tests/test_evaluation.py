@@ -9,7 +9,7 @@ from tripflow.operators import forest
 from tripflow.operators.drift import drift_of_counts, paired_counts
 from tripflow.plans import evaluation, inputs
 from tripflow.plans.layout import Lake
-from tripflow.schema import LABEL
+from tripflow.schema import LABEL, PRETRIP_FEATURES
 
 from .compare import data_dir
 
@@ -90,3 +90,21 @@ def test_tuning_chooses_the_best_size_and_saves_its_model(spark, source):
     assert [r for r in rows if r.test_rmse is not None] == [chosen]
     saved = forest.forest_of(forest.load(lake.model(evaluation.TUNED_MODEL)))
     assert (saved.getNumTrees, saved.getOrDefault("maxDepth")) == (chosen.num_trees, chosen.max_depth)
+
+
+def test_tuning_trains_one_forest_for_each_fold_and_number_of_trees(spark, monkeypatch, scratch_dir):
+    rows = spark.range(600).select(
+        (F.rand(1) * 9).alias("trip_distance"), *[(F.col("id") % k).cast("int").alias(c) for k, c in enumerate(PRETRIP_FEATURES[1:], 2)], "id"
+    )
+    folded = rows.select("*", (F.col("trip_distance") * 4 + 1).alias(LABEL), (F.col("id") % 3).alias("fold")).persist()
+    fitted, fit = [], forest.fit
+    monkeypatch.setattr(forest, "fit", lambda pipeline, train: fitted.append(train) or fit(pipeline, train))
+    found = evaluation.cross_validate(folded, [(2, 1), (2, 3), (3, 1), (3, 3)], f"{scratch_dir}/folds")
+    assert len(fitted) == 6 and {n for n, _ in found.values()} == {600}
+    squares = 0.0
+    for fold in range(3):
+        apart = forest.duration_forest(PRETRIP_FEATURES, settings={"numTrees": 2, "maxDepth": 1})
+        model = fit(apart, folded.where(F.col("fold") != fold))
+        error = F.col(LABEL) - F.col(forest.PREDICTION)
+        squares += forest.score(model, folded.where(F.col("fold") == fold)).agg(F.sum(error * error)).first()[0]
+    assert found[2, 1][1] == pytest.approx(math.sqrt(squares / 600))
