@@ -78,6 +78,12 @@ def test_clock_hours_are_divided_among_tasks_in_one_shuffle(spark, monkeypatch):
     assert plan.count("Exchange") == 1
 
 
+def test_all_recent_traffic_is_found_with_one_sort(spark):
+    trips = valid_trips(trips_frame(spark, [ride(TEN, TEN + dt.timedelta(minutes=7))]))
+    plan = with_recent_traffic(trips)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
 def test_traffic_model_learns_from_earlier_trips_only(spark, scratch_dir):
     rows = traffic.train_traffic_model(spark, data_dir("sf0.001")).collect()
     trips = valid_trips(inputs.trips(spark, data_dir("sf0.001")))

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schema import DROPOFF, LABEL, PICKUP
 
 HOUR = 3_600_000_000  # in microseconds
 
-# Trips whose clock hours go to one task. Its four sorts take about 3 KB of memory a trip.
+# Trips, on average, whose clock hours go to one task. It holds one of these hours at a time.
 TASK_TRIPS = 150_000
 
+# What a trip is in a clock hour.
+BEGINS, ENDS, ENDED_BEFORE = 0, 1, 2
+
 
 def _micros(ts: str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(ts))
@@ -26,39 +32,45 @@ def with_recent_traffic(trips: DataFrame) -> DataFrame:
     Such an hour is the end of one clock hour and the start of the next. So every
     finished trip is sent to the clock hour of its drop-off and to the next one, where
     pickups meet it in two running sums, one from either side. The trips are shuffled
-    once, and no task needs more than one clock hour.
+    once, and no task needs more than one clock hour at a time.
     """
     roles = F.inline(
         F.array(
-            F.struct(_micros(PICKUP).alias("_at"), F.lit(None).cast("boolean").alias("_same_hour")),
-            F.struct(_micros(DROPOFF).alias("_at"), F.lit(True).alias("_same_hour")),
-            F.struct((_micros(DROPOFF) + HOUR).alias("_at"), F.lit(False).alias("_same_hour")),
+            F.struct(_micros(PICKUP).alias("_at"), F.lit(BEGINS).alias("_role")),
+            F.struct(_micros(DROPOFF).alias("_at"), F.lit(ENDS).alias("_role")),
+            F.struct((_micros(DROPOFF) + HOUR).alias("_at"), F.lit(ENDED_BEFORE).alias("_role")),
         )
     )
-    begins = F.col("_same_hour").isNull()
     summed = ["PULocationID", LABEL, "trip_distance"]
     # Finished trips carry only what is added up.
-    carried = [F.col(c) if c in summed else F.when(begins, F.col(c)).alias(c) for c in trips.columns]
+    carried = [F.col(c) if c in summed else F.when(F.col("_role") == BEGINS, F.col(c)).alias(c) for c in trips.columns]
     hour = (F.col("_at") - F.pmod("_at", F.lit(HOUR))).alias("_hour")
     tasks = 1 + trips.count() // TASK_TRIPS
-    points = trips.select("*", roles).select(*carried, "_at", "_same_hour", hour).repartitionByRange(tasks, "_hour")
+    points = trips.select("*", roles).select(*carried, "_at", "_role", hour).repartition(tasks, "_hour")
+    schema = T.StructType(list(trips.schema.fields))
+    for area in ("zone", "city"):
+        schema = schema.add(f"{area}_trips", "long").add(f"{area}_pace", "double")
+
+    def running_sums(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+        parts = np.split(values, np.flatnonzero(np.diff(places)) + 1)
+        return np.concatenate([part.cumsum(axis=0) for part in parts])
 
-    def total(value: Column, keys: list[str]) -> Column:
-        within = Window.partitionBy("_hour", *keys)
-        earlier = within.orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
-        later = within.orderBy(F.col("_at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        sides = F.sum(F.when(F.col("_same_hour"), value)).over(earlier), F.sum(F.when(~F.col("_same_hour"), value)).over(later)
-        return F.coalesce(sides[0], F.lit(0)) + F.coalesce(sides[1], F.lit(0))
+    def with_traffic(rows: pa.Table) -> pa.Table:
+        at, role, zones = (rows[c].to_numpy() for c in ("_at", "_role", "PULocationID"))
+        values = np.column_stack([np.ones(len(at)), rows[LABEL].to_numpy(), rows["trip_distance"].to_numpy()])
+        begins = role == BEGINS
+        found = rows.filter(pa.array(begins)).drop_columns(["_at", "_role", "_hour"])
+        for area, places in (("zone", zones), ("city", np.zeros_like(zones))):
+            # At equal times pickups come first: a trip that ends then is not yet
+            # finished, and one that ended exactly an hour before still counts.
+            order = np.lexsort((role, at, places))
+            ends, ended_before = (np.where(role[order, None] == r, values[order], 0.0) for r in (ENDS, ENDED_BEFORE))
+            sums = np.empty_like(values)
+            sums[order] = running_sums(ends, places[order]) + running_sums(ended_before[::-1], places[order][::-1])[::-1]
+            n, minutes, miles = sums[begins].T
+            pace = np.divide(minutes, miles, out=np.zeros_like(miles), where=n > 0)
+            found = found.append_column(f"{area}_trips", pa.array(n.astype(np.int64)))
+            found = found.append_column(f"{area}_pace", pa.array(pace, mask=n == 0))
+        return found
 
-    areas = {"zone": ["PULocationID"], "city": []}
-    totals = [
-        total(value, keys).alias(f"_{area}_{name}")
-        for area, keys in areas.items()
-        for name, value in (("trips", F.lit(1)), ("minutes", F.col(LABEL)), ("miles", F.col("trip_distance")))
-    ]
-    found = points.select("*", *totals).where(begins)
-    features = []
-    for area in areas:
-        n, minutes, miles = (F.col(f"_{area}_{name}") for name in ("trips", "minutes", "miles"))
-        features += [n.alias(f"{area}_trips"), F.when(n > 0, minutes / miles).alias(f"{area}_pace")]
-    return found.select(*trips.columns, *features)
+    return points.groupBy("_hour").applyInArrow(with_traffic, schema)
