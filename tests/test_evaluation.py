@@ -78,6 +78,28 @@ def test_backtest_beats_the_mean_and_uses_fences_of_earlier_trips(spark, source)
         assert row.rmse_model < math.sqrt(sum((v - mean) ** 2 for v in test) / len(test))
 
 
+def test_route_errors_equal_brute_force_in_one_pass_over_the_trips(spark):
+    draw = random.Random(5)
+    months = [dt.date(2025, m, 1) for m in (1, 2, 3)]
+    made_up = [(draw.randint(1, 4 + k), draw.randint(1, 3), draw.uniform(1, 60), m) for k, m in enumerate(months) for _ in range(60)]
+    read = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize(made_up, 2).map(lambda r: read.add(1) or r)
+    trips = spark.createDataFrame(rows, f"PULocationID int, DOLocationID int, {LABEL} double, month date")
+    fences = {m: {LABEL: (5.0 * k, 50.0 - k)} for k, m in enumerate(months[1:], 1)}
+    found = evaluation.route_errors(trips, fences)
+    assert read.value == len(made_up) and list(found) == months[1:]
+    for month, (n_train, n_test, rmse) in found.items():
+        lo, hi = fences[month][LABEL]
+        capped = [(pair, min(max(y, lo), hi), m) for *pair, y, m in made_up]
+        train = [(pair, y) for pair, y, m in capped if m < month]
+        errors = []
+        for pair, y in ((pair, y) for pair, y, m in capped if m == month):
+            alike = [v for other, v in train if other == pair] or [v for _, v in train]
+            errors.append(y - sum(alike) / len(alike))
+        assert (n_train, n_test) == (len(train), len(errors))
+        assert rmse == pytest.approx(math.sqrt(sum(e * e for e in errors) / len(errors)))
+
+
 def test_tuning_chooses_the_best_size_and_saves_its_model(spark, source):
     rows = evaluation.tune_pretrip_model(spark, source).collect()
     lake = Lake.for_source(spark, source)

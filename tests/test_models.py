@@ -172,6 +172,12 @@ def test_no_task_trains_on_more_rows_than_it_can_hold(spark, monkeypatch):
     assert sum(sizes) == 2000 and max(sizes) <= 160
 
 
+def test_every_core_trains_on_equally_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(forest, "PART_ROWS", 100)
+    cores = spark.sparkContext.defaultParallelism
+    assert forest.in_even_parts(spark.range(100 * cores + 1)).rdd.getNumPartitions() == 2 * cores
+
+
 def test_a_forest_contains_the_smaller_ones(spark, scratch_dir):
     rows = spark.range(3000).select(F.rand(1).alias("a"), F.rand(2).alias("b"), F.rand(3).alias("c"))
     rows = rows.withColumn(LABEL, F.col("a") * 9 + F.sin(F.col("b") * 20)).persist()
