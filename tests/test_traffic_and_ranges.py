@@ -78,6 +78,37 @@ def test_clock_hours_are_divided_among_tasks_in_one_shuffle(spark, monkeypatch):
     assert plan.count("Exchange") == 1
 
 
+def test_trips_within_a_span_of_hours_are_shuffled_once(spark):
+    minute = dt.timedelta(minutes=1)
+    within = [ride(TEN + k * minute, TEN + (k + 7) * minute) for k in range(50)]
+    across = [ride(TEN + 70 * minute, TEN + 80 * minute), ride(TEN + 115 * minute, TEN + 125 * minute)]
+    found = with_recent_traffic(valid_trips(trips_frame(spark, within + across)))
+    assert len(found.collect()) == 52
+    plan = found._jdf.queryExecution().executedPlan().finalPhysicalPlan()
+    while "Exchange" not in plan.nodeName():
+        plan = plan.children().head() if plan.children().nonEmpty() else plan.plan()
+    assert plan.metrics().apply("shuffleRecordsWritten").value() == 50 + 2 * 2
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_recent_traffic_of_long_trips_and_repeats_in_any_time_zone(spark, zone):
+    hour = dt.timedelta(hours=1)
+    summer = dt.datetime(2025, 7, 6, 11, 30)
+    rows = [ride(summer - 30 * hour, summer - hour, 20.0), ride(summer, summer + hour), ride(summer, summer + hour)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        found = with_recent_traffic(valid_trips(trips_frame(spark, rows))).collect()
+        assert with_recent_traffic(valid_trips(trips_frame(spark, []))).collect() == []
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted((r[PICKUP], r.zone_trips, r.zone_pace, r.city_trips, r.DOLocationID is None) for r in found) == [
+        (summer - 30 * hour, 0, None, 0, False),
+        (summer, 1, 29 * 60 / 20, 1, False),
+        (summer, 1, 29 * 60 / 20, 1, False),
+    ]
+
+
 def test_all_recent_traffic_is_found_with_one_sort(spark):
     trips = valid_trips(trips_frame(spark, [ride(TEN, TEN + dt.timedelta(minutes=7))]))
     plan = with_recent_traffic(trips)._jdf.queryExecution().executedPlan().toString()

Send trips once for each span of hours in recent_traffic_features

Symptom: recent_traffic_features spilled 2,297 MB to disk for 0.95 GB of trips (37 million), all of it while writing the shuffle.
Evidence: Every trip was copied three times before the shuffle, as a pickup and for two clock hours as finished, so a task held up to 1,476 MB (Spark's event log, 8 GB heap, 6 cores).
Fix: Trips are dealt by spans of two clock hours and copied only where they count in another span; the sums are still made one clock hour at a time.
Effect: at 1 GB of input CPU 1061 -> 918 s, shuffle 2.87 -> 1.77 GB, spill 2.79 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 906 -> 537 MB; at 6 GB of input CPU 4478 -> 3583 s, shuffle 17.26 -> 10.65 GB, spill 16.32 -> 0.00 GB, read 10.10 -> 10.10 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 940 -> 570 MB; with hot keys, at 1 GB of input CPU 906 -> 840 s, shuffle 2.85 -> 1.76 GB, spill 2.77 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 906 -> 537 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,17 +12,20 @@ from pyspark.sql import types as T
 
 from ..schema import DROPOFF, LABEL, PICKUP
 
-HOUR = 3_600_000_000  # in microseconds
+# Clock hours that stay together. Longer spans copy fewer trips, but a task holds a whole span.
+SPAN_HOURS = 2
 
-# Trips, on average, whose clock hours go to one task. It holds one of these hours at a time.
+# Trips, on average, whose spans go to one task. It holds one of these spans at a time.
 TASK_TRIPS = 150_000
 
 # What a trip is in a clock hour.
 BEGINS, ENDS, ENDED_BEFORE = 0, 1, 2
 
 
-def _micros(ts: str) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(ts))
+def _span(ts: str, hours_later: int = 0) -> Column:
+    """Number, since 1970, of the span that holds the clock hour of ``ts`` or a later one."""
+    hour = F.unix_date(F.col(ts).cast("date")) * 24 + F.hour(ts) + hours_later
+    return F.floor(hour / SPAN_HOURS).cast("int")
 
 
 def with_recent_traffic(trips: DataFrame) -> DataFrame:
@@ -29,48 +34,56 @@ def with_recent_traffic(trips: DataFrame) -> DataFrame:
     A pace is the minutes for each mile of the trips that ended in the hour before
     the pickup, in the pickup zone or anywhere. Without such trips it is NULL.
 
-    Such an hour is the end of one clock hour and the start of the next. So every
-    finished trip is sent to the clock hour of its drop-off and to the next one, where
-    pickups meet it in two running sums, one from either side. The trips are shuffled
-    once, and no task needs more than one clock hour at a time.
+    Such an hour is the end of one clock hour and the start of the next. So a finished
+    trip counts in the clock hour of its drop-off and in the next one, where pickups
+    meet it in two running sums, one from either side. The trips are shuffled once, by
+    spans of clock hours. One that begins and counts in a single span is sent only once.
     """
-    roles = F.inline(
-        F.array(
-            F.struct(_micros(PICKUP).alias("_at"), F.lit(BEGINS).alias("_role")),
-            F.struct(_micros(DROPOFF).alias("_at"), F.lit(ENDS).alias("_role")),
-            F.struct((_micros(DROPOFF) + HOUR).alias("_at"), F.lit(ENDED_BEFORE).alias("_role")),
-        )
-    )
-    summed = ["PULocationID", LABEL, "trip_distance"]
-    # Finished trips carry only what is added up.
-    carried = [F.col(c) if c in summed else F.when(F.col("_role") == BEGINS, F.col(c)).alias(c) for c in trips.columns]
-    hour = (F.col("_at") - F.pmod("_at", F.lit(HOUR))).alias("_hour")
+    needed = [PICKUP, DROPOFF, "PULocationID", LABEL, "trip_distance"]
+    spans = F.explode(F.array_distinct(F.array(_span(PICKUP), _span(DROPOFF), _span(DROPOFF, 1)))).alias("_span")
+    # Where a trip only counts as finished, it carries only what that takes.
+    carried = [F.col(c) if c in needed else F.when(F.col("_span") == _span(PICKUP), F.col(c)).alias(c) for c in trips.columns]
     tasks = 1 + trips.count() // TASK_TRIPS
-    points = trips.select("*", roles).select(*carried, "_at", "_role", hour).repartition(tasks, "_hour")
+    dealt = trips.select("*", spans).select(*carried, "_span").repartitionById(tasks, "_span")
     schema = T.StructType(list(trips.schema.fields))
     for area in ("zone", "city"):
         schema = schema.add(f"{area}_trips", "long").add(f"{area}_pace", "double")
 
-    def running_sums(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-        parts = np.split(values, np.flatnonzero(np.diff(places)) + 1)
-        return np.concatenate([part.cumsum(axis=0) for part in parts])
+    def add_up(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Running sums within each place, written over ``values``."""
+        for part in np.split(values, np.flatnonzero(np.diff(places)) + 1):
+            part.cumsum(axis=0, out=part)
+        return values
 
-    def with_traffic(rows: pa.Table) -> pa.Table:
-        at, role, zones = (rows[c].to_numpy() for c in ("_at", "_role", "PULocationID"))
-        values = np.column_stack([np.ones(len(at)), rows[LABEL].to_numpy(), rows["trip_distance"].to_numpy()])
-        begins = role == BEGINS
-        found = rows.filter(pa.array(begins)).drop_columns(["_at", "_role", "_hour"])
+    def hour_with_traffic(rows: pa.Table, hour: np.datetime64) -> pa.Table:
+        begins, ends, ended_before = (
+            np.flatnonzero(rows[ts].to_numpy().astype("datetime64[h]") == at)
+            for ts, at in ((PICKUP, hour), (DROPOFF, hour), (DROPOFF, hour - 1))
+        )
+        points = np.concatenate([begins, ends, ended_before])
+        role = np.repeat([BEGINS, ENDS, ENDED_BEFORE], [len(begins), len(ends), len(ended_before)])
+        at = np.where(role == BEGINS, rows[PICKUP].to_numpy()[points], rows[DROPOFF].to_numpy()[points])
+        at[role == ENDED_BEFORE] += np.timedelta64(1, "h")
+        zones = rows["PULocationID"].to_numpy()[points]
+        values = np.column_stack([np.ones(len(at)), *(rows[c].to_numpy()[points] for c in (LABEL, "trip_distance"))])
+        found = rows.take(pa.array(begins)).drop_columns(["_span"])
         for area, places in (("zone", zones), ("city", np.zeros_like(zones))):
             # At equal times pickups come first: a trip that ends then is not yet
             # finished, and one that ended exactly an hour before still counts.
             order = np.lexsort((role, at, places))
-            ends, ended_before = (np.where(role[order, None] == r, values[order], 0.0) for r in (ENDS, ENDED_BEFORE))
-            sums = np.empty_like(values)
-            sums[order] = running_sums(ends, places[order]) + running_sums(ended_before[::-1], places[order][::-1])[::-1]
-            n, minutes, miles = sums[begins].T
+            sums = np.zeros_like(values)
+            for counted, way in ((ENDS, order), (ENDED_BEFORE, order[::-1])):
+                sums[way] += add_up(np.where(role[way, None] == counted, values[way], 0.0), places[way])
+            n, minutes, miles = sums[role == BEGINS].T
             pace = np.divide(minutes, miles, out=np.zeros_like(miles), where=n > 0)
             found = found.append_column(f"{area}_trips", pa.array(n.astype(np.int64)))
             found = found.append_column(f"{area}_pace", pa.array(pace, mask=n == 0))
         return found
 
-    return points.groupBy("_hour").applyInArrow(with_traffic, schema)
+    def with_traffic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        first = np.datetime64(rows["_span"][0].as_py() * SPAN_HOURS, "h")
+        for k in range(SPAN_HOURS):
+            yield from hour_with_traffic(rows, first + k).to_batches()
+
+    return dealt.groupBy("_span").applyInArrow(with_traffic, schema)
